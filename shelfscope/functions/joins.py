@@ -1,0 +1,39 @@
+"""Join helpers.
+
+``small`` marks a dimension side for broadcast only after checking Catalyst's
+size estimate of its optimised plan against a bound; above the bound the side
+is left alone, so Spark plans a shuffle join (and AQE may still switch to a
+broadcast at run time from measured sizes). Broadcasting is therefore never
+decided by assumption about a table's size.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest estimated side that is broadcast explicitly.
+DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+
+
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's estimate of the optimised plan's output size, or None if unavailable."""
+    try:
+        stats = df._jdf.queryExecution().optimizedPlan().stats()
+        return int(str(stats.sizeInBytes()))
+    except Exception:
+        return None
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    conf = df.sparkSession.conf.get("spark.shelfscope.broadcastBytes", None)
+    return int(conf) if conf else DEFAULT_BROADCAST_BYTES
+
+
+def small(df: DataFrame, limit: int | None = None) -> DataFrame:
+    """Broadcast ``df`` when its estimated size is within ``limit`` bytes; else return it unchanged."""
+    limit = broadcast_limit(df) if limit is None else limit
+    size = estimated_bytes(df)
+    if size is not None and size <= limit:
+        return F.broadcast(df)
+    return df
