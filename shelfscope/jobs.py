@@ -324,9 +324,15 @@ def matched_competitor_prices(spark: SparkSession, location: str) -> DataFrame:
 
 
 def competitor_daily_prices_frame(spark: SparkSession, location: str) -> DataFrame:
+    """Wide daily prices of both competitors per SKU, from curated links and automatic matches (not stored)."""
     return _cast(_pipe(spark, location).competitor_prices, WIDE_SPEC)
 
 
+def preview_rows_frame(spark: SparkSession, location: str, n: int = 100) -> DataFrame:
+    """First ``n`` rows of the competitor price table in day and SKU order."""
+    return rpt.preview_rows(competitor_daily_prices_frame(spark, location), n, ("day", "sku"))
+
+
 COMPARE_BASE = "order_day date, sku string, sold_sku string, segment string"
 PRICE_SPEC = (
     "alfa_regular decimal(18,2), alfa_current decimal(18,2), alfa_card decimal(18,2), "

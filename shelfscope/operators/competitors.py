@@ -73,12 +73,16 @@ def eligible_matches(candidates: DataFrame, products: DataFrame, cfg: ReportConf
 
 
 def best_match(eligible: DataFrame) -> DataFrame:
-    """One candidate per SKU: smallest ``length(ours) - length(theirs)``, then url, then their SKU."""
+    """One candidate per SKU: smallest ``length(ours) - length(theirs)``, then url, then their SKU.
+
+    A remaining tie (the same page listed twice with different scores) keeps
+    the higher score, so the pick is deterministic.
+    """
     diff = (F.length("description") - F.length("their_description")).cast("int")
     rows = eligible.withColumn("diff", diff)
     w = Window.partitionBy("sku").orderBy(
         F.col("diff").asc_nulls_last(), F.col("url").asc_nulls_last(), F.col("their_sku").asc_nulls_last(),
-        F.col("score").asc_nulls_last(), F.col("their_description").asc_nulls_last(),
+        F.col("score").desc_nulls_last(), F.col("their_description").asc_nulls_last(),
         F.col("description").asc_nulls_last(),
     )
     return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")

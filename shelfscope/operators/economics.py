@@ -126,7 +126,7 @@ def allocate_combos(daily: DataFrame) -> DataFrame:
     out = daily.withColumn("_w", cents("month_price") * F.col("pack_factor")).withColumn(
         "_wc", cents("month_cost") * F.col("pack_factor")
     )
-    out = out.withColumn("_W", F.sum("_w").over(w)).withColumn("_WC", F.sum("_wc").over(w))
+    out = out.withColumn("_wsum", F.sum("_w").over(w)).withColumn("_wcsum", F.sum("_wc").over(w))
 
     def part(amount: str, weight: str, total: str):
         alloc = F.when(F.col(total) == 0, F.lit(0)).otherwise(
@@ -141,10 +141,10 @@ def allocate_combos(daily: DataFrame) -> DataFrame:
         return F.when(combo, r).otherwise(F.lit(1.0))
 
     return (
-        out.withColumn("ratio", ratio("_w", "_W"))
-        .withColumn("cost_ratio", ratio("_wc", "_WC"))
-        .withColumn("allocated_revenue", part("revenue", "_w", "_W"))
-        .withColumn("allocated_cost", part("cost", "_wc", "_WC"))
+        out.withColumn("ratio", ratio("_w", "_wsum"))
+        .withColumn("cost_ratio", ratio("_wc", "_wcsum"))
+        .withColumn("allocated_revenue", part("revenue", "_w", "_wsum"))
+        .withColumn("allocated_cost", part("cost", "_wc", "_wcsum"))
     )
 
 
@@ -164,9 +164,9 @@ def regular_price_and_discount(allocated: DataFrame, cfg: ReportConfig = DEFAULT
     )
     p_c = cents("regular_price")
     pf = F.col("pack_factor").cast("decimal(20,0)")
-    zero_share = (pf == 0) | (combo & (F.col("_W") == 0))
+    zero_share = (pf == 0) | (combo & (F.col("_wsum") == 0))
     promo_num = F.when(zero_share, F.lit(0)).otherwise(F.when(combo, p_c * F.col("_w")).otherwise(p_c))
-    promo_den = F.when(zero_share, F.lit(1)).otherwise(F.when(combo, F.col("_W") * pf).otherwise(pf))
+    promo_den = F.when(zero_share, F.lit(1)).otherwise(F.when(combo, F.col("_wsum") * pf).otherwise(pf))
     num = F.when(promo, F.when(F.col("regular_price").isNotNull(), promo_num)).otherwise(cents("unit_price"))
     den = F.when(promo, promo_den).otherwise(F.lit(1))
     out = out.withColumn("_rn", num.cast("decimal(38,0)")).withColumn("_rd", den.cast("decimal(38,0)"))
