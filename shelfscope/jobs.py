@@ -557,3 +557,82 @@ def sku_history(spark: SparkSession, location: str, sku: str | None = None) -> D
         top = lines.groupBy("sold_sku").count().orderBy(F.desc("count"), F.asc("sold_sku")).limit(1)
         return report.join(top.select(F.col("sold_sku").alias("_pick")), F.col("sku") == F.col("_pick"), "left_semi")
     return rpt.sku_history(report, sku)
+
+
+# ---------------------------------------------------------------- stored tables and streams
+
+def _store(spark: SparkSession):
+    from .plans.store import TableStore
+
+    return TableStore(spark)
+
+
+def competitor_daily_prices(spark: SparkSession, location: str) -> DataFrame:
+    """Wide daily competitor prices, stored partitioned by day (each computed day replaces the stored one)."""
+    store = _store(spark)
+    store.overwrite_partitions(competitor_daily_prices_frame(spark, location), "competitor_daily_prices", "day")
+    return _cast(store.read("competitor_daily_prices"), WIDE_SPEC)
+
+
+def preview_rows(spark: SparkSession, location: str) -> DataFrame:
+    """First 100 rows of the stored competitor price table in day and SKU order."""
+    return rpt.preview_rows(competitor_daily_prices(spark, location), 100, ("day", "sku"))
+
+
+def ingest_order_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Load order lines into a de-duplicated table partitioned by order day, quarantining invalid rows."""
+    from .plans import ingest
+
+    return _cast(ingest.ingest_order_lines(Sources(spark, location).order_lines, _store(spark)), LINE_SPEC)
+
+
+def ingest_app_events(spark: SparkSession, location: str) -> DataFrame:
+    """Load app events with parsed session, search term and cart items, quarantining unparseable payloads."""
+    from .plans import ingest
+
+    return ingest.ingest_app_events(Sources(spark, location).app_events, _store(spark))
+
+
+def ingest_competitor_scrapes(spark: SparkSession, location: str) -> DataFrame:
+    """Load competitor scrapes into a table partitioned by scrape day; reloading a day replaces it."""
+    from .plans import ingest
+
+    df = ingest.ingest_competitor_scrapes(Sources(spark, location).competitor_scrapes, _store(spark))
+    return _cast(
+        df,
+        "site string, url string, day date, regular decimal(18,2), current decimal(18,2), card decimal(18,2), "
+        "scraped_at timestamp_ntz",
+    )
+
+
+def publish_pricing_report(spark: SparkSession, location: str) -> DataFrame:
+    """Compute the daily report and publish it as a new version of the stored table ``pricing_comparison``."""
+    from .plans import publish
+
+    return publish.publish_pricing_report(Sources(spark, location), _store(spark))
+
+
+def refresh_pricing_report_incremental(spark: SparkSession, location: str) -> DataFrame:
+    """Refresh the stored report for order days touched by lines loaded since the last refresh."""
+    from .plans import publish
+
+    return publish.refresh_pricing_report_incremental(Sources(spark, location), _store(spark))
+
+
+def stream_cart_quantities(spark: SparkSession, location: str) -> DataFrame:
+    """Cart quantities per UTC day and product maintained from the app event stream."""
+    from .streaming import app_events
+
+    return app_events.stream_cart_quantities(spark, location, _store(spark), "app_events.parquet")
+
+
+def stream_search_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Distinct searching sessions per UTC day and term maintained from the app event stream."""
+    from .streaming import app_events
+
+    return app_events.stream_search_sessions(spark, location, _store(spark), "app_events.parquet")
+
+
+def approx_daily_search_sessions(spark: SparkSession, location: str) -> DataFrame:
+    """Approximate distinct searching sessions per day, exact on small days."""
+    return search.approx_daily_search_sessions(Sources(spark, location).app_events)

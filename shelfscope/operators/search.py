@@ -314,3 +314,27 @@ def search_demand_by_category(apportioned: DataFrame, products: DataFrame) -> Da
         F.countDistinct("term").alias("terms"),
         F.countDistinct("sku").alias("skus"),
     )
+
+
+def approx_daily_search_sessions(events: DataFrame, cfg: ReportConfig = DEFAULT, rsd: float = 0.02,
+                                 exact_below: int = 1000) -> DataFrame:
+    """Distinct searching sessions per event day: HyperLogLog++ estimate, exact on small days.
+
+    The estimate (``approx_count_distinct`` at relative error ``rsd``) needs
+    no shuffle of session ids. Days whose estimate is below 1.5 x
+    ``exact_below`` are recounted exactly, which is cheap because they are
+    small, so every day under ``exact_below`` sessions is exact.
+    """
+    params = F.from_json("params", EVENT_PARAMS)
+    rows = events.where(F.col("event_name") == cfg.search_event).select(
+        "event_date", params["ga_session_id"].alias("session_id")
+    ).where(F.col("session_id").isNotNull())
+    approx = rows.groupBy("event_date").agg(F.approx_count_distinct("session_id", rsd).alias("_approx"))
+    small_days = approx.where(F.col("_approx") < int(exact_below * 1.5)).select("event_date")
+    exact = (
+        rows.join(small(small_days), "event_date", "left_semi")
+        .groupBy("event_date")
+        .agg(F.countDistinct("session_id").alias("_exact"))
+    )
+    out = approx.join(exact, "event_date", "left")
+    return out.select("event_date", F.coalesce("_exact", "_approx").cast("bigint").alias("sessions"))

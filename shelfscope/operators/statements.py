@@ -773,3 +773,61 @@ ALL = {
     "promo_depth_by_campaign": PROMO_DEPTH_BY_CAMPAIGN,
     "competitor_price_gap_by_category": COMPETITOR_PRICE_GAP_BY_CATEGORY,
 }
+
+# ------------------------------------------------------------------ loads and streams
+
+INGEST_ORDER_LINES = """
+SELECT DISTINCT *, CAST(created_at AS DATE) AS order_day FROM order_lines
+WHERE sold_sku IS NOT NULL AND created_at IS NOT NULL AND quantity IS NOT NULL AND gross_value IS NOT NULL
+  AND quantity >= 0 AND gross_value >= 0"""
+
+INGEST_COMPETITOR_SCRAPES = """
+SELECT DISTINCT * FROM competitor_scrapes
+WHERE url IS NOT NULL AND day IS NOT NULL AND NOT (regular IS NULL AND current IS NULL AND card IS NULL)"""
+
+INGEST_APP_EVENTS = f"""
+SELECT event_name, event_date, event_ts, platform, geo_country, geo_region,
+       json_extract_string(params, '$.ga_session_id') AS session_id,
+       json_extract_string(params, '$.search_term') AS search_term,
+       CASE WHEN items IS NOT NULL
+            THEN json_transform(items, '[{{"item_id":"VARCHAR","item_name":"VARCHAR","quantity":"VARCHAR"}}]') END
+         AS cart_items
+FROM (SELECT DISTINCT * FROM app_events)
+WHERE json_valid(params) AND json_type(params) = 'OBJECT'
+  AND (items IS NULL OR (json_valid(items) AND json_type(items) = 'ARRAY'))"""
+
+STREAM_CART_QUANTITIES = """
+WITH ev AS (
+  SELECT *, row_number() OVER () AS event_no FROM (SELECT DISTINCT * FROM app_events)
+  WHERE event_name = 'add_to_cart' AND platform IS NOT NULL AND platform <> 'WEB'
+    AND json_valid(items) AND json_type(items) = 'ARRAY'),
+it AS (
+  SELECT event_date, event_no,
+         unnest(json_transform(items, '[{"item_id":"VARCHAR","item_name":"VARCHAR","quantity":"VARCHAR"}]')) AS i
+  FROM ev),
+rows AS (
+  SELECT event_date, event_no, trim(i.item_id) AS sku, try_cast(trim(i.quantity) AS BIGINT) AS quantity FROM it)
+SELECT event_date, sku, sum(quantity) AS quantity, count(DISTINCT event_no) AS cart_events
+FROM rows WHERE sku IS NOT NULL AND quantity IS NOT NULL GROUP BY ALL"""
+
+STREAM_SEARCH_SESSIONS = f"""
+WITH ev AS (
+  SELECT event_date, {_param('ga_session_id')} AS session_id, {_norm(_param('search_term'))} AS term,
+         row_number() OVER () AS event_no
+  FROM (SELECT DISTINCT * FROM app_events) WHERE event_name = 'search' AND platform IN ('IOS', 'ANDROID'))
+SELECT event_date, term, count(DISTINCT session_id) AS sessions, count(DISTINCT event_no) AS searches
+FROM ev WHERE session_id IS NOT NULL AND term IS NOT NULL AND term <> '' GROUP BY ALL"""
+
+# Exact distinct sessions per day; the approximate job must match it on days under 1,000 sessions.
+EXACT_DAILY_SEARCH_SESSIONS = f"""
+SELECT event_date, count(DISTINCT {_param('ga_session_id')}) AS sessions
+FROM app_events WHERE event_name = 'search' AND {_param('ga_session_id')} IS NOT NULL GROUP BY ALL"""
+
+ALL.update({
+    "ingest_order_lines": INGEST_ORDER_LINES,
+    "ingest_competitor_scrapes": INGEST_COMPETITOR_SCRAPES,
+    "ingest_app_events": INGEST_APP_EVENTS,
+    "stream_cart_quantities": STREAM_CART_QUANTITIES,
+    "stream_search_sessions": STREAM_SEARCH_SESSIONS,
+    "approx_daily_search_sessions": EXACT_DAILY_SEARCH_SESSIONS,
+})
