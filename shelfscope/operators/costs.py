@@ -30,29 +30,23 @@ def cost_validity_intervals(changes: DataFrame, cfg: ReportConfig = DEFAULT) ->
 def attach_cost(rows: DataFrame, intervals: DataFrame, quantity_col: str = "quantity") -> DataFrame:
     """Add ``unit_cost`` of the sold SKU valid on the order day, and ``line_cost`` = unit cost x quantity.
 
-    Cost depends only on the sold SKU and the day, so the interval lookup (an
-    equi-join on the SKU with a range condition on the day) runs over the
-    distinct (sold_sku, order_day) pairs, and is joined back on those keys.
-    When several intervals hold the day, the one registered last wins.
+    An equi-join on the SKU with a range condition on the day. The non-empty
+    intervals of one SKU never overlap (each ends the day before the next
+    registration starts), so at most one interval holds a day and the join
+    keeps one row per input row without any regrouping.
     """
     iv = small(
-        intervals.select(
-            F.col("sku").alias("_c_sku"), F.col("registered_at").alias("_c_at"), F.col("cost").alias("_c_cost"),
+        intervals.where(F.col("valid_from") <= F.col("valid_to")).select(
+            F.col("sku").alias("_c_sku"), F.col("cost").alias("_c_cost"),
             F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"),
         )
     )
-    keys = rows.select(F.col("sold_sku").alias("_k_sku"), F.col("order_day").alias("_k_day")).distinct()
-    picked = (
-        keys.join(iv, (F.col("_k_sku") == F.col("_c_sku")) & F.col("_k_day").between(F.col("_c_from"), F.col("_c_to")))
-        .groupBy("_k_sku", "_k_day")
-        .agg(F.max(F.struct(F.col("_c_at"), F.col("_c_cost"))).alias("_best"))
-    )
     out = rows.join(
-        picked, (F.col("sold_sku") == F.col("_k_sku")) & (F.col("order_day") == F.col("_k_day")), "left"
+        iv, (F.col("sold_sku") == F.col("_c_sku")) & F.col("order_day").between(F.col("_c_from"), F.col("_c_to")), "left"
     )
-    unit = F.col("_best._c_cost")
+    unit = F.col("_c_cost")
     return (
         out.withColumn("unit_cost", unit.cast("decimal(18,2)"))
         .withColumn("line_cost", (unit * F.col(quantity_col).cast("decimal(20,0)")).cast("decimal(18,2)"))
-        .drop("_best", "_k_sku", "_k_day")
+        .drop("_c_sku", "_c_cost", "_c_from", "_c_to")
     )

@@ -128,7 +128,7 @@ def enrich_products(units: DataFrame, products: DataFrame) -> DataFrame:
             F.col("description").alias("_m_description"),
             F.col("family").alias("_m_family"),
             F.col("brand").alias("_m_brand"),
-        ).dropDuplicates(["_m_sku"])
+        )
     )
     out = units.join(master, F.col("sku") == F.col("_m_sku"), "left")
     return (

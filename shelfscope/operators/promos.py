@@ -33,14 +33,15 @@ def _first_campaign(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def promo_rows(promotions: DataFrame, cfg: ReportConfig = DEFAULT, country: str | None = "use_config") -> DataFrame:
-    """Rows of both feeds fit for lookup: the scoped primary feed and the whole secondary feed."""
-    primary = scope_promos(promotions, cfg).withColumn("feed", F.lit(cfg.primary_feed))
-    secondary = promotions.where(F.col("feed") == cfg.secondary_feed).select("feed", *PROMO_COLUMNS)
-    rows = primary.unionByName(secondary)
+    """Rows of both feeds fit for lookup, in one scan: the scoped primary feed and the whole secondary feed."""
+    primary = (F.col("feed") == cfg.primary_feed) & F.col("state").isin(*cfg.promo_states)
+    for marker in cfg.placeholder_markers:
+        primary = primary & ~F.lower("sku").contains(marker)
+    rows = promotions.where(primary | (F.col("feed") == cfg.secondary_feed))
     country = cfg.country if country == "use_config" else country
     if country is not None:
         rows = rows.where(F.col("country") == country)
-    return rows
+    return rows.select("feed", *PROMO_COLUMNS)
 
 
 def dedupe_promos(promotions: DataFrame, cfg: ReportConfig = DEFAULT, country: str | None = "use_config") -> DataFrame:
@@ -61,10 +62,33 @@ def dedupe_promos(promotions: DataFrame, cfg: ReportConfig = DEFAULT, country: s
     return out.select("feed", "day", "state", "sku", "campaign", "regular_price")
 
 
-def feed_lookup(deduped: DataFrame, feed: str) -> DataFrame:
-    """One row per (day, lower(state), sku) of one feed: smallest campaign, then price, NULLs last."""
-    rows = deduped.where(F.col("feed") == feed).withColumn("state_key", F.lower("state"))
-    return _first_campaign(rows, ["day", "state_key", "sku"])
+def _pick(feed: str):
+    return F.min(
+        F.when(
+            F.col("feed") == feed,
+            F.struct(
+                F.col("campaign").isNull().alias("cn"), F.col("campaign").alias("c"),
+                F.col("regular_price").isNull().alias("pn"), F.col("regular_price").alias("p"),
+            ),
+        )
+    )
+
+
+def promo_lookup(deduped: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """One row per (day, lower(state), sku) with each feed's campaign and price.
+
+    Within a feed the smallest campaign wins, then the smallest price, NULLs
+    last; both feeds come out of one aggregation so lines need one join.
+    """
+    rows = deduped.withColumn("state_key", F.lower("state"))
+    picked = rows.groupBy("day", "state_key", "sku").agg(
+        _pick(cfg.primary_feed).alias("_pri"), _pick(cfg.secondary_feed).alias("_sec")
+    )
+    return picked.select(
+        "day", "state_key", "sku",
+        F.col("_pri.c").alias("primary_campaign"), F.col("_pri.p").alias("primary_price"),
+        F.col("_sec.c").alias("secondary_campaign"), F.col("_sec.p").alias("secondary_price"),
+    )
 
 
 def attach_promos(lines: DataFrame, deduped: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -74,39 +98,26 @@ def attach_promos(lines: DataFrame, deduped: DataFrame, cfg: ReportConfig = DEFA
     and the facility compared with the state case-insensitively. The primary
     feed wins; ``in_promo`` says whether either feed has a campaign.
     """
-    out = lines.withColumn("_promo_sku", F.coalesce("item_pack_sku", "sold_sku")).withColumn(
-        "_promo_state", F.lower("facility")
-    )
-    prices = {}
-    campaigns = {}
-    for tag, feed in (("pri", cfg.primary_feed), ("sec", cfg.secondary_feed)):
-        look = small(
-            feed_lookup(deduped, feed).select(
-                F.col("day").alias(f"_{tag}_day"), F.col("state_key").alias(f"_{tag}_state"),
-                F.col("sku").alias(f"_{tag}_sku"), F.col("campaign").alias(f"_{tag}_campaign"),
-                F.col("regular_price").alias(f"_{tag}_price"),
-            )
-        )
-        out = out.join(
-            look,
-            (F.col("order_day") == F.col(f"_{tag}_day"))
-            & (F.col("_promo_sku") == F.col(f"_{tag}_sku"))
-            & (F.col("_promo_state") == F.col(f"_{tag}_state")),
-            "left",
+    look = small(
+        promo_lookup(deduped, cfg).select(
+            F.col("day").alias("_p_day"), F.col("state_key").alias("_p_state"), F.col("sku").alias("_p_sku"),
+            F.col("primary_campaign").alias("_pri_campaign"), F.col("primary_price").alias("_pri_price"),
+            F.col("secondary_campaign").alias("_sec_campaign"), F.col("secondary_price").alias("_sec_price"),
         )
-        prices[tag] = F.col(f"_{tag}_price")
-        campaigns[tag] = F.col(f"_{tag}_campaign")
-    out = (
-        out.withColumn(
-            "in_promo",
-            F.when(F.coalesce(campaigns["pri"], campaigns["sec"]).isNotNull(), 1).otherwise(0).cast("int"),
-        )
-        .withColumn("campaign", F.coalesce(campaigns["pri"], campaigns["sec"], F.lit(cfg.no_promo_label)))
-        .withColumn("regular_price", F.coalesce(prices["pri"], prices["sec"]).cast("decimal(18,2)"))
-        .withColumn("primary_price", prices["pri"].cast("decimal(18,2)"))
-        .withColumn("secondary_price", prices["sec"].cast("decimal(18,2)"))
     )
-    drop = ["_promo_sku", "_promo_state"] + [
-        f"_{t}_{k}" for t in ("pri", "sec") for k in ("day", "state", "sku", "campaign", "price")
-    ]
-    return out.drop(*drop)
+    out = lines.join(
+        look,
+        (F.col("order_day") == F.col("_p_day"))
+        & (F.coalesce(F.col("item_pack_sku"), F.col("sold_sku")) == F.col("_p_sku"))
+        & (F.lower(F.col("facility")) == F.col("_p_state")),
+        "left",
+    )
+    campaign = F.coalesce(F.col("_pri_campaign"), F.col("_sec_campaign"))
+    return (
+        out.withColumn("in_promo", F.when(campaign.isNotNull(), 1).otherwise(0).cast("int"))
+        .withColumn("campaign", F.coalesce(campaign, F.lit(cfg.no_promo_label)))
+        .withColumn("regular_price", F.coalesce("_pri_price", "_sec_price").cast("decimal(18,2)"))
+        .withColumn("primary_price", F.col("_pri_price").cast("decimal(18,2)"))
+        .withColumn("secondary_price", F.col("_sec_price").cast("decimal(18,2)"))
+        .drop("_p_day", "_p_state", "_p_sku", "_pri_campaign", "_pri_price", "_sec_campaign", "_sec_price")
+    )
