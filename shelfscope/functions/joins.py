@@ -30,10 +30,20 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_BYTES
 
 
-def small(df: DataFrame, limit: int | None = None) -> DataFrame:
-    """Broadcast ``df`` when its estimated size is within ``limit`` bytes; else return it unchanged."""
+def small(df: DataFrame, limit: int | None = None, bounded_by: DataFrame | None = None) -> DataFrame:
+    """Broadcast ``df`` when its estimated size is within ``limit`` bytes; else return it unchanged.
+
+    ``bounded_by`` is a table known to have at least as many rows, each at
+    least as wide, as ``df`` (for example the catalogue a per-product result
+    was derived from). Its scan estimate then bounds ``df`` when Catalyst
+    cannot size ``df`` itself, as after windows or multi-step aggregations.
+    """
     limit = broadcast_limit(df) if limit is None else limit
     size = estimated_bytes(df)
+    if bounded_by is not None:
+        bound = estimated_bytes(bounded_by)
+        if bound is not None:
+            size = bound if size is None else min(size, bound)
     if size is not None and size <= limit:
         return F.broadcast(df)
     return df

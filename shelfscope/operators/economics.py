@@ -108,10 +108,13 @@ def monthly_standalone_price(daily: DataFrame) -> DataFrame:
 
 def with_month_prices(daily: DataFrame) -> DataFrame:
     """Attach each row's (sku, month) standalone price and cost with one window, no join."""
-    w = Window.partitionBy("sku", F.trunc("order_day", "month"))
+    w = Window.partitionBy("sku", "_month")
     r, c, u = _standalone_sums()
-    price, cost = _month_price(F.sum(r).over(w), F.sum(c).over(w), F.sum(u).over(w))
-    return daily.withColumn("month_price", price).withColumn("month_cost", cost)
+    sums = daily.withColumn("_month", F.trunc("order_day", "month")).select(
+        "*", F.sum(r).over(w).alias("_mr"), F.sum(c).over(w).alias("_mc"), F.sum(u).over(w).alias("_mu")
+    )
+    price, cost = _month_price(F.col("_mr"), F.col("_mc"), F.col("_mu"))
+    return sums.withColumn("month_price", price).withColumn("month_cost", cost).drop("_month", "_mr", "_mc", "_mu")
 
 
 def allocate_combos(daily: DataFrame) -> DataFrame:

@@ -20,11 +20,11 @@ LINE_COLUMNS = (
 )
 
 
-def scope_order_lines(lines: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Distinct order lines of the report's country and facility, not cancelled, from ``lines_since``.
+def scope_filter(lines: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Order lines of the report's country and facility, not cancelled, from ``lines_since``, with ``order_day``.
 
     A NULL facility is in scope; a NULL status is not. Comparisons are exact.
-    Adds ``order_day``, the calendar date of ``created_at``.
+    Exact repeats are kept; see ``scope_order_lines``.
     """
     order_day = F.to_date("created_at")
     kept = lines.where(
@@ -33,7 +33,12 @@ def scope_order_lines(lines: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFram
         & (F.col("status") != cfg.cancelled_status)
         & (order_day >= F.lit(cfg.lines_since))
     )
-    return kept.select(*LINE_COLUMNS).distinct().withColumn("order_day", F.to_date("created_at"))
+    return kept.select(*LINE_COLUMNS).withColumn("order_day", F.to_date("created_at"))
+
+
+def scope_order_lines(lines: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Distinct in-scope order lines (see ``scope_filter``)."""
+    return scope_filter(lines, cfg).distinct()
 
 
 def line_revenue(cfg: ReportConfig = DEFAULT):

@@ -279,10 +279,15 @@ def search_demand(events: DataFrame, catalog: DataFrame, cfg: ReportConfig = DEF
     }
 
 
-def flag_top_searched(rows: DataFrame, top: DataFrame) -> DataFrame:
-    """Add ``is_top_search`` (1/0) and ``estimated_searches`` by SKU; the same on all of a product's rows."""
+def flag_top_searched(rows: DataFrame, top: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
+    """Add ``is_top_search`` (1/0) and ``estimated_searches`` by SKU; the same on all of a product's rows.
+
+    The top products are at most one row per catalogue product, so the
+    catalogue's size bounds the broadcast side.
+    """
     per_sku = small(
-        top.groupBy(F.col("sku").alias("_top_sku")).agg(F.max("estimated_searches").alias("_top_est"))
+        top.groupBy(F.col("sku").alias("_top_sku")).agg(F.max("estimated_searches").alias("_top_est")),
+        bounded_by=catalog,
     )
     out = rows.join(per_sku, F.col("sku") == F.col("_top_sku"), "left")
     return (

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReportConfig
 from ..operators import competitors as comp
 from ..operators import costs, economics, history, orders, promos, search
+from ..functions.joins import small
 from ..sources import Sources
 
 
@@ -44,7 +45,18 @@ class PricingPipeline:
 
     @cached_property
     def rolled_lines(self) -> DataFrame:
-        return economics.rollup_lines(self.segmented_lines, self.cfg)
+        """Scoped lines, segmented, de-duplicated and rolled up with one shuffle of the lines.
+
+        The lines are hash-partitioned once by the roll-up keys (which include
+        the segment, a function of the line); both the exact-repeat removal
+        and the roll-up are then satisfied by that partitioning, so the order
+        lines cross the network once.
+        """
+        filtered = orders.scope_filter(self.src.order_lines, self.cfg)
+        segmented = orders.assign_segment(filtered, self.src.customer_tiers, self.cfg)
+        keys = list(economics.ROLLUP_KEYS)
+        deduped = segmented.repartition(*keys).dropDuplicates([*orders.LINE_COLUMNS, "order_day", "segment"])
+        return economics.rollup_lines(deduped, self.cfg)
 
     # ------------------------------------------------------------ economics
 
@@ -94,6 +106,7 @@ class PricingPipeline:
         return comp.pivot_prices(rows, self.cfg)
 
     def compare(self, econ: DataFrame, prices: DataFrame, band: bool = True) -> DataFrame:
+        prices = small(prices, bounded_by=self.src.competitor_scrapes)
         rows = comp.attach_competitor_prices(econ, prices, self.cfg)
         if band:
             rows = comp.plausible_competitor_prices(rows, self.cfg)

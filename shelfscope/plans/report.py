@@ -80,14 +80,22 @@ def finalize_report(rows: DataFrame, cfg: ReportConfig = DEFAULT, columns: list[
 
 
 def build_report(pipe: PricingPipeline, with_cost: bool = True, with_search: bool = True, band: bool = True, prices: DataFrame | None = None, economics: DataFrame | None = None) -> DataFrame:
+    """Economics, look-backs, competitor comparison, finishing, top-search flag.
+
+    The look-back windows run right after the simulated-price window, whose
+    (sku, segment) partitioning they reuse; the competitor prices and the
+    top-search products are then joined, broadcast when their bounding
+    source tables are small, and the final de-duplication needs no further
+    shuffle when both joins are broadcast.
+    """
     cfg = pipe.cfg
     econ = pipe.economics if economics is None else economics
     prices = pipe.competitor_prices if prices is None else prices
-    rows = pipe.with_history(pipe.compare(econ, prices, band=band))
+    rows = pipe.compare(pipe.with_history(econ), prices, band=band)
     cols = report_columns(cfg, with_cost=with_cost, with_search=False)
     out = finalize_report(rows, cfg, cols)
     if with_search:
-        out = search.flag_top_searched(out, pipe.search["top"])
+        out = search.flag_top_searched(out, pipe.search["top"], pipe.src.sku_catalog)
     return out
 
 
