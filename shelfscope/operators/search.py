@@ -214,22 +214,29 @@ def apportion_searches(matched: DataFrame) -> DataFrame:
     ``total_quantity`` pools a product's cart quantities per facility over all
     terms; a term's shares divide by the sum over its distinct products across
     facilities. Shares and estimates are rounded to 2 decimals.
+
+    The matched pairs are first reduced, with one skew-safe ``groupBy``, to
+    one row per (term, facility, sku, product) carrying its pair count and
+    quantity; the three per-term and per-product totals are then windows over
+    those few rows, so the pairs are read once and never self-joined.
     """
-    counts = count_search_terms(matched)
     qty = F.expr("try_cast(quantity AS BIGINT)")
-    totals = matched.groupBy("sku", "facility_id").agg(F.sum(qty).alias("total_quantity"))
-    rows = (
-        matched.select("term", "facility_id", "sku", "product")
-        .join(counts, ["term", "facility_id"])
-        .join(totals, ["sku", "facility_id"])
-        .select("term", "term_count", "sku", "product", "facility_id", "total_quantity")
-        .distinct()
+    reduced = matched.groupBy("term", "facility_id", "sku", "product").agg(
+        F.count(F.lit(1)).alias("_pairs"), F.sum(qty).alias("_qty")
     )
-    per_term = rows.groupBy(F.col("term").alias("_t")).agg(F.sum("total_quantity").alias("_term_total"))
-    out = rows.join(per_term, F.col("term") == F.col("_t"))
+    by_term_facility = Window.partitionBy("term", "facility_id")
+    by_sku_facility = Window.partitionBy("sku", "facility_id")
+    by_term = Window.partitionBy("term")
+    rows = reduced.select(
+        "term", "facility_id", "sku", "product",
+        F.sum("_pairs").over(by_term_facility).alias("term_count"),
+        F.sum("_qty").over(by_sku_facility).alias("total_quantity"),
+    )
+    rows = rows.withColumn("_term_total", F.sum("total_quantity").over(by_term))
     share = from_scaled(half_up_div(F.col("total_quantity") * F.lit(100), F.col("_term_total")))
-    return out.select(
-        "term", "facility_id", "sku", "product", "term_count", "total_quantity",
+    return rows.select(
+        "term", "facility_id", "sku", "product", F.col("term_count").cast("bigint").alias("term_count"),
+        F.col("total_quantity").cast("bigint").alias("total_quantity"),
         share.alias("share"),
         (share * F.col("term_count").cast("decimal(20,0)")).cast("decimal(18,2)").alias("estimate"),
     )
