@@ -561,15 +561,23 @@ def sku_history(spark: SparkSession, location: str, sku: str | None = None) -> D
 
 # ---------------------------------------------------------------- stored tables and streams
 
-def _store(spark: SparkSession):
-    from .plans.store import TableStore
+def _store(spark: SparkSession, location: str):
+    """The stored tables derived from one source folder, kept apart from other sources' tables."""
+    from .plans.store import TableStore, checkpoint_root, source_slug
 
-    return TableStore(spark)
+    return TableStore(spark, f"{checkpoint_root(spark)}/shelfscope/{source_slug(location)}")
+
+
+def _report_name(location: str) -> str:
+    """Catalog name of the stored report of one source: ``pricing_comparison_<source>``."""
+    from .plans.store import source_slug
+
+    return "pricing_comparison_" + source_slug(location).replace("-", "_").lower()
 
 
 def competitor_daily_prices(spark: SparkSession, location: str) -> DataFrame:
     """Wide daily competitor prices, stored partitioned by day (each computed day replaces the stored one)."""
-    store = _store(spark)
+    store = _store(spark, location)
     store.overwrite_partitions(competitor_daily_prices_frame(spark, location), "competitor_daily_prices", "day")
     return _cast(store.read("competitor_daily_prices"), WIDE_SPEC)
 
@@ -583,21 +591,21 @@ def ingest_order_lines(spark: SparkSession, location: str) -> DataFrame:
     """Load order lines into a de-duplicated table partitioned by order day, quarantining invalid rows."""
     from .plans import ingest
 
-    return _cast(ingest.ingest_order_lines(Sources(spark, location).order_lines, _store(spark)), LINE_SPEC)
+    return _cast(ingest.ingest_order_lines(Sources(spark, location).order_lines, _store(spark, location)), LINE_SPEC)
 
 
 def ingest_app_events(spark: SparkSession, location: str) -> DataFrame:
     """Load app events with parsed session, search term and cart items, quarantining unparseable payloads."""
     from .plans import ingest
 
-    return ingest.ingest_app_events(Sources(spark, location).app_events, _store(spark))
+    return ingest.ingest_app_events(Sources(spark, location).app_events, _store(spark, location))
 
 
 def ingest_competitor_scrapes(spark: SparkSession, location: str) -> DataFrame:
     """Load competitor scrapes into a table partitioned by scrape day; reloading a day replaces it."""
     from .plans import ingest
 
-    df = ingest.ingest_competitor_scrapes(Sources(spark, location).competitor_scrapes, _store(spark))
+    df = ingest.ingest_competitor_scrapes(Sources(spark, location).competitor_scrapes, _store(spark, location))
     return _cast(
         df,
         "site string, url string, day date, regular decimal(18,2), current decimal(18,2), card decimal(18,2), "
@@ -609,28 +617,30 @@ def publish_pricing_report(spark: SparkSession, location: str) -> DataFrame:
     """Compute the daily report and publish it as a new version of the stored table ``pricing_comparison``."""
     from .plans import publish
 
-    return publish.publish_pricing_report(Sources(spark, location), _store(spark))
+    return publish.publish_pricing_report(Sources(spark, location), _store(spark, location), _report_name(location))
 
 
 def refresh_pricing_report_incremental(spark: SparkSession, location: str) -> DataFrame:
     """Refresh the stored report for order days touched by lines loaded since the last refresh."""
     from .plans import publish
 
-    return publish.refresh_pricing_report_incremental(Sources(spark, location), _store(spark))
+    return publish.refresh_pricing_report_incremental(
+        Sources(spark, location), _store(spark, location), _report_name(location)
+    )
 
 
 def stream_cart_quantities(spark: SparkSession, location: str) -> DataFrame:
     """Cart quantities per UTC day and product maintained from the app event stream."""
     from .streaming import app_events
 
-    return app_events.stream_cart_quantities(spark, location, _store(spark), "app_events.parquet")
+    return app_events.stream_cart_quantities(spark, location, _store(spark, location), "app_events.parquet")
 
 
 def stream_search_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Distinct searching sessions per UTC day and term maintained from the app event stream."""
     from .streaming import app_events
 
-    return app_events.stream_search_sessions(spark, location, _store(spark), "app_events.parquet")
+    return app_events.stream_search_sessions(spark, location, _store(spark, location), "app_events.parquet")
 
 
 def approx_daily_search_sessions(spark: SparkSession, location: str) -> DataFrame:

@@ -10,6 +10,7 @@ error, since a machine-local folder would be lost with its machine.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import time
@@ -35,6 +36,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def source_slug(location: str) -> str:
+    """A folder name for the tables derived from one source location: its last part and a short hash."""
+    clean = location.rstrip("/")
+    tail = "".join(ch if ch.isalnum() else "_" for ch in clean.rsplit("/", 1)[-1])[:40]
+    return f"{tail}-{hashlib.sha1(clean.encode()).hexdigest()[:10]}"
+
+
 def run_id() -> str:
     """A sortable id for one run: UTC time then a random suffix."""
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + "-" + uuid.uuid4().hex[:8]
