@@ -119,30 +119,31 @@ def explode_packs(lines: DataFrame, pack_components: DataFrame, quantity_col: st
     )
 
 
-def enrich_products(units: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_products(units: DataFrame, products: DataFrame, *fallbacks: DataFrame) -> DataFrame:
     """Category, description, family and brand of each unit row's product.
 
-    Category and description fall back to the line's own text when the product
-    master lacks the SKU; family and brand are NULL then. ``units`` carries the
-    line's text as ``category`` and ``description``, which are replaced.
+    Each attribute comes from the first product master that has the SKU
+    (``products``, then each of ``fallbacks``, whose SKU may be stored as a
+    number); category and description fall back to the line's own text.
+    ``units`` carries the line's text as ``category`` and ``description``,
+    which are replaced. One row per input row (SKUs are unique per master).
     """
-    master = small(
-        products.select(
-            F.col("sku").alias("_m_sku"),
-            F.col("category").alias("_m_category"),
-            F.col("description").alias("_m_description"),
-            F.col("family").alias("_m_family"),
-            F.col("brand").alias("_m_brand"),
+    out = units
+    attrs = ("category", "description", "family", "brand")
+    masters = (products, *fallbacks)
+    for i, master in enumerate(masters):
+        m = small(
+            master.select(
+                F.col("sku").cast("string").alias(f"_m{i}_sku"), *[F.col(a).alias(f"_m{i}_{a}") for a in attrs]
+            )
         )
-    )
-    out = units.join(master, F.col("sku") == F.col("_m_sku"), "left")
-    return (
-        out.withColumn("category", F.coalesce("_m_category", "category"))
-        .withColumn("description", F.coalesce("_m_description", "description"))
-        .withColumn("family", F.col("_m_family"))
-        .withColumn("brand", F.col("_m_brand"))
-        .drop("_m_sku", "_m_category", "_m_description", "_m_family", "_m_brand")
-    )
+        out = out.join(m, F.col("sku") == F.col(f"_m{i}_sku"), "left")
+    for a in attrs:
+        chain = [F.col(f"_m{i}_{a}") for i in range(len(masters))]
+        if a in ("category", "description"):
+            chain.append(F.col(a))
+        out = out.withColumn(a, F.coalesce(*chain) if len(chain) > 1 else chain[0])
+    return out.drop(*[f"_m{i}_{x}" for i in range(len(masters)) for x in ("sku", *attrs)])
 
 
 def stock_flags(stock: DataFrame) -> DataFrame:

@@ -282,3 +282,14 @@ def test_segment_is_case_sensitive(spark):
     )
     got = {r.order_id: r.segment for r in orders.assign_segment(lines, tiers).collect()}
     assert got == {1: "Mayorista", 2: "No Mayorista", 3: "No Mayorista"}
+
+
+def test_enrich_products_with_fallback_master(spark):
+    units = spark.createDataFrame([("1", "line cat", "line desc"), ("2", "line cat", "line desc"), ("3", None, "x")],
+                                  "sku string, category string, description string")
+    master = spark.createDataFrame([("1", "CAT", "DESC", "FAM", "BR")], "sku string, category string, description string, family string, brand string")
+    fallback = spark.createDataFrame([(2, "cat2", "desc2", "fam2", None)], "sku long, category string, description string, family string, brand string")
+    got = {r.sku: r for r in orders.enrich_products(units, master, fallback).collect()}
+    assert (got["1"].category, got["1"].family) == ("CAT", "FAM")
+    assert (got["2"].description, got["2"].family, got["2"].brand) == ("desc2", "fam2", None)
+    assert (got["3"].category, got["3"].description, got["3"].family) == (None, "x", None)
