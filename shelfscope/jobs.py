@@ -646,3 +646,8 @@ def stream_search_sessions(spark: SparkSession, location: str) -> DataFrame:
 def approx_daily_search_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Approximate distinct searching sessions per day, exact on small days."""
     return search.approx_daily_search_sessions(Sources(spark, location).app_events)
+
+
+def competitor_price_coverage(spark: SparkSession, location: str) -> DataFrame:
+    """Per day and competitor, the share of daily sales rows and units that carry a plausible current price."""
+    return analytics.competitor_price_coverage(_pipe(spark, location).compared)

@@ -63,3 +63,30 @@ def margin_by_category_month(allocated: DataFrame) -> DataFrame:
         F.sum(F.when(both, F.col("allocated_revenue"))).alias("_r"),
     )
     return out.withColumn("margin_rate", _ratio(F.col("margin"), F.col("_r"))).drop("_r")
+
+
+def competitor_price_coverage(compared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Per order day and competitor: daily sales rows and units, and how many carry a plausible current price.
+
+    Falling coverage means scrapes stopped, links broke or matches went stale;
+    the report's comparison columns are only as good as this share.
+    """
+    per = F.explode(
+        F.array(
+            *[
+                F.struct(F.lit(c.column).alias("competitor"), F.col(f"{c.column}_current").alias("price"))
+                for c in cfg.competitors
+            ]
+        )
+    )
+    rows = compared.select("order_day", "units", per.alias("_c"))
+    priced = F.col("_c.price").isNotNull()
+    out = rows.groupBy("order_day", F.col("_c.competitor").alias("competitor")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(F.when(priced, 1).otherwise(0)).cast("bigint").alias("priced_rows"),
+        F.sum("units").cast("bigint").alias("units"),
+        F.sum(F.when(priced, F.col("units"))).cast("bigint").alias("priced_units"),
+    )
+    return out.withColumn("row_coverage", _ratio(F.col("priced_rows"), F.col("rows"))).withColumn(
+        "unit_coverage", _ratio(F.col("priced_units"), F.col("units"))
+    )

@@ -831,3 +831,19 @@ ALL.update({
     "stream_search_sessions": STREAM_SEARCH_SESSIONS,
     "approx_daily_search_sessions": EXACT_DAILY_SEARCH_SESSIONS,
 })
+
+COMPETITOR_PRICE_COVERAGE = _with(
+    *ECONOMICS_CTES, PRICED, CANDIDATES, LINKED, MATCHED_ROWS, PRICES, ATTACHED, BANDED
+) + """
+, long AS (
+  SELECT order_day, units, 'alfa' AS competitor, alfa_current AS price FROM banded
+  UNION ALL
+  SELECT order_day, units, 'beta', beta_current FROM banded)
+SELECT order_day, competitor, count(*) AS rows, sum(CASE WHEN price IS NOT NULL THEN 1 ELSE 0 END) AS priced_rows,
+       sum(units) AS units, sum(CASE WHEN price IS NOT NULL THEN units END) AS priced_units,
+       sum(CASE WHEN price IS NOT NULL THEN 1 ELSE 0 END) / count(*) AS row_coverage,
+       CAST(sum(CASE WHEN price IS NOT NULL THEN units END) AS DOUBLE) / nullif(CAST(sum(units) AS DOUBLE), 0)
+         AS unit_coverage
+FROM long GROUP BY ALL"""
+
+ALL["competitor_price_coverage"] = COMPETITOR_PRICE_COVERAGE
