@@ -576,10 +576,18 @@ def _report_name(location: str) -> str:
 
 
 def competitor_daily_prices(spark: SparkSession, location: str) -> DataFrame:
-    """Wide daily competitor prices, stored partitioned by day (each computed day replaces the stored one)."""
+    """Wide daily competitor prices, stored as a new version partitioned by day.
+
+    Each run writes its own folder (``competitor_daily_prices/version=<run>``),
+    so readers of an earlier version keep a consistent table.
+    """
+    from .plans.store import run_id
+
     store = _store(spark, location)
-    store.overwrite_partitions(competitor_daily_prices_frame(spark, location), "competitor_daily_prices", "day")
-    return _cast(store.read("competitor_daily_prices"), WIDE_SPEC)
+    folder = f"competitor_daily_prices/version={run_id()}"
+    prices = competitor_daily_prices_frame(spark, location)
+    prices.repartition("day").write.partitionBy("day").parquet(store.path(folder))
+    return _cast(store.read(folder, schema=prices.schema), WIDE_SPEC)
 
 
 def preview_rows(spark: SparkSession, location: str) -> DataFrame:
