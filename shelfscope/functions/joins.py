@@ -30,6 +30,17 @@ def broadcast_limit(df: DataFrame) -> int:
     return int(conf) if conf else DEFAULT_BROADCAST_BYTES
 
 
+def fits(df: DataFrame, limit: int | None = None, bounded_by: DataFrame | None = None) -> bool:
+    """Whether ``df`` (or the table bounding it) is estimated within the broadcast limit."""
+    limit = broadcast_limit(df) if limit is None else limit
+    size = estimated_bytes(df)
+    if bounded_by is not None:
+        bound = estimated_bytes(bounded_by)
+        if bound is not None:
+            size = bound if size is None else min(size, bound)
+    return size is not None and size <= limit
+
+
 def small(df: DataFrame, limit: int | None = None, bounded_by: DataFrame | None = None) -> DataFrame:
     """Broadcast ``df`` when its estimated size is within ``limit`` bytes; else return it unchanged.
 
@@ -38,12 +49,4 @@ def small(df: DataFrame, limit: int | None = None, bounded_by: DataFrame | None
     was derived from). Its scan estimate then bounds ``df`` when Catalyst
     cannot size ``df`` itself, as after windows or multi-step aggregations.
     """
-    limit = broadcast_limit(df) if limit is None else limit
-    size = estimated_bytes(df)
-    if bounded_by is not None:
-        bound = estimated_bytes(bounded_by)
-        if bound is not None:
-            size = bound if size is None else min(size, bound)
-    if size is not None and size <= limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if fits(df, limit, bounded_by) else df

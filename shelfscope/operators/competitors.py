@@ -152,6 +152,19 @@ def match_pipeline(matches: DataFrame, products: DataFrame, pack_components: Dat
     return best_match(eligible_matches(candidates, products, cfg))
 
 
+def merge_price_feeds(*feeds: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Stack long-form price rows of several feeds and pivot them: the highest price per column wins.
+
+    Neither feed has priority; each of the six columns is the maximum over all
+    feeds for that SKU, day and competitor.
+    """
+    rows = None
+    for feed in feeds:
+        part = feed.select("sku", "day", "competitor", *PRICE_KINDS)
+        rows = part if rows is None else rows.unionByName(part)
+    return pivot_prices(rows, cfg)
+
+
 def competitor_daily_prices(
     links: DataFrame,
     scrapes: DataFrame,
@@ -161,11 +174,10 @@ def competitor_daily_prices(
     cfg: ReportConfig = DEFAULT,
 ) -> DataFrame:
     """Wide daily prices per SKU from curated links and, when given, automatic matches."""
-    rows = curated_price_rows(links, scrapes, cfg)
+    feeds = [curated_price_rows(links, scrapes, cfg)]
     if matches is not None and cfg.use_matches:
-        best = match_pipeline(matches, products, pack_components, cfg)
-        rows = rows.unionByName(matched_price_rows(best, scrapes))
-    return pivot_prices(rows, cfg)
+        feeds.append(matched_price_rows(match_pipeline(matches, products, pack_components, cfg), scrapes))
+    return merge_price_feeds(*feeds, cfg=cfg)
 
 
 # ---------------------------------------------------------------- comparison

@@ -45,17 +45,18 @@ class PricingPipeline:
 
     @cached_property
     def rolled_lines(self) -> DataFrame:
-        """Scoped lines, segmented, de-duplicated and rolled up with one shuffle of the lines.
+        """Scoped lines, segmented, de-duplicated and rolled up with one full shuffle of the lines.
 
-        The lines are hash-partitioned once by the roll-up keys (which include
-        the segment, a function of the line); both the exact-repeat removal
-        and the roll-up are then satisfied by that partitioning, so the order
-        lines cross the network once.
+        With a broadcastable tier table the lines are hash-partitioned once by
+        the roll-up keys, which serves both the exact-repeat removal and the
+        roll-up. With a large tier table the shuffle join's partitioning
+        serves the de-duplication, and only the partially aggregated roll-up
+        is shuffled again (see ``orders.segment_distinct_lines``).
         """
         filtered = orders.scope_filter(self.src.order_lines, self.cfg)
-        segmented = orders.assign_segment(filtered, self.src.customer_tiers, self.cfg)
-        keys = list(economics.ROLLUP_KEYS)
-        deduped = segmented.repartition(*keys).dropDuplicates([*orders.LINE_COLUMNS, "order_day", "segment"])
+        deduped = orders.segment_distinct_lines(
+            filtered, self.src.customer_tiers, self.cfg, partition_keys=economics.ROLLUP_KEYS
+        )
         return economics.rollup_lines(deduped, self.cfg)
 
     # ------------------------------------------------------------ economics
@@ -100,10 +101,10 @@ class PricingPipeline:
 
     @cached_property
     def competitor_prices(self) -> DataFrame:
-        rows = comp.curated_price_rows(self.src.curated_links, self.src.competitor_scrapes, self.cfg)
+        feeds = [comp.curated_price_rows(self.src.curated_links, self.src.competitor_scrapes, self.cfg)]
         if self.cfg.use_matches:
-            rows = rows.unionByName(comp.matched_price_rows(self.best_matches, self.src.competitor_scrapes))
-        return comp.pivot_prices(rows, self.cfg)
+            feeds.append(comp.matched_price_rows(self.best_matches, self.src.competitor_scrapes))
+        return comp.merge_price_feeds(*feeds, cfg=self.cfg)
 
     def compare(self, econ: DataFrame, prices: DataFrame, band: bool = True) -> DataFrame:
         prices = small(prices, bounded_by=self.src.competitor_scrapes)

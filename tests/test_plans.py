@@ -153,3 +153,34 @@ def test_publish_and_refresh(spark, sf0001, store):
     assert refreshed.count() == n
     assert publish.current_version(spark, name) != version
     assert refreshed.exceptAll(spark.table(version)).count() == 0
+
+
+def test_refresh_with_late_lines_equals_full_build(spark, sf0001, store):
+    full = Sources(spark, sf0001)
+    cutoff = "2022-06-15 00:00:00"
+    early = full.replace(order_lines=full.order_lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
+    name = "report_refresh_check"
+    partial = publish.publish_pricing_report(early, store, name)
+    assert partial.count() > 0
+    refreshed = publish.refresh_pricing_report_incremental(full, store, name)
+    rebuilt = publish.publish_pricing_report(full, store, "report_full_check")
+    assert refreshed.exceptAll(rebuilt).count() == 0
+    assert rebuilt.exceptAll(refreshed).count() == 0
+
+
+def test_large_tier_table_path_gives_the_same_daily_sales(spark, sf001):
+    default = PricingPipeline(Sources(spark, sf001)).daily
+    settings = {
+        "spark.shelfscope.broadcastBytes": "0",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    }
+    for k, v in settings.items():
+        spark.conf.set(k, v)
+    try:
+        shuffled = PricingPipeline(Sources(spark, sf001)).daily
+        assert "SortMergeJoin" in _plan(shuffled)
+        assert default.exceptAll(shuffled).count() == 0 and shuffled.exceptAll(default).count() == 0
+    finally:
+        for k in settings:
+            spark.conf.unset(k)
