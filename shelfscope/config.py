@@ -114,7 +114,7 @@ class ReportConfig:
 
     @property
     def as_written(self) -> "ReportConfig":
-        """Settings that reproduce the source view's literal results."""
+        """Settings that reproduce the legacy report's literal figures."""
         return replace(
             self,
             secondary_price_scale=0,

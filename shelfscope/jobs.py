@@ -197,7 +197,7 @@ def regular_price_and_discount(spark: SparkSession, location: str) -> DataFrame:
 
 
 def regular_price_and_discount_as_written(spark: SparkSession, location: str) -> DataFrame:
-    """Discount columns measured against the unallocated net unit price, as the source view yields them."""
+    """Discount columns measured against the unallocated net unit price, as the legacy report computed them."""
     cfg = DEFAULT.with_(discount_against_net=True)
     return _cast(_pipe(spark, location, cfg).priced, PRICED_SPEC)
 
@@ -236,7 +236,7 @@ def prior_period_values(spark: SparkSession, location: str) -> DataFrame:
 
 
 def prior_period_values_as_written(spark: SparkSession, location: str) -> DataFrame:
-    """Look-back values as the source view yields them: one value per series."""
+    """Look-back values as the legacy report computed them: one value per series."""
     cfg = DEFAULT.with_(lookback_per_series=True)
     return _cast(history.prior_period_values(_pipe(spark, location).priced, cfg), LOOKBACK_SPEC)
 
@@ -534,7 +534,7 @@ def pricing_comparison_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def pricing_comparison_report_as_written(spark: SparkSession, location: str) -> DataFrame:
-    """The daily report reproducing the source view's literal results."""
+    """The daily report reproducing the legacy report's literal figures."""
     return rpt.pricing_comparison_report_as_written(Sources(spark, location))
 
 

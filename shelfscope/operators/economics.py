@@ -158,7 +158,7 @@ def regular_price_and_discount(allocated: DataFrame, cfg: ReportConfig = DEFAULT
     pack_factor``; it is kept as an exact fraction of cents (``_rn / _rd``) so
     that regular revenue and discount round from exact values. With
     ``cfg.discount_against_net`` the discount is measured against the
-    unallocated net unit price, as the source view computes it.
+    unallocated net unit price, as the legacy report computed it.
     """
     combo = F.col("is_combo") == 1
     promo = F.col("in_promo") == 1

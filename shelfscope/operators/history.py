@@ -26,7 +26,7 @@ def with_prior_values(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     Month: the latest row at least ``lookback_months`` calendar months back
     (month ends clamped) and at most ``horizon`` days back. With
     ``cfg.lookback_per_series`` each series gets one value per column: the
-    latest pick of any of its rows, as the source view yields it.
+    latest pick of any of its rows, as the legacy report computed it.
     """
     rows = df.where(F.col("sku").isNotNull())
     series = list(SERIES)

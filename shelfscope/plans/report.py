@@ -6,7 +6,7 @@ price, both competitors' prices and the comparison with them, week and month
 look-backs, costs and the top-search flag.
 
 ``pricing_comparison_report`` is the current report. With
-``cfg.as_written`` it reproduces the source view's literal results (first
+``cfg.as_written`` it reproduces the legacy report's literal figures (first
 competitor's card price copied to the second, one look-back value per series,
 discount against the net price, secondary prices in whole currency units).
 ``pricing_comparison_basic_report`` is the earlier version: curated links
@@ -105,7 +105,7 @@ def pricing_comparison_report(sources: Sources, cfg: ReportConfig = DEFAULT) ->
 
 
 def pricing_comparison_report_as_written(sources: Sources, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The daily report with the source view's literal results."""
+    """The daily report with the legacy report's literal figures."""
     return build_report(PricingPipeline(sources, cfg.as_written))
 
 
