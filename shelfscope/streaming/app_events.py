@@ -41,8 +41,13 @@ def event_stream(spark: SparkSession, folder: str, file_pattern: str | None = No
 
 
 def event_key() -> F.Column:
-    """A stable identity of an event: SHA-256 of all its columns (exact repeats share it)."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in EVENT_COLUMNS])), 256)
+    """A stable identity of an event: SHA-256 of all its columns (exact repeats share it).
+
+    The event time enters as epoch microseconds, so the key does not depend on
+    the session time zone of the run that computes it.
+    """
+    cols = [F.unix_micros("event_ts").alias("event_ts") if c == "event_ts" else F.col(c) for c in EVENT_COLUMNS]
+    return F.sha2(F.to_json(F.struct(*cols)), 256)
 
 
 def cart_item_contributions(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:

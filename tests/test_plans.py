@@ -102,9 +102,7 @@ ODD_QUERIES = [
 
 @pytest.mark.parametrize("name", ODD_QUERIES)
 def test_dirty_tables_match_statements(spark, name):
-    odd = os.path.join(os.path.dirname(data_root().rstrip("/")), "odd")
-    if not os.path.isdir(odd):
-        odd = os.path.join(data_root(), "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
         pytest.skip("no dirty tables")
     job = getattr(jobs, {"competitor_daily_prices": "competitor_daily_prices_frame"}.get(name, name))
@@ -184,3 +182,14 @@ def test_large_tier_table_path_gives_the_same_daily_sales(spark, sf001):
     finally:
         for k in settings:
             spark.conf.unset(k)
+
+
+@pytest.mark.parametrize("name", ["tag_search_promos", "search_promo_share", "top_searched_products", "daily_sales"])
+def test_results_do_not_depend_on_session_time_zone(spark, sf001, name):
+    base = getattr(jobs, name)(spark, sf001).collect()
+    spark.conf.set("spark.sql.session.timeZone", "America/Lima")
+    try:
+        other = getattr(jobs, name)(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(map(repr, base)) == sorted(map(repr, other))
