@@ -77,17 +77,31 @@ def classify_app_events(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataF
     return out.withColumn("usable", F.coalesce(search_ok | cart_ok, F.lit(False)))
 
 
+def event_params(col: str = "params") -> Column:
+    """The parameter payload parsed as a JSON object; NULL unless the text is an object."""
+    return F.when(F.col(col).rlike(r"^\s*\{"), F.from_json(F.col(col), EVENT_PARAMS))
+
+
 def extract_event_params(events: DataFrame) -> DataFrame:
     """Add ``session_id`` and ``search_term`` read from the ``params`` JSON object."""
-    parsed = F.from_json(F.col("params"), EVENT_PARAMS)
+    parsed = event_params("params")
     return events.withColumn("_params", parsed).withColumn("session_id", F.col("_params.ga_session_id")).withColumn(
         "search_term", F.col("_params.search_term")
     ).drop("_params")
 
 
+def cart_items(col: str = "items") -> Column:
+    """The cart payload parsed as a JSON array of items; NULL unless the text is an array.
+
+    The explicit check matters: given a lone JSON object, ``from_json`` with
+    an array schema would read it as a one-element array.
+    """
+    return F.when(F.col(col).rlike(r"^\s*\["), F.from_json(F.col(col), CART_ITEMS))
+
+
 def cart_item_rows(events: DataFrame) -> DataFrame:
     """One row per element of each event's ``items`` JSON array (``_item`` struct); invalid arrays give none."""
-    return events.withColumn("_item", F.explode(F.from_json(F.col("items"), CART_ITEMS)))
+    return events.withColumn("_item", F.explode(cart_items("items")))
 
 
 def flatten_cart_items(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -337,7 +351,7 @@ def approx_daily_search_sessions(events: DataFrame, cfg: ReportConfig = DEFAULT,
     ``exact_below`` are recounted exactly, which is cheap because they are
     small, so every day under ``exact_below`` sessions is exact.
     """
-    params = F.from_json("params", EVENT_PARAMS)
+    params = event_params("params")
     rows = events.where(F.col("event_name") == cfg.search_event).select(
         "event_date", params["ga_session_id"].alias("session_id")
     ).where(F.col("session_id").isNotNull())

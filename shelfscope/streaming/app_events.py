@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..functions.text import normalize_text
+from ..operators.search import cart_items, event_params
 from ..plans.store import TableStore
-from ..sources.schemas import CART_ITEMS, EVENT_PARAMS, SCHEMAS
+from ..sources.schemas import SCHEMAS
 
 EVENT_COLUMNS = ["event_name", "event_date", "event_ts", "platform", "geo_country", "geo_region", "params", "items"]
 
@@ -55,7 +56,7 @@ def cart_item_contributions(events: DataFrame, cfg: ReportConfig = DEFAULT) -> D
     carts = events.where(
         (F.col("event_name") == cfg.cart_event) & F.col("platform").isNotNull() & (F.col("platform") != cfg.web_platform)
     )
-    items = carts.select("event_date", "event_key", F.explode(F.from_json("items", CART_ITEMS)).alias("it"))
+    items = carts.select("event_date", "event_key", F.explode(cart_items("items")).alias("it"))
     qty = F.expr("try_cast(trim(it.quantity) AS BIGINT)")
     return items.select(
         "event_date", "event_key", F.trim(F.col("it.item_id")).alias("sku"), qty.alias("quantity")
@@ -65,7 +66,7 @@ def cart_item_contributions(events: DataFrame, cfg: ReportConfig = DEFAULT) -> D
 def search_contributions(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """One row per counted search of distinct events: event_date, normalised term, session id and the event key."""
     searches = events.where((F.col("event_name") == cfg.search_event) & F.col("platform").isin(*cfg.app_platforms))
-    params = F.from_json("params", EVENT_PARAMS)
+    params = event_params("params")
     rows = searches.select(
         "event_date", "event_key", params["ga_session_id"].alias("session_id"),
         normalize_text(params["search_term"]).alias("term"),

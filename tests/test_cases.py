@@ -293,3 +293,18 @@ def test_enrich_products_with_fallback_master(spark):
     assert (got["1"].category, got["1"].family) == ("CAT", "FAM")
     assert (got["2"].description, got["2"].family, got["2"].brand) == ("desc2", "fam2", None)
     assert (got["3"].category, got["3"].description, got["3"].family) == (None, "x", None)
+
+
+def test_payload_guards(spark):
+    # Made-up payloads: an array where an object belongs, a truncated object,
+    # an object where an array belongs, and a valid array.
+    events = spark.createDataFrame(
+        [('[{"ga_session_id": "1"}]', None), ('{"ga_session_id": "2"', None),
+         ('{"ga_session_id": "3"}', '{"item_id": "9", "quantity": "1"}'),
+         ('{"ga_session_id": "4"}', '[{"item_id": " 9 ", "item_name": "x", "quantity": "2"}]')],
+        "params string, items string",
+    )
+    params = search.extract_event_params(events).select("session_id").collect()
+    assert [r.session_id for r in params] == [None, None, "3", "4"]
+    items = search.cart_item_rows(events).select(F.trim("_item.item_id").alias("sku")).collect()
+    assert [r.sku for r in items] == ["9"]
