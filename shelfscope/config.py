@@ -8,7 +8,7 @@ operator code. ``ReportConfig()`` gives the settings of the Peruvian report.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 
 @dataclass(frozen=True)
@@ -107,8 +107,6 @@ class ReportConfig:
     pareto_threshold: str = "0.8"
     share_scale: int = 4
 
-    extra: dict = field(default_factory=dict, compare=False, hash=False)
-
     def with_(self, **changes) -> "ReportConfig":
         return replace(self, **changes)
 
@@ -123,11 +121,5 @@ class ReportConfig:
             discount_against_net=True,
         )
 
-    def competitor_for_site(self, site: str) -> Competitor:
-        for c in self.competitors:
-            if c.site == site:
-                return c
-        raise KeyError(site)
-
 
 DEFAULT = ReportConfig()

@@ -555,8 +555,9 @@ def sku_history(spark: SparkSession, location: str, sku: str | None = None) -> D
     if sku is None:
         lines = Sources(spark, location).order_lines
         top = lines.groupBy("sold_sku").count().orderBy(F.desc("count"), F.asc("sold_sku")).limit(1)
-        return report.join(top.select(F.col("sold_sku").alias("_pick")), F.col("sku") == F.col("_pick"), "left_semi")
-    return rpt.sku_history(report, sku)
+        picked = report.join(top.select(F.col("sold_sku").alias("_pick")), F.col("sku") == F.col("_pick"), "left_semi")
+        return rpt.sort_report(picked)
+    return rpt.sort_report(rpt.sku_history(report, sku))
 
 
 # ---------------------------------------------------------------- stored tables and streams

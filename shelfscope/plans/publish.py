@@ -25,7 +25,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..operators import economics, orders
 from ..sources import Sources
 from .pipeline import PricingPipeline
 from .report import build_report
@@ -58,33 +57,51 @@ def current_version(spark: SparkSession, name: str) -> str | None:
     return props.get("shelfscope.version_table")
 
 
-def publish(report: DataFrame, store: TableStore, name: str, rollup: DataFrame | None = None,
-            loaded_through: str | None = None) -> DataFrame:
+def save_rollup(rollup: DataFrame, store: TableStore, name: str, rid: str) -> str:
+    """Store the order-line roll-up of one version as its own table; returns the table name."""
+    table = _version_table(f"{name}_rollup", rid)
+    _save_version(rollup, store, table, f"{name}_rollup/version={rid}", "order_day")
+    return table
+
+
+def publish(report: DataFrame, store: TableStore, name: str, rid: str | None = None,
+            properties: dict | None = None) -> DataFrame:
     """Write a new version of ``report`` and atomically point the view ``name`` at it."""
     spark = report.sparkSession
-    rid = run_id()
+    rid = rid or run_id()
     table = _version_table(name, rid)
-    props = {"shelfscope.version_table": table}
-    if rollup is not None:
-        rollup_table = _version_table(f"{name}_rollup", rid)
-        _save_version(rollup, store, rollup_table, f"{name}_rollup/version={rid}", "order_day")
-        props[ROLLUP_KEY] = rollup_table
-    if loaded_through is not None:
-        props[WATERMARK_KEY] = loaded_through
+    props = {"shelfscope.version_table": table, **(properties or {})}
     _save_version(report, store, table, f"{name}/version={rid}", "order_day")
     prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
     spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({prop_sql}) AS SELECT * FROM {table}")
     return spark.table(name)
 
 
+def _publish_from_rollup(pipe: PricingPipeline, rollup: DataFrame, store: TableStore, name: str,
+                         loaded_through: str | None) -> DataFrame:
+    """Store the roll-up, then build and publish the report from the stored copy.
+
+    Reading the report's input back from the stored roll-up cuts the lineage
+    there: the order lines are read and shuffled once per publication, and a
+    lost executor later on recomputes from the stored table, not from raw lines.
+    """
+    spark = pipe.src.spark
+    rid = run_id()
+    rollup_table = save_rollup(rollup, store, name, rid)
+    stored = spark.table(rollup_table)
+    report = build_report(pipe, economics=pipe.economics_from(pipe.daily_from(stored)))
+    props = {ROLLUP_KEY: rollup_table}
+    if loaded_through is not None:
+        props[WATERMARK_KEY] = loaded_through
+    return publish(report, store, name, rid, props)
+
+
 def publish_pricing_report(sources: Sources, store: TableStore, name: str = "pricing_comparison",
                            cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Compute the daily report from all order lines and publish it as a new version."""
     pipe = PricingPipeline(sources, cfg)
-    rollup = pipe.rolled_lines
     watermark = sources.order_lines.agg(F.max("loaded_at").cast("string")).first()[0]
-    published = publish(build_report(pipe), store, name, rollup=rollup, loaded_through=watermark)
-    return published
+    return _publish_from_rollup(pipe, pipe.rolled_lines, store, name, watermark)
 
 
 def refresh_pricing_report_incremental(sources: Sources, store: TableStore, name: str = "pricing_comparison",
@@ -102,14 +119,11 @@ def refresh_pricing_report_incremental(sources: Sources, store: TableStore, name
     touched = fresh.select(F.to_date("created_at").alias("order_day")).distinct()
 
     pipe = PricingPipeline(sources, cfg)
-    scoped = orders.scope_order_lines(lines.join(
+    touched_lines = lines.join(
         touched.withColumnRenamed("order_day", "_touched"), F.to_date("created_at") == F.col("_touched"), "left_semi"
-    ), cfg)
-    recomputed = economics.rollup_lines(orders.assign_segment(scoped, sources.customer_tiers, cfg), cfg)
+    )
+    recomputed = PricingPipeline(sources.replace(order_lines=touched_lines), cfg).rolled_lines
     kept = stored_rollup.join(touched, "order_day", "left_anti")
     rollup = kept.unionByName(recomputed.select(*stored_rollup.columns))
-
     new_watermark = fresh.agg(F.max("loaded_at").cast("string")).first()[0] or watermark
-    econ = pipe.economics_from(pipe.daily_from(rollup))
-    report = build_report(pipe, economics=econ)
-    return publish(report, store, name, rollup=rollup, loaded_through=new_watermark)
+    return _publish_from_rollup(pipe, rollup, store, name, new_watermark)

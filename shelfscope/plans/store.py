@@ -85,11 +85,6 @@ class TableStore:
             w = w.partitionBy(partition)
         w.parquet(self.path(name))
 
-    def materialize(self, df: DataFrame) -> DataFrame:
-        """Cut a long lineage with a reliable checkpoint in the shared folder."""
-        checkpoint_root(self.spark)
-        return df.checkpoint(eager=True)
-
 
 def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):
     return [left[c].eqNullSafe(right[c]) for c in columns]
@@ -105,7 +100,3 @@ def new_rows(batch: DataFrame, stored: DataFrame, columns: list[str], partition:
     recent = stored.join(days, stored[partition].eqNullSafe(days["_part"]), "left_semi").select(*columns)
     cond = null_safe_match(batch, recent, columns)
     return batch.join(recent, cond, "left_anti")
-
-
-def lit_null(type_: str):
-    return F.lit(None).cast(type_)
