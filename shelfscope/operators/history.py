@@ -30,10 +30,12 @@ def with_prior_values(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """
     rows = df.where(F.col("sku").isNotNull())
     series = list(SERIES)
-    week = Window.partitionBy(*series).orderBy(F.unix_date("order_day")).rangeBetween(
-        -cfg.lookback_horizon_days, -cfg.lookback_days
-    )
     part_sql = ", ".join(series)
+    # Both frames order by the day itself, so one sort of each series serves both.
+    week_frame = (
+        f"PARTITION BY {part_sql} ORDER BY order_day RANGE BETWEEN "
+        f"INTERVAL {int(cfg.lookback_horizon_days)} DAYS PRECEDING AND INTERVAL {int(cfg.lookback_days)} DAYS PRECEDING"
+    )
     month_frame = (
         f"PARTITION BY {part_sql} ORDER BY order_day "
         f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {int(cfg.lookback_months)} MONTH PRECEDING"
@@ -45,7 +47,7 @@ def with_prior_values(df: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
         rows = rows.withColumn(
             pick, F.when(F.col(value).isNotNull(), F.struct(F.col("order_day").alias("d"), F.col(value).alias("v")))
         )
-        rows = rows.withColumn(f"_{out_week}", F.max(pick).over(week))
+        rows = rows.withColumn(f"_{out_week}", F.expr(f"max({pick}) OVER ({week_frame})"))
         month_pick = F.expr(f"max({pick}) OVER ({month_frame})")
         rows = rows.withColumn(f"_{out_month}", month_pick)
         rows = rows.withColumn(
