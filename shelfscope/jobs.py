@@ -660,3 +660,8 @@ def approx_daily_search_sessions(spark: SparkSession, location: str) -> DataFram
 def competitor_price_coverage(spark: SparkSession, location: str) -> DataFrame:
     """Per day and competitor, the share of daily sales rows and units that carry a plausible current price."""
     return analytics.competitor_price_coverage(_pipe(spark, location).compared)
+
+
+def promo_lift_by_product(spark: SparkSession, location: str) -> DataFrame:
+    """Per month and product, average daily units on promotion days against regular days, and the lift."""
+    return analytics.promo_lift_by_product(_pipe(spark, location).daily)

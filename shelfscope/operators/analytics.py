@@ -90,3 +90,30 @@ def competitor_price_coverage(compared: DataFrame, cfg: ReportConfig = DEFAULT)
     return out.withColumn("row_coverage", _ratio(F.col("priced_rows"), F.col("rows"))).withColumn(
         "unit_coverage", _ratio(F.col("priced_units"), F.col("units"))
     )
+
+
+def promo_lift_by_product(daily: DataFrame) -> DataFrame:
+    """Per month and product: average daily units on promotion days against regular days.
+
+    A day counts as a promotion day of the product when any of its daily
+    sales rows is on promotion, and as a regular day when any row is not; the
+    units of each kind are divided by the number of such days. ``lift`` is
+    ``promo_daily_units / regular_daily_units - 1``, NULL without both kinds
+    of days. Input is the daily roll-up, so the grouping never touches order
+    lines.
+    """
+    promo = F.col("in_promo") == 1
+    rows = daily.where(F.col("sku").isNotNull())
+    out = rows.groupBy(F.trunc("order_day", "month").alias("month"), "sku").agg(
+        F.sum(F.when(promo, F.col("units"))).cast("bigint").alias("promo_units"),
+        F.sum(F.when(~promo, F.col("units"))).cast("bigint").alias("regular_units"),
+        F.countDistinct(F.when(promo, F.col("order_day"))).alias("promo_days"),
+        F.countDistinct(F.when(~promo, F.col("order_day"))).alias("regular_days"),
+    )
+    promo_daily = _ratio(F.coalesce(F.col("promo_units"), F.lit(0)), F.col("promo_days"))
+    regular_daily = _ratio(F.coalesce(F.col("regular_units"), F.lit(0)), F.col("regular_days"))
+    return (
+        out.withColumn("promo_daily_units", promo_daily)
+        .withColumn("regular_daily_units", regular_daily)
+        .withColumn("lift", F.col("promo_daily_units") / F.when(F.col("regular_daily_units") != 0, F.col("regular_daily_units")) - F.lit(1.0))
+    )

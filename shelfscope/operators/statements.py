@@ -847,3 +847,20 @@ SELECT order_day, competitor, count(*) AS rows, sum(CASE WHEN price IS NOT NULL
 FROM long GROUP BY ALL"""
 
 ALL["competitor_price_coverage"] = COMPETITOR_PRICE_COVERAGE
+
+PROMO_LIFT_BY_PRODUCT = _with(*ECONOMICS_CTES[:-2]) + """
+, per AS (
+  SELECT CAST(date_trunc('month', order_day) AS DATE) AS month, sku,
+         CAST(sum(CASE WHEN in_promo = 1 THEN units END) AS BIGINT) AS promo_units,
+         CAST(sum(CASE WHEN in_promo <> 1 THEN units END) AS BIGINT) AS regular_units,
+         count(DISTINCT CASE WHEN in_promo = 1 THEN order_day END) AS promo_days,
+         count(DISTINCT CASE WHEN in_promo <> 1 THEN order_day END) AS regular_days
+  FROM daily WHERE sku IS NOT NULL GROUP BY ALL)
+SELECT *,
+       CAST(coalesce(promo_units, 0) AS DOUBLE) / nullif(promo_days, 0) AS promo_daily_units,
+       CAST(coalesce(regular_units, 0) AS DOUBLE) / nullif(regular_days, 0) AS regular_daily_units,
+       (CAST(coalesce(promo_units, 0) AS DOUBLE) / nullif(promo_days, 0))
+         / nullif(CAST(coalesce(regular_units, 0) AS DOUBLE) / nullif(regular_days, 0), 0) - 1 AS lift
+FROM per"""
+
+ALL["promo_lift_by_product"] = PROMO_LIFT_BY_PRODUCT

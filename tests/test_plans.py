@@ -97,6 +97,7 @@ ODD_QUERIES = [
     "scope_order_lines", "daily_sales", "allocate_combos", "regular_price_and_discount", "simulate_regular_price",
     "prior_period_values", "competitor_daily_prices", "discount_index", "apportion_searches", "pareto_cut",
     "flatten_cart_items", "extract_event_params", "orphan_sold_skus", "late_order_lines_by_day",
+    "competitor_price_coverage", "promo_lift_by_product",
 ]
 
 
