@@ -138,15 +138,42 @@ def latest_search_per_term(events: DataFrame, cfg: ReportConfig = DEFAULT) -> Da
     )
 
 
-def drop_refined_searches(latest: DataFrame) -> DataFrame:
-    """Drop a search when the session's next term contains it or is contained in it."""
-    w = Window.partitionBy("session_id").orderBy(
+REFINE_BUCKET_SECONDS = 60
+
+
+def next_search_term(latest: DataFrame, bucket_seconds: int = REFINE_BUCKET_SECONDS) -> DataFrame:
+    """Add ``next_term``: the term of the session's next search, by event time, then term, then platform.
+
+    Written in two levels so that no session has to fit in one task: a
+    ``lead`` within (session, time bucket), and for each bucket's last search
+    the first search of the session's next non-empty bucket, taken from a
+    per-bucket summary (at most one row per bucket). Buckets follow the time
+    order, so the result equals a ``lead`` over the whole session.
+    """
+    bucket = F.floor(F.unix_seconds("event_ts") / F.lit(bucket_seconds)).cast("long")
+    rows = latest.withColumn("_bucket", bucket)
+    in_bucket = Window.partitionBy("session_id", "_bucket").orderBy(
         F.col("event_ts").asc(), F.col("term").asc(), F.col("platform").asc_nulls_first()
     )
-    nxt = F.lead("term").over(w)
+    rows = rows.withColumn("_next_in_bucket", F.lead("term").over(in_bucket))
+    firsts = rows.groupBy(F.col("session_id").alias("_s"), F.col("_bucket").alias("_b")).agg(
+        F.min(F.struct(F.col("event_ts"), F.col("term"), F.col("platform"))).alias("_first")
+    )
+    by_bucket = Window.partitionBy("_s").orderBy("_b")
+    firsts = firsts.select("_s", "_b", F.lead(F.col("_first.term")).over(by_bucket).alias("_next_bucket_first"))
+    out = rows.join(firsts, (F.col("session_id") == F.col("_s")) & (F.col("_bucket") == F.col("_b")))
+    return out.withColumn("next_term", F.coalesce("_next_in_bucket", "_next_bucket_first")).drop(
+        "_bucket", "_next_in_bucket", "_s", "_b", "_next_bucket_first"
+    )
+
+
+def drop_refined_searches(latest: DataFrame) -> DataFrame:
+    """Drop a search when the session's next term contains it or is contained in it."""
+    nxt = F.col("next_term")
     refined = nxt.isNotNull() & (nxt.contains(F.col("term")) | F.col("term").contains(nxt))
     return (
-        latest.withColumn("_refined", refined)
+        next_search_term(latest)
+        .withColumn("_refined", refined)
         .where(~F.col("_refined"))
         .select("session_id", "event_ts", "term", "platform", "facility_id")
     )

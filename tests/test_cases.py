@@ -308,3 +308,13 @@ def test_payload_guards(spark):
     assert [r.session_id for r in params] == [None, None, "3", "4"]
     items = search.cart_item_rows(events).select(F.trim("_item.item_id").alias("sku")).collect()
     assert [r.sku for r in items] == ["9"]
+
+
+def test_next_search_crosses_time_buckets(spark):
+    # Searches of one session spread over several minutes and two in the same second.
+    base = dt.datetime(2022, 10, 5, 10, 0, 0)
+    rows = [("s1", "IOS", t, base + dt.timedelta(seconds=sec), 2) for t, sec in
+            (("A", 0), ("B", 30), ("C", 95), ("D", 95), ("E", 400), ("F", 4000))]
+    latest = spark.createDataFrame(rows, "session_id string, platform string, term string, event_ts timestamp, facility_id int")
+    got = {r.term: r.next_term for r in search.next_search_term(latest).collect()}
+    assert got == {"A": "B", "B": "C", "C": "D", "D": "E", "E": "F", "F": None}
