@@ -70,12 +70,13 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
-    def overwrite_partitions(self, df: DataFrame, name: str, partition: str) -> None:
+    def overwrite_partitions(self, df: DataFrame, name: str, partition: str | list[str]) -> None:
         """Replace the partitions present in ``df`` and leave the others (dynamic partition overwrite)."""
+        cols = [partition] if isinstance(partition, str) else list(partition)
         (
             df.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(partition)
+            .partitionBy(*cols)
             .parquet(self.path(name))
         )
 

@@ -7,9 +7,10 @@ keep the rows they need, and hand each micro-batch to ``foreachBatch``:
   the same event;
 * events already stored by earlier batches are dropped (anti-join on the key
   against the stored batches), which makes repeats across batches count once;
-* the batch's contribution is written to its own partition ``batch_id=N``
-  with dynamic partition overwrite, so a batch re-run after a failure
-  replaces its own output instead of adding to it.
+* the batch's contribution is written to its own partitions
+  ``event_date=D/batch_id=N`` with dynamic partition overwrite, so a batch
+  re-run after a failure replaces its own output instead of adding to it,
+  and the repeat check reads only the event dates a batch touches.
 
 Progress lives in the stream's checkpoint folder, so a restarted query
 resumes after the last committed batch. The maintained result is the
@@ -78,7 +79,8 @@ class ContributionSink:
     """``foreachBatch`` sink: de-duplicate events, drop those stored earlier, store the batch's contributions.
 
     ``contribute`` turns distinct new events (with their ``event_key``) into
-    the rows to store; they are written under ``batch_id=N``.
+    the rows to store (with ``event_date``); they are written under
+    ``event_date=D/batch_id=N``.
     """
 
     def __init__(self, store: TableStore, name: str, contribute):
@@ -89,10 +91,19 @@ class ContributionSink:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         events = batch.withColumn("event_key", event_key()).dropDuplicates(["event_key"])
         if self.store.exists(self.name):
-            seen = self.store.read(self.name).where(F.col("batch_id") < batch_id).select("event_key").distinct()
+            # Exact repeats share their event date, so only the stored dates
+            # this batch touches are compared (partition pruning on event_date).
+            days = events.select("event_date").distinct()
+            stored = self.store.read(self.name)
+            seen = (
+                stored.where(F.col("batch_id") < batch_id)
+                .join(days, "event_date", "left_semi")
+                .select("event_key")
+                .distinct()
+            )
             events = events.join(seen, "event_key", "left_anti")
         rows = self.contribute(events).withColumn("batch_id", F.lit(batch_id))
-        self.store.overwrite_partitions(rows, self.name, "batch_id")
+        self.store.overwrite_partitions(rows, self.name, ["event_date", "batch_id"])
 
 
 def run_stream(events: DataFrame, contribute, store: TableStore, name: str, available_now: bool = True):
