@@ -31,9 +31,12 @@ def test_report_plan_has_no_python_or_cartesian_steps(spark, sf001):
 
 
 def test_report_reads_each_growing_table_at_most_twice(spark, sf001):
-    plan = _plan(jobs.pricing_comparison_report(spark, sf001))
-    assert plan.count("order_lines.parquet") == 1
-    assert plan.count("app_events.parquet") <= 2
+    df = jobs.pricing_comparison_report(spark, sf001)
+    df.collect()
+    # The executed plan, after adaptive execution has reused identical stages.
+    final = _plan(df).split("Initial Plan")[0]
+    assert final.count("order_lines.parquet") == 1
+    assert final.count("app_events.parquet") <= 2
 
 
 def test_order_line_filters_reach_the_scan(spark, sf001):
