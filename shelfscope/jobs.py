@@ -15,9 +15,13 @@ from pyspark.sql import functions as F
 
 from .config import DEFAULT, ReportConfig
 from .operators import analytics, competitors as comp, costs, economics, history, orders, promos, quality, search
+from .functions import text
+from .plans import ingest, publish
 from .plans import report as rpt
 from .plans.pipeline import PricingPipeline
+from .plans.store import TableStore, checkpoint_root, run_id, source_slug
 from .sources import Sources
+from .streaming import app_events
 
 
 def _pipe(spark: SparkSession, location: str, cfg: ReportConfig = DEFAULT) -> PricingPipeline:
@@ -413,9 +417,7 @@ def normalize_text(spark: SparkSession, location: str) -> DataFrame:
         F.col("search_term").alias("raw_term")
     )
     terms = terms.where(F.col("raw_term").isNotNull()).distinct()
-    from .functions.text import normalize_text as norm
-
-    return terms.withColumn("normalized", norm("raw_term"))
+    return terms.withColumn("normalized", text.normalize_text("raw_term"))
 
 
 def latest_search_per_term(spark: SparkSession, location: str) -> DataFrame:
@@ -564,15 +566,11 @@ def sku_history(spark: SparkSession, location: str, sku: str | None = None) -> D
 
 def _store(spark: SparkSession, location: str):
     """The stored tables derived from one source folder, kept apart from other sources' tables."""
-    from .plans.store import TableStore, checkpoint_root, source_slug
-
     return TableStore(spark, f"{checkpoint_root(spark)}/shelfscope/{source_slug(location)}")
 
 
 def _report_name(location: str) -> str:
     """Catalog name of the stored report of one source: ``pricing_comparison_<source>``."""
-    from .plans.store import source_slug
-
     return "pricing_comparison_" + source_slug(location).replace("-", "_").lower()
 
 
@@ -582,8 +580,6 @@ def competitor_daily_prices(spark: SparkSession, location: str) -> DataFrame:
     Each run writes its own folder (``competitor_daily_prices/version=<run>``),
     so readers of an earlier version keep a consistent table.
     """
-    from .plans.store import run_id
-
     store = _store(spark, location)
     folder = f"competitor_daily_prices/version={run_id()}"
     prices = competitor_daily_prices_frame(spark, location)
@@ -598,22 +594,16 @@ def preview_rows(spark: SparkSession, location: str) -> DataFrame:
 
 def ingest_order_lines(spark: SparkSession, location: str) -> DataFrame:
     """Load order lines into a de-duplicated table partitioned by order day, quarantining invalid rows."""
-    from .plans import ingest
-
     return _cast(ingest.ingest_order_lines(Sources(spark, location).order_lines, _store(spark, location)), LINE_SPEC)
 
 
 def ingest_app_events(spark: SparkSession, location: str) -> DataFrame:
     """Load app events with parsed session, search term and cart items, quarantining unparseable payloads."""
-    from .plans import ingest
-
     return ingest.ingest_app_events(Sources(spark, location).app_events, _store(spark, location))
 
 
 def ingest_competitor_scrapes(spark: SparkSession, location: str) -> DataFrame:
     """Load competitor scrapes into a table partitioned by scrape day; reloading a day replaces it."""
-    from .plans import ingest
-
     df = ingest.ingest_competitor_scrapes(Sources(spark, location).competitor_scrapes, _store(spark, location))
     return _cast(
         df,
@@ -624,15 +614,11 @@ def ingest_competitor_scrapes(spark: SparkSession, location: str) -> DataFrame:
 
 def publish_pricing_report(spark: SparkSession, location: str) -> DataFrame:
     """Compute the daily report and publish it as a new version of the stored table ``pricing_comparison``."""
-    from .plans import publish
-
     return publish.publish_pricing_report(Sources(spark, location), _store(spark, location), _report_name(location))
 
 
 def refresh_pricing_report_incremental(spark: SparkSession, location: str) -> DataFrame:
     """Refresh the stored report for order days touched by lines loaded since the last refresh."""
-    from .plans import publish
-
     return publish.refresh_pricing_report_incremental(
         Sources(spark, location), _store(spark, location), _report_name(location)
     )
@@ -640,15 +626,11 @@ def refresh_pricing_report_incremental(spark: SparkSession, location: str) -> Da
 
 def stream_cart_quantities(spark: SparkSession, location: str) -> DataFrame:
     """Cart quantities per UTC day and product maintained from the app event stream."""
-    from .streaming import app_events
-
     return app_events.stream_cart_quantities(spark, location, _store(spark, location), "app_events.parquet")
 
 
 def stream_search_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Distinct searching sessions per UTC day and term maintained from the app event stream."""
-    from .streaming import app_events
-
     return app_events.stream_search_sessions(spark, location, _store(spark, location), "app_events.parquet")
 
 
