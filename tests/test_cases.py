@@ -318,3 +318,57 @@ def test_next_search_crosses_time_buckets(spark):
     latest = spark.createDataFrame(rows, "session_id string, platform string, term string, event_ts timestamp, facility_id int")
     got = {r.term: r.next_term for r in search.next_search_term(latest).collect()}
     assert got == {"A": "B", "B": "C", "C": "D", "D": "E", "E": "F", "F": None}
+
+
+LINE_SCHEMA = (
+    "order_id long, created_at timestamp_ntz, sold_sku string, item_pack_sku string, category string, "
+    "description string, reseller_id long, facility string, country string, status string, coupon string, "
+    "quantity long, gross_value decimal(18,2), net_value decimal(18,2), loaded_at timestamp_ntz"
+)
+
+
+def test_scope_comparisons_are_exact(spark):
+    t = dt.datetime(2022, 3, 10, 12)
+    base = ("S", None, "C", "D", 1, None, "PE", "DELIVERED", None, 1, D("1.00"), D("1.00"), t)
+    rows = []
+    for i, (facility, status) in enumerate(
+        [("LIMA", "DELIVERED"), (None, "DELIVERED"), ("Lima", "DELIVERED"), ("LIMA ", "DELIVERED"),
+         ("LIMA", "CANCEL"), ("LIMA", "cancel"), ("LIMA", None)]
+    ):
+        r = list(base)
+        r[5], r[7] = facility, status
+        rows.append((i, t, *r))
+    rows.append(rows[0])  # an exact repeat counts once
+    lines = spark.createDataFrame(rows, LINE_SCHEMA)
+    kept = sorted(r.order_id for r in orders.scope_order_lines(lines).collect())
+    assert kept == [0, 1, 5]
+
+
+def test_nbo_flag_counts_any_value(spark):
+    units = spark.createDataFrame([(DAY, "A", "LIMA"), (DAY, "B", "LIMA"), (DAY, "C", None)],
+                                  "order_day date, sku string, facility string")
+    stock = spark.createDataFrame(
+        [(DAY, "A", "LIMA", "N", "B"), (DAY, "A", "LIMA", None, "A"), (DAY, "B", "LIMA", None, None),
+         (DAY, "C", "LIMA", "Y", "A")],
+        "day date, sku string, facility string, nbo string, abc_class string",
+    )
+    got = {r.sku: (r.is_nbo, r.abc_class) for r in orders.attach_stock_flags(units, stock).collect()}
+    assert got == {"A": (1, "A"), "B": (0, None), "C": (0, None)}
+
+
+def test_promotion_state_matches_case_insensitively(spark):
+    promos_rows = spark.createDataFrame(
+        [("primary", DAY, "PE", "LIMA", "A", "P1", D("9.00")),
+         ("secondary", DAY, "PE", "Lima", "A", "S2", D("8.00")),
+         ("secondary", DAY, "PE", "LIMA", "A", "S1", D("7.50")),
+         ("secondary", DAY, "PE", "Lima", "B", None, D("3.00"))],
+        "feed string, day date, country string, state string, sku string, campaign string, regular_price decimal(18,2)",
+    )
+    lines = spark.createDataFrame(
+        [(1, DAY, "A", None, "LIMA"), (2, DAY, "B", None, "LIMA"), (3, DAY, "A", None, None)],
+        "order_id long, order_day date, sold_sku string, item_pack_sku string, facility string",
+    )
+    got = {r.order_id: r for r in promos.attach_promos(lines, promos.dedupe_promos(promos_rows)).collect()}
+    assert (got[1].campaign, got[1].regular_price, got[1].secondary_price) == ("P1", D("9.00"), D("7.50"))
+    assert (got[2].in_promo, got[2].campaign, got[2].regular_price) == (0, "sin_promo", D("3.00"))
+    assert (got[3].in_promo, got[3].regular_price) == (0, None)
