@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.store import checkpoint_root
-from . import language, mixing, sharding
+from . import contamination, language, mixing, sharding, similarity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -51,3 +51,20 @@ def even_shards(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )
+
+
+def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The near-duplicate class of each document and the number of documents it is linked to."""
+    return similarity.near_duplicates(_table(spark, location, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
+    """How much of each document is text of benchmark items, and of which."""
+    found = contamination.contaminated_documents(
+        _table(spark, location, "documents"), _table(spark, location, "benchmark")
+    )
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

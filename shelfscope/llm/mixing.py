@@ -130,7 +130,7 @@ def mix_sources(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     return placed.select(
         "doc_id", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"),
         positions.alias("positions"),
-    ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last())
+    ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
 
 
 def training_order(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
