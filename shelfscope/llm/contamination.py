@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 WINDOW = 10
 #: Lists that have to agree on a start.
 LISTS = 2
+#: Search terms are sent to all executors up to this size, with so many bytes a row beside the term itself.
+BROADCAST_BYTES, ROW_BYTES = 32_000_000, 64
 #: ASCII characters that are neither digits nor letters stand between words; all beyond ASCII belong to words.
 BETWEEN = "".join(x for x in map(chr, range(128)) if not x.isalnum())
 
@@ -50,7 +52,10 @@ def search_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
 def postings(docs: DataFrame, terms: DataFrame) -> DataFrame:
     """The stored index: ``term, doc, position`` of every place of the search terms."""
     places = docs.select(F.col("doc_id").alias("doc"), F.posexplode(words_of(F.col("text"))).alias("position", "term"))
-    return places.join(terms.select("term").distinct(), "term").checkpoint()
+    wanted = terms.select("term").distinct().checkpoint()
+    size = wanted.agg(F.sum(F.octet_length("term") + ROW_BYTES)).first()[0] or 0
+    # A list of terms too long to send to every executor meets the words in a shuffle.
+    return places.join(F.broadcast(wanted) if size <= BROADCAST_BYTES else wanted, "term").checkpoint()
 
 
 def numbered_items(benchmark: DataFrame) -> DataFrame:
@@ -87,7 +92,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .groupBy("doc", "item").agg(F.first("item_id").alias("item_id"), F.first("words").alias("words"), F.collect_set("start").alias("starts"))
         .groupBy("doc").agg(F.collect_list(F.struct("item_id", "words", "starts")).alias("items"))
     )
-    text = docs.select("doc_id", words_of(F.col("text")).alias("text_words"))
+    text = docs.select("doc_id", "text")
 
     def occurrences(item: Column) -> Column:
         """Positions in the document at which a window of the item begins."""
@@ -115,6 +120,7 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     return (
         text.join(starts, text["doc_id"].eqNullSafe(starts["doc"]), "left")
+        .select("doc_id", "items", words_of(F.col("text")).alias("text_words"))
         .select("doc_id", F.size("text_words").cast("long").alias("n_words"), F.when(F.col("items").isNotNull(), found).alias("found"))
         .select(
             "doc_id", "n_words",
