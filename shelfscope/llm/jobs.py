@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.store import checkpoint_root
-from . import contamination, language, mixing, sharding, similarity
+from . import contamination, language, licenses, mixing, search, sharding, similarity
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -68,3 +68,26 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def license_scan(spark: SparkSession, location: str) -> DataFrame:
+    """License names and notices of each document."""
+    found = licenses.scan_licenses(_table(spark, location, "documents"))
+    places, named = F.transform("names", lambda x: x["at"]), F.transform("names", lambda x: x["label"])
+    noticed = F.transform("notices", lambda x: x["label"])
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(labels)), ",")
+
+    best = F.coalesce(F.array_max(F.transform("notices", lambda x: x["score"])), F.lit(0.0))
+    return found.select(
+        "doc_id", "n_words", F.size("names").cast("long").alias("n_base"),
+        F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        listed(named).alias("base_labels"), listed(F.concat(named, noticed)).alias("labels"),
+        F.when(F.size("names") > 0, 1.0).otherwise(best).alias("score"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return search.top_k(_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)

@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .batches import grouped
 from .components import connected_components
 from .words import mix, shingle_sets, slices
 
@@ -109,25 +110,6 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], _flat(short), _flat(shingles)], names)
 
 
-def grouped(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[tuple, pa.Table]]:
-    """Groups of equal values in the first ``n_keys`` columns, from batches in which they stand together."""
-    key, parts = None, []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = np.stack([np.asarray(batch.column(k)) for k in range(n_keys)])
-        cuts = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        for at, end in zip([0, *cuts], [*cuts, batch.num_rows], strict=True):
-            now = tuple(int(x) for x in keys[:, at])
-            if now != key and parts:
-                yield key, pa.Table.from_batches(parts)
-                parts = []
-            key = now
-            parts.append(batch.slice(at, end - at))
-    if parts:
-        yield key, pa.Table.from_batches(parts)
-
-
 def similar_pairs(
     hashes: np.ndarray, sets: list[np.ndarray], rows: range, others: range, threshold: float = THRESHOLD
 ) -> Iterator[tuple[int, np.ndarray]]:
