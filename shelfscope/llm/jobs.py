@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.store import checkpoint_root
-from . import contamination, language, licenses, mixing, search, sharding, similarity
+from . import contamination, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -91,3 +91,24 @@ def license_scan(spark: SparkSession, location: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, location: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     return search.top_k(_table(spark, location, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
+    """Paragraphs that stand in the corpus more than once, and which of them go."""
+    return paragraphs.repeated_paragraphs(_table(spark, location, "documents"))
+
+
+def quality_selection(spark: SparkSession, location: str) -> DataFrame:
+    """Documents drawn for their likeness to those labelled as good and not toxic.
+
+    As large a share of the corpus is drawn as of the labelled documents is good.
+    """
+    docs, labels = _table(spark, location, "documents"), _table(spark, location, "labels")
+    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
+    good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    return quality.resample(docs, docs.join(good, "doc_id", "left_semi"), share)
+
+
+def repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
+    """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
+    return suffixes.remove_repeats(_table(spark, location, "documents")).drop("kept")

@@ -18,6 +18,8 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -29,39 +31,61 @@ from .components import connected_components
 from .words import mix, shingle_sets, slices
 
 THRESHOLD = 0.8
-BANDS, BAND_ROWS = 40, 7
-STEP = 28
 #: Least probability of reaching the threshold at which a pair is still compared.
 TOLERANCE = 1e-6
 TILE = 512
 
+
+@dataclass(frozen=True)
+class Bands:
+    """How many bands of MinHash values, and values in each. A tolerance of 0 verifies every pair of a block."""
+
+    count: int = 40
+    rows: int = 7
+    tolerance: float = TOLERANCE
+
+    @property
+    def values(self) -> int:
+        return self.count * self.rows
+
+    @property
+    def step(self) -> int:
+        """Values compared at a time."""
+        return 4 * self.rows
+
+    def keys(self, values: np.ndarray) -> np.ndarray:
+        """A key for each band of every row of MinHash values."""
+        bands = values.reshape(-1, self.count, self.rows)
+        keys = np.arange(1, self.count + 1, dtype=np.uint64)
+        for place in range(self.rows):
+            keys = mix(keys ^ bands[:, :, place])
+        return keys
+
+
 _random = np.random.default_rng(20_240_501)
-_FACTORS = _random.integers(0, 2**31, (BANDS * BAND_ROWS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
-_SHIFTS = _random.integers(0, 2**32, (BANDS * BAND_ROWS, 1), np.uint32)
+_FACTORS = _random.integers(0, 2**31, (512, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+_SHIFTS = _random.integers(0, 2**32, (512, 1), np.uint32)
 
 
-def min_hashes(shingles: np.ndarray) -> np.ndarray:
-    """The smallest value of each hash function over a set that is not empty."""
+def min_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
+    """The smallest value of each of ``count`` hash functions (512 at most) over a set that is not empty."""
     short = (shingles >> np.uint64(32)).astype(np.uint32)
-    least = np.full(len(_FACTORS), 2**32 - 1, np.uint32)
+    least = np.full(count, 2**32 - 1, np.uint32)
     for at in range(0, short.size, 1024):
-        np.minimum(least, (short[at : at + 1024] * _FACTORS + _SHIFTS).min(axis=1), out=least)
+        np.minimum(least, (short[at : at + 1024] * _FACTORS[:count] + _SHIFTS[:count]).min(axis=1), out=least)
     return least
 
 
-def band_keys(values: np.ndarray) -> np.ndarray:
-    keys = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for column in values.reshape(BANDS, BAND_ROWS).T:
-        keys = mix(keys ^ column)
-    return keys
-
-
-def set_id(shingles: np.ndarray) -> int:
-    """64 bits that equal sets share."""
-    return int(mix(mix(shingles).sum(keepdims=True) + np.uint64(shingles.size))[0].astype(np.int64))
+def set_ids(sets: list[np.ndarray]) -> np.ndarray:
+    """64 bits for each set, none of them empty, that equal sets share."""
+    if not sets:
+        return np.empty(0, np.int64)
+    sizes = np.array([x.size for x in sets])
+    sums = np.add.reduceat(mix(np.concatenate(sets)), np.cumsum(sizes) - sizes)
+    return mix(sums + sizes.astype(np.uint64)).astype(np.int64)
 
 
-def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) -> list[int]:
+def least_matches(bands: Bands, threshold: float = THRESHOLD) -> list[int]:
     """After each step, the fewest equal values with which a pair goes on.
 
     With n values compared and m equal, the similarity has the distribution
@@ -70,9 +94,9 @@ def least_matches(threshold: float = THRESHOLD, tolerance: float = TOLERANCE) ->
     """
     p = threshold + (1 - threshold) / 256
     found = []
-    for n in range(STEP, BANDS * BAND_ROWS + 1, STEP):
+    for n in range(bands.step, bands.values + 1, bands.step):
         tail, m = (1 - p) ** (n + 1), 0
-        while tail < tolerance:
+        while tail < bands.tolerance:
             m += 1
             tail += math.comb(n + 1, m) * p**m * (1 - p) ** (n + 1 - m)
         found.append(m)
@@ -84,37 +108,40 @@ def _flat(arrays: list[np.ndarray]) -> pa.Array:
     return pa.array([x.tobytes() for x in arrays], pa.binary())
 
 
-def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _sketches(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
     """From ids and texts: ids, nodes and band keys."""
     for batch in batches:
         for part in slices(batch, "text"):
-            nodes, keys = [], []
-            for shingles in shingle_sets(part.column(1)):
-                nodes.append(set_id(shingles) if shingles.size else None)
-                keys.append(band_keys(min_hashes(shingles)).astype(np.int64) if shingles.size else None)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.array(nodes, pa.int64()), pa.array(keys, pa.list_(pa.int64()))], ["id", "node", "keys"]
-            )
-
-
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sets = shingle_sets(part.column(1))
+            some = np.array([x.size > 0 for x in sets])
+            sets = [x for x in sets if x.size]
+            nodes = np.zeros(len(some), np.int64)
+            nodes[some] = set_ids(sets)
+            values = np.array([min_hashes(x, bands.values) for x in sets], np.uint32)
+            ends = np.concatenate([[0], np.cumsum(some) * bands.count]).astype(np.int32)
+            keys = pa.ListArray.from_arrays(ends, bands.keys(values).astype(np.int64).ravel())
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(nodes, mask=~some), keys], ["id", "node", "keys"])
+
+
+def _sets(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
     """Replace the last column, texts, by short MinHash values and shingle sets."""
     for batch in batches:
         for part in slices(batch, "text"):
             shingles = shingle_sets(part.column(part.num_columns - 1))
             # An id that stands on several texts brings in those of other nodes.
-            own = [x.size > 0 and set_id(x) == node for x, node in zip(shingles, part.column("node").to_pylist(), strict=True)]
-            part, shingles = part.filter(pa.array(own, pa.bool_())), [x for x, right in zip(shingles, own, strict=True) if right]
-            short = [min_hashes(x).astype(np.uint8) for x in shingles]
+            own = np.array([x.size > 0 for x in shingles])
+            own[own] = set_ids([x for x in shingles if x.size]) == np.asarray(part.column("node"))[own]
+            part, shingles = part.filter(pa.array(own)), [x for x, right in zip(shingles, own, strict=True) if right]
+            short = [min_hashes(x, bands.values).astype(np.uint8) for x in shingles]
             names = [*part.schema.names[:-1], "hashes", "shingles"]
             yield pa.RecordBatch.from_arrays([*part.columns[:-1], _flat(short), _flat(shingles)], names)
 
 
 def similar_pairs(
-    hashes: np.ndarray, sets: list[np.ndarray], rows: range, others: range, threshold: float = THRESHOLD
+    hashes: np.ndarray, sets: list[np.ndarray], rows: range, others: range, bands: Bands, threshold: float = THRESHOLD
 ) -> Iterator[tuple[int, np.ndarray]]:
     """For each of ``rows`` the later ones of ``others`` whose similarity reaches the threshold."""
-    enough = least_matches(threshold)
+    enough = least_matches(bands, threshold)
     starts = np.cumsum([0, *map(len, sets)])
     words, numbers = np.unique(np.concatenate(sets), return_inverse=True)
     marked = np.zeros(words.size, bool)
@@ -122,7 +149,7 @@ def similar_pairs(
         left = np.arange(max(i + 1, others.start), others.stop)
         equal = np.zeros(left.size, np.int64)
         for step, least in enumerate(enough):
-            part = slice(step * STEP, (step + 1) * STEP)
+            part = slice(step * bands.step, (step + 1) * bands.step)
             equal += (hashes[left, part] == hashes[i, part]).sum(axis=1)
             kept = equal >= least
             left, equal = left[kept], equal[kept]
@@ -138,7 +165,7 @@ def similar_pairs(
             yield i, left[shared / (own.size + sizes - shared) >= threshold]
 
 
-def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _compare(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
     """From two tiles each: per node the documents it is linked to, and a node to which its links lead."""
     for (_, tile, other), group in grouped(batches, 3):
         group = group.sort_by("tile")
@@ -148,7 +175,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cut = int((own == tile).sum())
         linked = np.zeros(len(nodes), np.int64)
         root = np.arange(len(nodes))
-        for i, found in similar_pairs(hashes, sets, range(cut), range(cut if tile != other else 0, len(nodes))):
+        for i, found in similar_pairs(hashes, sets, range(cut), range(cut if tile != other else 0, len(nodes)), bands):
             if found.size:
                 linked[i] += copies[found].sum()
                 linked[found] += copies[i]
@@ -160,7 +187,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
     Two documents are linked if the Jaccard similarity of their sets of
@@ -176,7 +203,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    sketches = texts.mapInArrow(_sketches, "id long, node long, keys array<long>").checkpoint()
+    sketches = texts.mapInArrow(partial(_sketches, bands=bands), "id long, node long, keys array<long>").checkpoint()
     nodes = (
         sketches.filter("node is not null").groupBy("node")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
@@ -200,7 +227,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = (
         placed.join(texts.withColumnRenamed("id", "first_id"), "first_id")
         .select("block", "tile", "tiles", "node", "copies", "text")
-        .mapInArrow(_sets, "block long, tile int, tiles int, node long, copies long, hashes binary, shingles binary")
+        .mapInArrow(partial(_sets, bands=bands), "block long, tile int, tiles int, node long, copies long, hashes binary, shingles binary")
         .dropDuplicates(["node"])
     )
     every = F.sequence(F.lit(0), F.col("tiles") - 1)
@@ -210,7 +237,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
                 "tile", "node", "copies", "hashes", "shingles")
         .repartition("block", "low", "high").sortWithinPartitions("block", "low", "high")
     )
-    links = pairs.mapInArrow(_compare, "node long, root long, linked long").checkpoint()
+    links = pairs.mapInArrow(partial(_compare, bands=bands), "node long, root long, linked long").checkpoint()
 
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).checkpoint()
     named = classes.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("class_id"))

@@ -63,10 +63,17 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
         at = end
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the ``n + 1`` offsets of each text's words."""
+#: For tokens between white space, as they are written.
+TOKEN_CODE = np.where((_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13)), 0, np.maximum(_BYTE, 1)).astype(np.uint8)
+
+
+def word_hashes(texts: pa.Array, codes: np.ndarray = WORD_CODE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the ``n + 1`` offsets of each text's words.
+
+    ``codes`` gives each byte its code within a word, 0 for those between words.
+    """
     raw, offsets = text_bytes(texts)
-    code = WORD_CODE[raw]
+    code = codes[raw]
     at = np.flatnonzero(code)
     if not at.size:
         return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
