@@ -25,3 +25,18 @@ def grouped(batches: Iterator[pa.RecordBatch], n_keys: int) -> Iterator[tuple[tu
             parts.append(batch.slice(at, end - at))
     if parts:
         yield key, pa.Table.from_batches(parts)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Tables of many groups each, none of them cut, from batches sorted by an integer ``key``."""
+    left = None
+    for batch in batches:
+        table = pa.Table.from_batches([batch])
+        table = table if left is None else pa.concat_tables([left, table])
+        keys = np.asarray(table.column(key))
+        cut = int(np.searchsorted(keys, keys[-1])) if keys.size else 0
+        if cut:
+            yield table.slice(0, cut)
+        left = table.slice(cut)
+    if left is not None and left.num_rows:
+        yield left

@@ -33,8 +33,12 @@ def words_of(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(spaced, F.lit("")), " "), "")
 
 
-def search_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """``term, item, offset``: for every window of ``items`` (``item, words``) its rarest words in the corpus."""
+def search_terms(docs: DataFrame, items: DataFrame, least: int = 0) -> DataFrame:
+    """``term, item, offset``: for every window of ``items`` (``item, words``) its rarest words in the corpus.
+
+    Words that the corpus has fewer than ``least`` times are passed over. An
+    exact search wants them, since a window with an absent word is nowhere.
+    """
     counts = docs.select(F.explode(words_of(F.col("text"))).alias("term")).groupBy("term").count()
     placed = items.select("item", F.size("words").alias("n"), F.posexplode("words").alias("offset", "term"))
     common = placed.select("term").distinct().join(counts, "term", "left").select("term", F.coalesce("count", F.lit(0)).alias("count"))
@@ -42,7 +46,7 @@ def search_terms(docs: DataFrame, items: DataFrame) -> DataFrame:
     last = F.least(F.col("offset"), F.greatest(F.lit(0), F.col("n") - WINDOW))
     rarest = Window.partitionBy("item", "window").orderBy("count", "term", "offset")
     return (
-        placed.join(common.checkpoint(), "term")
+        placed.join(common.checkpoint(), "term").filter(F.col("count") >= least)
         .withColumn("window", F.explode(F.sequence(first, last)))
         .withColumn("rank", F.row_number().over(rarest)).filter(F.col("rank") <= LISTS)
         .select("term", "item", "offset").distinct().checkpoint()
@@ -138,7 +142,7 @@ def proximity_matches(docs: DataFrame, benchmark: DataFrame, slop: int = 3, shar
     finds edited copies that have no unchanged window.
     """
     items = numbered_items(benchmark).checkpoint()
-    terms = search_terms(docs, items)
+    terms = search_terms(docs, items, least=1)
     wanted = terms.groupBy("item").agg(F.count("*").alias("terms"))
     start = F.col("position") - F.col("offset")
     # Starts within the slop of each other share one of two overlapping ranges.

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .batches import grouped
+from .batches import whole_groups
 from .words import mix, slices, text_bytes
 
 LENGTH = 100
@@ -131,12 +131,16 @@ def blind_trie_order(strings: list[bytes]) -> list[int]:
     return order
 
 
-def sort_suffixes(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def sort_suffixes(
+    raw: np.ndarray, starts: np.ndarray, length: int, group: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Deep-shallow order of the strings of ``length`` bytes at ``starts``, and which of them equal the one before.
 
-    Equal strings keep the order of ``starts``.
+    Equal strings keep the order of ``starts``. With ``group`` numbers, which
+    may not fall, each group is sorted by itself.
     """
-    order, group = np.arange(starts.size), np.zeros(starts.size, np.int64)
+    order = np.arange(starts.size)
+    group = np.zeros(starts.size, np.int64) if group is None else group
     for symbol in range(SHALLOW):
         open_groups = np.bincount(group, minlength=1)[group] > 1
         if not open_groups.any():
@@ -170,14 +174,15 @@ def sort_suffixes(raw: np.ndarray, starts: np.ndarray, length: int) -> tuple[np.
 
 def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """From the distinct pieces of each hash, first places first: windows that stand earlier in any of them."""
-    for _, rows in grouped(batches, 1):
-        rows = rows.sort_by([("doc", "ascending"), ("at", "ascending")])
+    for rows in whole_groups(batches, "hash"):
+        hashes = np.asarray(rows.column("hash"))
+        number = np.cumsum(np.concatenate([[0], hashes[1:] != hashes[:-1]]))
         texts = rows.column("bytes").to_pylist()
         sizes = np.array([len(x) - length + 1 for x in texts])
         begins = np.cumsum([0, *map(len, texts)])[:-1]
         piece = np.repeat(np.arange(len(texts)), sizes)
         inside = np.arange(piece.size) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        order, same = sort_suffixes(np.frombuffer(b"".join(texts), np.uint8), begins[piece] + inside, length)
+        order, same = sort_suffixes(np.frombuffer(b"".join(texts), np.uint8), begins[piece] + inside, length, number[piece])
         repeated = np.sort(order[same])
         if repeated.size:
             yield pa.RecordBatch.from_arrays(
@@ -262,7 +267,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     windows = (
         texts.join(unsure, texts["doc"].eqNullSafe(unsure["in_doc"])).select("doc", "text", "places")
         .mapInArrow(partial(_piece_bytes, length=length), "hash long, doc long, at int, bytes binary")
-        .repartition("hash").sortWithinPartitions("hash")
+        .repartition("hash").sortWithinPartitions("hash", "doc", "at")
         .mapInArrow(partial(_repeats, length=length), "doc long, at int, windows int")
     )
     removed = at_texts(shared.filter("again").select("doc", "at", "windows").union(windows), "at", "windows")
