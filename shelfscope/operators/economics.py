@@ -132,8 +132,9 @@ def allocate_combos(daily: DataFrame) -> DataFrame:
     out = out.withColumn("_wsum", F.sum("_w").over(w)).withColumn("_wcsum", F.sum("_wc").over(w))
 
     def part(amount: str, weight: str, total: str):
-        alloc = F.when(F.col(total) == 0, F.lit(0)).otherwise(
-            half_up_div(cents(amount) * F.col(weight), F.col(total))
+        # An unknown amount stays unknown, whatever the weights.
+        alloc = F.when(F.col(amount).isNotNull() & (F.col(total) == 0), F.lit(0)).otherwise(
+            half_up_div(cents(amount) * F.col(weight), F.nullif(F.col(total), F.lit(0)))
         )
         return F.when(combo, from_scaled(alloc)).otherwise(money(amount))
 
@@ -201,12 +202,16 @@ def simulate_regular_price(df: DataFrame) -> DataFrame:
     columns, the unit price of the nearest earlier row sold without promotion,
     else of the nearest later one, else the row's regular unit price. The row
     itself never counts. ``simulated_revenue`` is that price times units.
+
+    Later rows are read in reverse order, as a frame that only grows: a frame
+    up to the end of the series would be computed anew for every row.
     """
-    order = [F.col(c).asc_nulls_first() for c in SERIES_ORDER]
-    w = Window.partitionBy("sku", "segment").orderBy(*order)
+    series = Window.partitionBy("sku", "segment")
+    forward = series.orderBy(*[F.col(c).asc_nulls_first() for c in SERIES_ORDER])
+    backward = series.orderBy(*[F.col(c).desc_nulls_last() for c in SERIES_ORDER])
     candidate = F.when((F.col("in_promo") == 0) & F.col("unit_price").isNotNull(), F.col("unit_price"))
-    before = F.last(candidate, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1))
-    after = F.first(candidate, ignorenulls=True).over(w.rowsBetween(1, Window.unboundedFollowing))
+    before = F.last(candidate, ignorenulls=True).over(forward.rowsBetween(Window.unboundedPreceding, -1))
+    after = F.last(candidate, ignorenulls=True).over(backward.rowsBetween(Window.unboundedPreceding, -1))
     return df.withColumn(
         "simulated_price",
         F.coalesce(before.cast("double"), after.cast("double"), F.col("regular_unit_price")),

@@ -17,6 +17,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ..config import DEFAULT, ReportConfig
 from ..functions.joins import small
@@ -77,9 +78,19 @@ def classify_app_events(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataF
     return out.withColumn("usable", F.coalesce(search_ok | cart_ok, F.lit(False)))
 
 
+def only_value(col: str, schema: T.DataType) -> Column:
+    """The text as one JSON value, or NULL.
+
+    Read as the one element of an array, so that a value that is cut short or
+    followed by other text is invalid; alone, its readable part would pass.
+    """
+    values = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(values) == 1, values[0])
+
+
 def event_params(col: str = "params") -> Column:
     """The parameter payload parsed as a JSON object; NULL unless the text is an object."""
-    return F.when(F.col(col).rlike(r"^\s*\{"), F.from_json(F.col(col), EVENT_PARAMS))
+    return F.when(F.col(col).rlike(r"^\s*\{"), only_value(col, EVENT_PARAMS))
 
 
 def extract_event_params(events: DataFrame) -> DataFrame:
@@ -96,7 +107,7 @@ def cart_items(col: str = "items") -> Column:
     The explicit check matters: given a lone JSON object, ``from_json`` with
     an array schema would read it as a one-element array.
     """
-    return F.when(F.col(col).rlike(r"^\s*\["), F.from_json(F.col(col), CART_ITEMS))
+    return F.when(F.col(col).rlike(r"^\s*\["), only_value(col, CART_ITEMS))
 
 
 def cart_item_rows(events: DataFrame) -> DataFrame:
@@ -104,6 +115,10 @@ def cart_item_rows(events: DataFrame) -> DataFrame:
     return events.withColumn("_item", F.explode(cart_items("items")))
 
 
+#: What is cut from both ends of cart fields.
+WHITE_SPACE = " \t\n\r\f\v"
+
+
 def flatten_cart_items(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Cart additions of the trailing window from app platforms, one row per item."""
     carts = recent_events(events, cfg.cart_event, cfg).where(
@@ -114,9 +129,9 @@ def flatten_cart_items(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFr
         "session_id",
         "event_ts",
         platform_group(cfg).alias("platform_group"),
-        F.trim(F.col("_item.item_id")).alias("sku"),
-        F.upper(F.trim(F.col("_item.item_name"))).alias("product"),
-        F.trim(F.col("_item.quantity")).alias("quantity"),
+        F.trim(F.col("_item.item_id"), F.lit(WHITE_SPACE)).alias("sku"),
+        F.upper(F.trim(F.col("_item.item_name"), F.lit(WHITE_SPACE))).alias("product"),
+        F.trim(F.col("_item.quantity"), F.lit(WHITE_SPACE)).alias("quantity"),
     )
 
 

@@ -178,9 +178,9 @@ allocated AS (
       AS ratio,
     CASE WHEN is_combo = 1 THEN (CASE WHEN twc = 0 THEN 0.0 ELSE CAST(wc AS DOUBLE) / CAST(twc AS DOUBLE) END) ELSE 1.0 END
       AS cost_ratio,
-    CASE WHEN is_combo = 1 THEN (CASE WHEN tw = 0 THEN 0 ELSE {_m(_hu(_c('revenue') + ' * w', 'tw'))} END)
+    CASE WHEN is_combo = 1 THEN (CASE WHEN revenue IS NOT NULL AND tw = 0 THEN 0 ELSE {_m(_hu(_c('revenue') + ' * w', 'tw'))} END)
          ELSE revenue END AS allocated_revenue,
-    CASE WHEN is_combo = 1 THEN (CASE WHEN twc = 0 THEN 0 ELSE {_m(_hu(_c('cost') + ' * wc', 'twc'))} END)
+    CASE WHEN is_combo = 1 THEN (CASE WHEN cost IS NOT NULL AND twc = 0 THEN 0 ELSE {_m(_hu(_c('cost') + ' * wc', 'twc'))} END)
          ELSE cost END AS allocated_cost
   FROM totals)"""
 

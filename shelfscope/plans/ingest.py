@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.schemas import CART_ITEMS, EVENT_PARAMS
+from ..operators.search import cart_items, event_params
 from .store import TableStore, new_rows
 
 LINE_COLUMNS = [
@@ -54,12 +54,8 @@ def ingest_order_lines(raw: DataFrame, store: TableStore, name: str = "order_lin
 
 
 def event_reason():
-    object_ok = F.col("params").isNotNull() & F.col("params").rlike(r"^\s*\{") & F.from_json(
-        "params", EVENT_PARAMS
-    ).isNotNull()
-    items_ok = F.col("items").isNull() | (
-        F.col("items").rlike(r"^\s*\[") & F.from_json("items", CART_ITEMS).isNotNull()
-    )
+    object_ok = event_params("params").isNotNull()
+    items_ok = F.col("items").isNull() | cart_items("items").isNotNull()
     return F.when(~F.coalesce(object_ok, F.lit(False)), "params is not a JSON object").when(
         ~F.coalesce(items_ok, F.lit(False)), "items is not a JSON array"
     )
@@ -70,12 +66,12 @@ def ingest_app_events(raw: DataFrame, store: TableStore, name: str = "app_events
     cols = ["event_name", "event_date", "event_ts", "platform", "geo_country", "geo_region", "params", "items"]
     rows = raw.select(*cols).distinct().withColumn("_reason", event_reason())
     bad = rows.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    params = F.from_json("params", EVENT_PARAMS)
+    params = event_params("params")
     valid = rows.where(F.col("_reason").isNull()).select(
         "event_name", "event_date", "event_ts", "platform", "geo_country", "geo_region",
         params["ga_session_id"].alias("session_id"),
         params["search_term"].alias("search_term"),
-        F.from_json("items", CART_ITEMS).alias("cart_items"),
+        cart_items("items").alias("cart_items"),
         F.col("params").alias("_params"), F.col("items").alias("_items"),
     )
     # The raw payloads stay in the stored rows (as _params, _items) so that a

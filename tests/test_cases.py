@@ -372,3 +372,18 @@ def test_promotion_state_matches_case_insensitively(spark):
     assert (got[1].campaign, got[1].regular_price, got[1].secondary_price) == ("P1", D("9.00"), D("7.50"))
     assert (got[2].in_promo, got[2].campaign, got[2].regular_price) == (0, "sin_promo", D("3.00"))
     assert (got[3].in_promo, got[3].regular_price) == (0, None)
+
+
+def test_unknown_combo_cost_stays_unknown(spark):
+    day = dt.date(2022, 3, 1)
+    rows = [daily_row(day, sku, "K", 1, D("9.00"), is_pack=1, is_combo=1) for sku in ("1", "2")]
+    out = economics_of(spark, rows).select("allocated_cost", "unit_cost", "allocated_revenue").distinct().collect()
+    assert [tuple(r) for r in out] == [(None, None, D("0.00"))]
+
+
+def test_broken_payloads_are_invalid(spark):
+    # Deliberately broken payloads, made up for this test.
+    params = ['{"ga_session_id":"3"}', '{"ga_session_id":"3"} xx', '{"ga_session_id":"3"', "{bad}", '{"a":1},{"b":2}', None]
+    rows = spark.createDataFrame([(i, p) for i, p in enumerate(params)], "i int, params string")
+    found = {r.i: r.session_id for r in search.extract_event_params(rows).collect()}
+    assert found == {0: "3", 1: None, 2: None, 3: None, 4: None, 5: None}
