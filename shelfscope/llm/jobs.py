@@ -98,6 +98,10 @@ def repeated_passages(spark: SparkSession, location: str) -> DataFrame:
     return paragraphs.repeated_paragraphs(_table(spark, location, "documents"))
 
 
+#: Ids of good documents are sent to all executors up to this number; more meet the texts in a shuffle.
+BROADCAST_IDS = 2_000_000
+
+
 def quality_selection(spark: SparkSession, location: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled as good and not toxic.
 
@@ -106,6 +110,7 @@ def quality_selection(spark: SparkSession, location: str) -> DataFrame:
     docs, labels = _table(spark, location, "documents"), _table(spark, location, "labels")
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
     good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    good = F.broadcast(good) if good.count() <= BROADCAST_IDS else good
     return quality.resample(docs, docs.join(good, "doc_id", "left_semi"), share)
 
 
