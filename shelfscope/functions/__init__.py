@@ -1,4 +1,4 @@
-from . import joins, money, text
+from . import money, text
 from .text import normalize_text
 
-__all__ = ["joins", "money", "text", "normalize_text"]
+__all__ = ["money", "text", "normalize_text"]

@@ -15,8 +15,8 @@ import unicodedata
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Latin-1 Supplement, Latin Extended-A and Latin Extended-B.
-_LATIN_BLOCKS = ((0x00C0, 0x0250),)
+# Latin-1 Supplement to Latin Extended-B, and Latin Extended Additional: the blocks with accented letters.
+_LATIN_BLOCKS = ((0x00C0, 0x0250), (0x1E00, 0x1F00))
 
 
 def _accent_alphabets() -> tuple[str, str]:

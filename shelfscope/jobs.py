@@ -552,14 +552,13 @@ def finalize_report(spark: SparkSession, location: str) -> DataFrame:
 
 
 def sku_history(spark: SparkSession, location: str, sku: str | None = None) -> DataFrame:
-    """All report rows of one product; by default the best-selling product of the data set."""
-    report = rpt.pricing_comparison_report(Sources(spark, location))
-    if sku is None:
-        lines = Sources(spark, location).order_lines
-        top = lines.groupBy("sold_sku").count().orderBy(F.desc("count"), F.asc("sold_sku")).limit(1)
-        picked = report.join(top.select(F.col("sold_sku").alias("_pick")), F.col("sku") == F.col("_pick"), "left_semi")
-        return rpt.sort_report(picked)
-    return rpt.sort_report(rpt.sku_history(report, sku))
+    """All report rows of one product; by default the one of which most units were sold, packs broken up."""
+    pipe = _pipe(spark, location)
+    report = rpt.build_report(pipe)
+    if sku is not None:
+        return rpt.sort_report(rpt.sku_history(report, sku))
+    top = rpt.best_selling_sku(pipe.daily).withColumnRenamed("sku", "_pick")
+    return rpt.sort_report(report.join(top, F.col("sku") == F.col("_pick"), "left_semi"))
 
 
 # ---------------------------------------------------------------- stored tables and streams
@@ -581,15 +580,16 @@ def competitor_daily_prices(spark: SparkSession, location: str) -> DataFrame:
     so readers of an earlier version keep a consistent table.
     """
     store = _store(spark, location)
-    folder = f"competitor_daily_prices/version={run_id()}"
     prices = competitor_daily_prices_frame(spark, location)
-    prices.repartition("day").write.partitionBy("day").parquet(store.path(folder))
-    return _cast(store.read(folder, schema=prices.schema), WIDE_SPEC)
+    return store.read(store.write_version(prices, "competitor_daily_prices", run_id(), "day"), WIDE_SPEC).select(prices.columns)
 
 
 def preview_rows(spark: SparkSession, location: str) -> DataFrame:
-    """First 100 rows of the stored competitor price table in day and SKU order."""
-    return rpt.preview_rows(competitor_daily_prices(spark, location), 100, ("day", "sku"))
+    """First 100 rows of the newest stored competitor price table in day and SKU order; stores one if there is none."""
+    store = _store(spark, location)
+    stored = store.latest_version("competitor_daily_prices")
+    prices = store.read(stored, WIDE_SPEC) if stored else competitor_daily_prices(spark, location)
+    return rpt.preview_rows(_cast(prices, WIDE_SPEC), 100, ("day", "sku"))
 
 
 def ingest_order_lines(spark: SparkSession, location: str) -> DataFrame:
@@ -613,12 +613,12 @@ def ingest_competitor_scrapes(spark: SparkSession, location: str) -> DataFrame:
 
 
 def publish_pricing_report(spark: SparkSession, location: str) -> DataFrame:
-    """Compute the daily report and publish it as a new version of the stored table ``pricing_comparison``."""
+    """Compute the daily report and publish it as a new version of the stored report."""
     return publish.publish_pricing_report(Sources(spark, location), _store(spark, location), _report_name(location))
 
 
 def refresh_pricing_report_incremental(spark: SparkSession, location: str) -> DataFrame:
-    """Refresh the stored report for order days touched by lines loaded since the last refresh."""
+    """Bring the stored report up to date with order lines and customer tiers that changed since its last version."""
     return publish.refresh_pricing_report_incremental(
         Sources(spark, location), _store(spark, location), _report_name(location)
     )
@@ -626,17 +626,17 @@ def refresh_pricing_report_incremental(spark: SparkSession, location: str) -> Da
 
 def stream_cart_quantities(spark: SparkSession, location: str) -> DataFrame:
     """Cart quantities per UTC day and product maintained from the app event stream."""
-    return app_events.stream_cart_quantities(spark, location, _store(spark, location), "app_events.parquet")
+    return app_events.stream_cart_quantities(spark, f"{location}/app_events.parquet", _store(spark, location))
 
 
 def stream_search_sessions(spark: SparkSession, location: str) -> DataFrame:
     """Distinct searching sessions per UTC day and term maintained from the app event stream."""
-    return app_events.stream_search_sessions(spark, location, _store(spark, location), "app_events.parquet")
+    return app_events.stream_search_sessions(spark, f"{location}/app_events.parquet", _store(spark, location))
 
 
 def approx_daily_search_sessions(spark: SparkSession, location: str) -> DataFrame:
-    """Approximate distinct searching sessions per day, exact on small days."""
-    return search.approx_daily_search_sessions(Sources(spark, location).app_events)
+    """Distinct searching sessions per day; exact, which is within any tolerance."""
+    return search.daily_search_sessions(Sources(spark, location).app_events)
 
 
 def competitor_price_coverage(spark: SparkSession, location: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions.joins import small
 from ..functions.money import cents, from_scaled, half_up_div, money, times_units
 
 MATCH_COLUMNS = ("sku", "description", "their_sku", "their_description", "url", "score")
@@ -37,7 +36,7 @@ def union_match_candidates(*feeds: DataFrame) -> DataFrame:
 
 def exclude_pack_components(candidates: DataFrame, pack_components: DataFrame) -> DataFrame:
     """Drop candidates whose product is a component of any pack or combo."""
-    components = small(pack_components.select(F.col("component_sku").alias("_component")).distinct())
+    components = pack_components.select(F.col("component_sku").alias("_component")).distinct()
     return candidates.join(components, F.col("sku") == F.col("_component"), "left_anti").distinct()
 
 
@@ -61,7 +60,7 @@ def eligible_matches(candidates: DataFrame, products: DataFrame, cfg: ReportConf
     description shows no gift ('YAPA'), no bundle ('+') and no 'PACK' unless
     it is a 'DOYPACK' pouch. Case-sensitive.
     """
-    known = small(
+    known = (
         products.where(F.col("status").isNotNull() & ~F.col("status").isin("YAPA", "PACK"))
         .select(F.col("sku").alias("_known"))
         .distinct()

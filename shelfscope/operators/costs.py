@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions.joins import small
 
 
 def cost_validity_intervals(changes: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
@@ -35,7 +34,7 @@ def attach_cost(rows: DataFrame, intervals: DataFrame, quantity_col: str = "quan
     registration starts), so at most one interval holds a day and the join
     keeps one row per input row without any regrouping.
     """
-    iv = small(
+    iv = (
         intervals.where(F.col("valid_from") <= F.col("valid_to")).select(
             F.col("sku").alias("_c_sku"), F.col("cost").alias("_c_cost"),
             F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"),

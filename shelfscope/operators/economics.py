@@ -51,11 +51,12 @@ def daily_sales(
     stock: DataFrame,
     cost_intervals: DataFrame,
     cfg: ReportConfig = DEFAULT,
+    fallback_products: tuple[DataFrame, ...] = (),
 ) -> DataFrame:
     """Daily unit sales per the 18 group columns, with units, cost, revenue, gross and net."""
     priced = attach_promos(attach_cost(rolled, cost_intervals), deduped_promos, cfg)
     units = explode_packs(priced, pack_components)
-    units = attach_stock_flags(enrich_products(units, products), stock)
+    units = attach_stock_flags(enrich_products(units, products, *fallback_products), stock)
     return units.groupBy(*GROUP_COLUMNS).agg(
         F.sum("units").cast("bigint").alias("units"),
         F.sum("line_cost").cast(MONEY_TYPE).alias("cost"),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions.joins import fits, small
 
 LINE_COLUMNS = (
     "order_id", "created_at", "sold_sku", "item_pack_sku", "category", "description",
@@ -70,7 +69,7 @@ def wholesale_months(tiers: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame
 
 def assign_segment(lines: DataFrame, tiers: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Add ``segment``: wholesale when the reseller's tier in the order month starts with the wholesale prefix."""
-    wm = small(wholesale_months(tiers, cfg)).withColumnRenamed("reseller_id", "_tier_reseller").withColumnRenamed(
+    wm = wholesale_months(tiers, cfg).withColumnRenamed("reseller_id", "_tier_reseller").withColumnRenamed(
         "month", "_tier_month"
     )
     joined = lines.join(
@@ -86,46 +85,6 @@ def assign_segment(lines: DataFrame, tiers: DataFrame, cfg: ReportConfig = DEFAU
     ).drop("_tier_reseller", "_tier_month", "is_wholesale")
 
 
-NULL_KEY_SALTS = 64
-
-
-def segment_distinct_lines(lines: DataFrame, tiers: DataFrame, cfg: ReportConfig = DEFAULT,
-                           partition_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Scoped lines with their ``segment``, exact repeats removed, in one shuffle of the lines.
-
-    * Small tier table: broadcast it, then hash-partition the lines by
-      ``partition_keys`` (the caller's next grouping), on which the
-      de-duplication runs without another exchange.
-    * Large tier table: a shuffle join on (reseller, month); the
-      de-duplication reuses the join's partitioning. Lines without a reseller
-      get a salted key (never equal to a reseller id) so they spread over
-      ``NULL_KEY_SALTS`` tasks instead of one.
-    """
-    wm = wholesale_months(tiers, cfg)
-    line_cols = [c for c in lines.columns]
-    month = F.trunc("order_day", "month")
-    if fits(wm):
-        joined = assign_segment(lines, tiers, cfg)
-        if partition_keys:
-            joined = joined.repartition(*partition_keys)
-        return joined.dropDuplicates([*line_cols, "segment"])
-    salt = F.concat(F.lit("~"), F.pmod(F.xxhash64(*[F.col(c) for c in line_cols]), F.lit(NULL_KEY_SALTS)).cast("string"))
-    keyed = lines.withColumn("_rkey", F.coalesce(F.col("reseller_id").cast("string"), salt)).withColumn("_month", month)
-    right = tiers.groupBy(
-        F.col("reseller_id").cast("string").alias("_t_rkey"), F.col("month").alias("_t_month")
-    ).agg(F.max(F.coalesce(F.col("tier").startswith(cfg.wholesale_prefix), F.lit(False))).alias("is_wholesale"))
-    joined = keyed.join(
-        right, (F.col("_rkey") == F.col("_t_rkey")) & (F.col("_month") == F.col("_t_month")), "left"
-    ).withColumn(
-        "segment",
-        F.when(F.coalesce(F.col("is_wholesale"), F.lit(False)), F.lit(cfg.wholesale_label)).otherwise(
-            F.lit(cfg.retail_label)
-        ),
-    )
-    deduped = joined.dropDuplicates([*line_cols, "segment", "_rkey", "_month"])
-    return deduped.drop("_rkey", "_month", "_t_rkey", "_t_month", "is_wholesale")
-
-
 def _components(pack_components: DataFrame, prefix: str) -> DataFrame:
     return pack_components.distinct().select(
         F.col("pack_sku").alias(f"{prefix}_pack"),
@@ -143,8 +102,8 @@ def explode_packs(lines: DataFrame, pack_components: DataFrame, quantity_col: st
     and repeat the line once per component of that pack. Adds ``sku``,
     ``component_qty``, ``is_pack``, ``is_combo``, ``pack_factor`` and ``units``.
     """
-    c = small(_components(pack_components, "_c"))
-    p = small(_components(pack_components, "_p"))
+    c = _components(pack_components, "_c")
+    p = _components(pack_components, "_p")
     out = lines.join(c, F.col("sold_sku") == F.col("_c_pack"), "left").join(
         p, F.col("item_pack_sku") == F.col("_p_pack"), "left"
     )
@@ -172,7 +131,7 @@ def enrich_products(units: DataFrame, products: DataFrame, *fallbacks: DataFrame
     attrs = ("category", "description", "family", "brand")
     masters = (products, *fallbacks)
     for i, master in enumerate(masters):
-        m = small(
+        m = (
             master.select(
                 F.col("sku").cast("string").alias(f"_m{i}_sku"), *[F.col(a).alias(f"_m{i}_{a}") for a in attrs]
             )
@@ -196,7 +155,7 @@ def stock_flags(stock: DataFrame) -> DataFrame:
 
 def attach_stock_flags(units: DataFrame, stock: DataFrame) -> DataFrame:
     """Add ``is_nbo`` and ``abc_class`` of each unit row's product on its day and facility."""
-    flags = small(
+    flags = (
         stock_flags(stock).select(
             F.col("day").alias("_s_day"), F.col("sku").alias("_s_sku"), F.col("facility").alias("_s_facility"),
             F.col("is_nbo").alias("_s_nbo"), F.col("abc_class").alias("_s_abc"),

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions.joins import small
 
 PROMO_COLUMNS = ("day", "country", "state", "sku", "campaign", "regular_price")
 
@@ -98,7 +97,7 @@ def attach_promos(lines: DataFrame, deduped: DataFrame, cfg: ReportConfig = DEFA
     and the facility compared with the state case-insensitively. The primary
     feed wins; ``in_promo`` says whether either feed has a campaign.
     """
-    look = small(
+    look = (
         promo_lookup(deduped, cfg).select(
             F.col("day").alias("_p_day"), F.col("state_key").alias("_p_state"), F.col("sku").alias("_p_sku"),
             F.col("primary_campaign").alias("_pri_campaign"), F.col("primary_price").alias("_pri_price"),

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.joins import small
 from ..functions.money import MONEY_TYPE
 from ..sources import TABLES, Sources
 
@@ -27,8 +26,8 @@ def orphan_sold_skus(lines: DataFrame, products: DataFrame, pack_components: Dat
     per_sku = sold.groupBy("sold_sku").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("gross_value").cast(MONEY_TYPE).alias("gross")
     )
-    master = small(products.select(F.col("sku").alias("_m_sku"), F.col("status").alias("_m_status")).dropDuplicates(["_m_sku"]))
-    packs = small(pack_components.select(F.col("pack_sku").alias("_pack")).distinct())
+    master = products.select(F.col("sku").alias("_m_sku"), F.col("status").alias("_m_status")).dropDuplicates(["_m_sku"])
+    packs = pack_components.select(F.col("pack_sku").alias("_pack")).distinct()
     out = per_sku.join(master, F.col("sold_sku") == F.col("_m_sku"), "left").join(
         packs, F.col("sold_sku") == F.col("_pack"), "left"
     )
@@ -54,7 +53,11 @@ def table_quality(df: DataFrame, name: str) -> DataFrame:
     ).select("table_name", F.coalesce("rows", F.lit(0)).alias("rows"), "distinct_rows", F.coalesce("null_first", F.lit(0)).alias("null_first"))
 
 
-def source_quality_summary(sources: Sources, tables: tuple[str, ...] = TABLES) -> DataFrame:
+#: The tables that feed the daily report; the fallback master serves its earlier version alone.
+REPORT_TABLES = tuple(name for name in TABLES if name != "products_fallback")
+
+
+def source_quality_summary(sources: Sources, tables: tuple[str, ...] = REPORT_TABLES) -> DataFrame:
     out = None
     for name in tables:
         part = table_quality(sources.table(name), name)

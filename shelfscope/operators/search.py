@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import DEFAULT, ReportConfig
-from ..functions.joins import small
 from ..functions.money import cents, from_scaled, half_up_div
 from ..functions.text import normalize_text
 from ..sources.schemas import CART_ITEMS, EVENT_PARAMS
@@ -212,7 +211,7 @@ def join_search_to_cart(searches: DataFrame, carts: DataFrame, products: DataFra
     items = carts.where(F.col("session_id").isNotNull()).select(
         F.col("session_id").alias("_session"), "sku", "quantity"
     ).distinct()
-    items = items.join(small(products), "sku")
+    items = items.join(products, "sku")
     pairs = searches.join(items, F.col("session_id") == F.col("_session"))
     return pairs.select(
         "session_id", "platform", "term", "event_ts", "facility_id", "sku", "product", "quantity"
@@ -228,7 +227,7 @@ def facility_state(cfg: ReportConfig = DEFAULT) -> Column:
 
 def tag_search_promos(pairs: DataFrame, promotions: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Add the secondary-feed campaign of the pair's product that UTC day in the shopper's state."""
-    promos = small(
+    promos = (
         promotions.where(F.col("feed") == cfg.secondary_feed)
         .groupBy(F.col("day").alias("_p_day"), F.lower("state").alias("_p_state"), F.col("sku").alias("_p_sku"))
         .agg(F.min("campaign").alias("campaign"))
@@ -342,15 +341,10 @@ def search_demand(events: DataFrame, catalog: DataFrame, cfg: ReportConfig = DEF
     }
 
 
-def flag_top_searched(rows: DataFrame, top: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
-    """Add ``is_top_search`` (1/0) and ``estimated_searches`` by SKU; the same on all of a product's rows.
-
-    The top products are at most one row per catalogue product, so the
-    catalogue's size bounds the broadcast side.
-    """
-    per_sku = small(
-        top.groupBy(F.col("sku").alias("_top_sku")).agg(F.max("estimated_searches").alias("_top_est")),
-        bounded_by=catalog,
+def flag_top_searched(rows: DataFrame, top: DataFrame) -> DataFrame:
+    """Add ``is_top_search`` (1/0) and ``estimated_searches`` by SKU; the same on all of a product's rows."""
+    per_sku = (
+        top.groupBy(F.col("sku").alias("_top_sku")).agg(F.max("estimated_searches").alias("_top_est"))
     )
     out = rows.join(per_sku, F.col("sku") == F.col("_top_sku"), "left")
     return (
@@ -375,7 +369,7 @@ def search_promo_share(tagged: DataFrame) -> DataFrame:
 
 def search_demand_by_category(apportioned: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated searches, distinct terms and distinct SKUs per product category."""
-    cats = small(products.select(F.col("sku").alias("_sku"), "category").dropDuplicates(["_sku"]))
+    cats = products.select(F.col("sku").alias("_sku"), "category").dropDuplicates(["_sku"])
     rows = apportioned.join(cats, F.col("sku") == F.col("_sku"), "left")
     return rows.groupBy("category").agg(
         F.sum("estimate").cast("decimal(18,2)").alias("estimated"),
@@ -384,25 +378,15 @@ def search_demand_by_category(apportioned: DataFrame, products: DataFrame) -> Da
     )
 
 
-def approx_daily_search_sessions(events: DataFrame, cfg: ReportConfig = DEFAULT, rsd: float = 0.02,
-                                 exact_below: int = 1000) -> DataFrame:
-    """Distinct searching sessions per event day: HyperLogLog++ estimate, exact on small days.
+def daily_search_sessions(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Distinct searching sessions per event day.
 
-    The estimate (``approx_count_distinct`` at relative error ``rsd``) needs
-    no shuffle of session ids. Days whose estimate is below 1.5 x
-    ``exact_below`` are recounted exactly, which is cheap because they are
-    small, so every day under ``exact_below`` sessions is exact.
+    Repeats of a session are dropped before the shuffle, and a day's sessions
+    are spread over all tasks.
     """
-    params = event_params("params")
-    rows = events.where(F.col("event_name") == cfg.search_event).select(
-        "event_date", params["ga_session_id"].alias("session_id")
-    ).where(F.col("session_id").isNotNull())
-    approx = rows.groupBy("event_date").agg(F.approx_count_distinct("session_id", rsd).alias("_approx"))
-    small_days = approx.where(F.col("_approx") < int(exact_below * 1.5)).select("event_date")
-    exact = (
-        rows.join(small(small_days), "event_date", "left_semi")
-        .groupBy("event_date")
-        .agg(F.countDistinct("session_id").alias("_exact"))
+    sessions = events.where(F.col("event_name") == cfg.search_event).select(
+        "event_date", event_params("params")["ga_session_id"].alias("session_id")
+    )
+    return sessions.where(F.col("session_id").isNotNull()).distinct().groupBy("event_date").agg(
+        F.count("*").alias("sessions")
     )
-    out = approx.join(exact, "event_date", "left")
-    return out.select("event_date", F.coalesce("_exact", "_approx").cast("bigint").alias("sessions"))

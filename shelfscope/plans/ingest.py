@@ -96,6 +96,9 @@ def ingest_competitor_scrapes(raw: DataFrame, store: TableStore, name: str = "co
     rows = raw.select(*cols).distinct().withColumn("_reason", scrape_reason())
     valid = rows.where(F.col("_reason").isNull()).drop("_reason")
     bad = rows.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    store.overwrite_partitions(valid, name, "day")
+    # A day without valid rows is overwritten by one empty row, which readers leave out.
+    emptied = rows.groupBy("day").agg(F.max(F.col("_reason").isNull()).alias("some")).where("day is not null and not some")
+    replaced = valid.unionByName(emptied.select("day"), allowMissingColumns=True)
+    store.overwrite_partitions(replaced, name, "day")
     _append_new(store, bad, f"{name}_quarantine", "site")
-    return store.read(name, schema=valid.schema).select(*cols)
+    return store.read(name, schema=valid.schema).where(F.col("url").isNotNull()).select(*cols)

@@ -16,14 +16,16 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT, ReportConfig
 from ..operators import competitors as comp
 from ..operators import costs, economics, history, orders, promos, search
-from ..functions.joins import small
 from ..sources import Sources
 
 
 class PricingPipeline:
-    def __init__(self, sources: Sources, cfg: ReportConfig = DEFAULT):
+    """``fallback_products`` are further product masters, asked in turn for what the first one lacks."""
+
+    def __init__(self, sources: Sources, cfg: ReportConfig = DEFAULT, fallback_products: tuple[DataFrame, ...] = ()):
         self.src = sources
         self.cfg = cfg
+        self.fallback_products = fallback_products
 
     # ------------------------------------------------------------ order lines
 
@@ -45,19 +47,13 @@ class PricingPipeline:
 
     @cached_property
     def rolled_lines(self) -> DataFrame:
-        """Scoped lines, segmented, de-duplicated and rolled up with one full shuffle of the lines.
+        """Scoped lines rolled up per day, sold SKU, pack SKU, facility, segment and line text.
 
-        With a broadcastable tier table the lines are hash-partitioned once by
-        the roll-up keys, which serves both the exact-repeat removal and the
-        roll-up. With a large tier table the shuffle join's partitioning
-        serves the de-duplication, and only the partially aggregated roll-up
-        is shuffled again (see ``orders.segment_distinct_lines``).
+        Exact repeats are removed first, which spreads the lines evenly by all
+        their columns. The roll-up then aggregates on the map side, so a
+        best-selling SKU reaches its task as a few partial sums.
         """
-        filtered = orders.scope_filter(self.src.order_lines, self.cfg)
-        deduped = orders.segment_distinct_lines(
-            filtered, self.src.customer_tiers, self.cfg, partition_keys=economics.ROLLUP_KEYS
-        )
-        return economics.rollup_lines(deduped, self.cfg)
+        return economics.rollup_lines(self.segmented_lines, self.cfg)
 
     # ------------------------------------------------------------ economics
 
@@ -70,6 +66,7 @@ class PricingPipeline:
             self.src.stock_daily.distinct(),
             self.cost_intervals,
             self.cfg,
+            self.fallback_products,
         )
 
     @cached_property
@@ -107,7 +104,6 @@ class PricingPipeline:
         return comp.merge_price_feeds(*feeds, cfg=self.cfg)
 
     def compare(self, econ: DataFrame, prices: DataFrame, band: bool = True) -> DataFrame:
-        prices = small(prices, bounded_by=self.src.competitor_scrapes)
         rows = comp.attach_competitor_prices(econ, prices, self.cfg)
         if band:
             rows = comp.plausible_competitor_prices(rows, self.cfg)

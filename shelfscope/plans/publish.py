@@ -1,27 +1,23 @@
 """Storing the daily report as a named table, and refreshing it incrementally.
 
-Every publication writes a new version folder (``<root>/<name>/version=<run>``)
-registered as its own catalog table, then repoints the view ``<name>`` to it
-with one ``CREATE OR REPLACE VIEW``. Readers see the old version or the new
-one, never a half-written table. Earlier versions stay in place until an
-operator's retention policy removes them; the library never deletes them.
-
-Incremental refresh keeps, next to each report version, the order-line
-roll-up it was built from (one row per day, sold SKU, pack SKU, facility,
-segment and line text). A refresh recomputes that roll-up only for the order
-days that received lines loaded after the stored watermark, reuses the stored
-roll-up for every other day, and rebuilds the report from the roll-up, which
-is small (days x catalogue x segments). Because month prices, simulated
-prices and look-backs link days to each other, the report itself is rebuilt
-from the roll-up rather than patched day by day; the expensive part, reading
-and de-duplicating order lines, is limited to the touched days. The watermark
-moves only when the new version is in place, so a stopped refresh is resumed
-by running it again.
+A version of the report is three folders: the report, the order-line roll-up
+it was built from, and ``<name>_days``, which holds for every order day a
+fingerprint of its lines and of its month's customer tiers. The fingerprints
+are written last, so the newest complete ones name the current version, for
+any later session and after a stop at any point. Earlier versions stay in
+place until an operator's retention policy removes them.
+
+A refresh compares the fingerprints with those of the tables as they are now.
+Days that differ have new, late or corrected lines or other tiers: only their
+lines are joined, de-duplicated and rolled up again. Without such days nothing
+is written. Month prices, simulated prices and look-backs link days to each
+other, so the report itself is built from the whole roll-up, which is small
+(days x catalogue x segments).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
@@ -30,100 +26,70 @@ from .pipeline import PricingPipeline
 from .report import build_report
 from .store import TableStore, run_id
 
-WATERMARK_KEY = "shelfscope.loaded_through"
-ROLLUP_KEY = "shelfscope.rollup_table"
 
+def current_version(store: TableStore, name: str) -> str | None:
+    """The id of the report's newest complete version, or None before the first publication."""
+    folder = store.latest_version(f"{name}_days")
+    return folder and folder.rsplit("=", 1)[1]
 
-def _version_table(name: str, rid: str) -> str:
-    return f"{name}__v{rid.replace('-', '_')}"
 
+def published_report(store: TableStore, name: str) -> DataFrame:
+    """The current version of the stored report, also registered as the view ``name`` of this session."""
+    report = store.read(f"{name}/version={current_version(store, name)}")
+    report = report.select("order_day", *[c for c in report.columns if c != "order_day"])
+    report.createOrReplaceTempView(name)
+    return report
 
-def _save_version(df: DataFrame, store: TableStore, table: str, folder: str, partition: str | None) -> None:
-    w = df.write.mode("errorifexists").format("parquet").option("path", store.path(folder))
-    if partition:
-        w = w.partitionBy(partition)
-    w.saveAsTable(table)
 
+def _fingerprint(table: DataFrame) -> Column:
+    """A sum over whole rows, whatever their order."""
+    return F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))
 
-def _properties(spark: SparkSession, table: str) -> dict:
-    return {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {table}").collect()}
 
+def day_fingerprints(sources: Sources) -> DataFrame:
+    """``order_day, lines, tiers``: changes whenever a day's lines or its month's tiers do."""
+    lines, tiers = sources.order_lines, sources.customer_tiers
+    days = lines.groupBy(F.to_date("created_at").alias("order_day")).agg(_fingerprint(lines).alias("lines"))
+    months = tiers.groupBy("month").agg(_fingerprint(tiers).alias("tiers"))
+    days = days.join(months, F.trunc("order_day", "month") == F.col("month"), "left")
+    # Taken now: lines that arrive while a version is built belong to the next one.
+    return days.select("order_day", "lines", "tiers").checkpoint()
 
-def current_version(spark: SparkSession, name: str) -> str | None:
-    """The version table the report view points to, or None before the first publication."""
-    if not spark.catalog.tableExists(name):
-        return None
-    props = _properties(spark, name)
-    return props.get("shelfscope.version_table")
 
-
-def save_rollup(rollup: DataFrame, store: TableStore, name: str, rid: str) -> str:
-    """Store the order-line roll-up of one version as its own table; returns the table name."""
-    table = _version_table(f"{name}_rollup", rid)
-    _save_version(rollup, store, table, f"{name}_rollup/version={rid}", "order_day")
-    return table
-
-
-def publish(report: DataFrame, store: TableStore, name: str, rid: str | None = None,
-            properties: dict | None = None) -> DataFrame:
-    """Write a new version of ``report`` and atomically point the view ``name`` at it."""
-    spark = report.sparkSession
-    rid = rid or run_id()
-    table = _version_table(name, rid)
-    props = {"shelfscope.version_table": table, **(properties or {})}
-    _save_version(report, store, table, f"{name}/version={rid}", "order_day")
-    prop_sql = ", ".join(f"'{k}' = '{v}'" for k, v in props.items())
-    spark.sql(f"CREATE OR REPLACE VIEW {name} TBLPROPERTIES ({prop_sql}) AS SELECT * FROM {table}")
-    return spark.table(name)
-
-
-def _publish_from_rollup(pipe: PricingPipeline, rollup: DataFrame, store: TableStore, name: str,
-                         loaded_through: str | None) -> DataFrame:
-    """Store the roll-up, then build and publish the report from the stored copy.
-
-    Reading the report's input back from the stored roll-up cuts the lineage
-    there: the order lines are read and shuffled once per publication, and a
-    lost executor later on recomputes from the stored table, not from raw lines.
-    """
-    spark = pipe.src.spark
+def _publish(pipe: PricingPipeline, rollup: DataFrame, days: DataFrame, store: TableStore, name: str) -> DataFrame:
+    """Store the roll-up, build the report from the stored copy, and name the version current."""
     rid = run_id()
-    rollup_table = save_rollup(rollup, store, name, rid)
-    stored = spark.table(rollup_table)
+    stored = store.read(store.write_version(rollup, f"{name}_rollup", rid, "order_day"), rollup.schema)
     report = build_report(pipe, economics=pipe.economics_from(pipe.daily_from(stored)))
-    props = {ROLLUP_KEY: rollup_table}
-    if loaded_through is not None:
-        props[WATERMARK_KEY] = loaded_through
-    return publish(report, store, name, rid, props)
+    store.write_version(report, name, rid, "order_day")
+    store.write_version(days.coalesce(1), f"{name}_days", rid)
+    return published_report(store, name)
 
 
 def publish_pricing_report(sources: Sources, store: TableStore, name: str = "pricing_comparison",
                            cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Compute the daily report from all order lines and publish it as a new version."""
+    days = day_fingerprints(sources)
     pipe = PricingPipeline(sources, cfg)
-    watermark = sources.order_lines.agg(F.max("loaded_at").cast("string")).first()[0]
-    return _publish_from_rollup(pipe, pipe.rolled_lines, store, name, watermark)
+    return _publish(pipe, pipe.rolled_lines, days, store, name)
 
 
 def refresh_pricing_report_incremental(sources: Sources, store: TableStore, name: str = "pricing_comparison",
                                        cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """Recompute the order-line roll-up for days touched by lines loaded since the last refresh, then republish."""
-    spark = sources.spark
-    if current_version(spark, name) is None:
+    """Publish a new version if any order day changed, rolling up only the lines of such days."""
+    version = current_version(store, name)
+    if version is None:
         return publish_pricing_report(sources, store, name, cfg)
-    props = _properties(spark, name)
-    watermark = props.get(WATERMARK_KEY)
-    stored_rollup = spark.table(props[ROLLUP_KEY])
+    days = day_fingerprints(sources)
+    before = store.read(f"{name}_days/version={version}")
+    changed = days.exceptAll(before).union(before.exceptAll(days)).select(F.col("order_day").alias("_changed")).distinct()
+    changed = changed.checkpoint()
+    if changed.isEmpty():
+        return published_report(store, name)
 
     lines = sources.order_lines
-    fresh = lines if watermark is None else lines.where(F.col("loaded_at") > F.lit(watermark).cast("timestamp_ntz"))
-    touched = fresh.select(F.to_date("created_at").alias("order_day")).distinct()
-
-    pipe = PricingPipeline(sources, cfg)
-    touched_lines = lines.join(
-        touched.withColumnRenamed("order_day", "_touched"), F.to_date("created_at") == F.col("_touched"), "left_semi"
-    )
-    recomputed = PricingPipeline(sources.replace(order_lines=touched_lines), cfg).rolled_lines
-    kept = stored_rollup.join(touched, "order_day", "left_anti")
-    rollup = kept.unionByName(recomputed.select(*stored_rollup.columns))
-    new_watermark = fresh.agg(F.max("loaded_at").cast("string")).first()[0] or watermark
-    return _publish_from_rollup(pipe, rollup, store, name, new_watermark)
+    fresh = lines.join(changed, F.to_date("created_at") == F.col("_changed"), "left_semi")
+    recomputed = PricingPipeline(sources.replace(order_lines=fresh), cfg).rolled_lines
+    stored = store.read(f"{name}_rollup/version={version}", recomputed.schema)
+    kept = stored.join(changed, F.col("order_day") == F.col("_changed"), "left_anti")
+    return _publish(PricingPipeline(sources, cfg), kept.unionByName(recomputed), days, store, name)

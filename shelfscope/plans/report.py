@@ -84,9 +84,7 @@ def build_report(pipe: PricingPipeline, with_cost: bool = True, with_search: boo
 
     The look-back windows run right after the simulated-price window, whose
     (sku, segment) partitioning they reuse; the competitor prices and the
-    top-search products are then joined, broadcast when their bounding
-    source tables are small, and the final de-duplication needs no further
-    shuffle when both joins are broadcast.
+    top-search products are then joined.
     """
     cfg = pipe.cfg
     econ = pipe.economics if economics is None else economics
@@ -95,7 +93,7 @@ def build_report(pipe: PricingPipeline, with_cost: bool = True, with_search: boo
     cols = report_columns(cfg, with_cost=with_cost, with_search=False)
     out = finalize_report(rows, cfg, cols)
     if with_search:
-        out = search.flag_top_searched(out, pipe.search["top"], pipe.src.sku_catalog)
+        out = search.flag_top_searched(out, pipe.search["top"])
     return out
 
 
@@ -110,8 +108,11 @@ def pricing_comparison_report_as_written(sources: Sources, cfg: ReportConfig = D
 
 
 def pricing_comparison_basic_report(sources: Sources, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The 55-column earlier report: curated competitor links only, no cost, no band, no search flag."""
-    pipe = PricingPipeline(sources, cfg.with_(use_matches=False))
+    """The 55-column earlier report: curated competitor links only, no cost, no band, no search flag.
+
+    Products that the first master lacks are described by the logistics master.
+    """
+    pipe = PricingPipeline(sources, cfg.with_(use_matches=False), (sources.products_fallback,))
     return build_report(pipe, with_cost=False, with_search=False, band=False)
 
 
@@ -120,6 +121,12 @@ def sku_history(report: DataFrame, sku: str) -> DataFrame:
     return report.where(F.col("sku") == F.lit(sku))
 
 
+def best_selling_sku(daily: DataFrame) -> DataFrame:
+    """The unit product with the most units sold in the reported days; the smallest SKU of equals."""
+    sold = daily.where(F.col("sku").isNotNull() & (F.col("order_day") >= F.lit(DEFAULT.report_from)))
+    return sold.groupBy("sku").agg(F.sum("units").alias("_units")).orderBy(F.desc("_units"), "sku").limit(1).select("sku")
+
+
 def sort_report(report: DataFrame) -> DataFrame:
     return report.orderBy(F.col("order_day").asc_nulls_last(), F.col("sku").asc_nulls_last())
 

@@ -49,7 +49,12 @@ def run_id() -> str:
 
 
 class TableStore:
-    """Stored tables of the report under one root folder."""
+    """Stored tables of the report under one root folder.
+
+    Partitioned tables are rebalanced by their partition columns before they
+    are written: small partitions get one file, large ones several, whatever
+    the number of tasks that computed the rows.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -70,21 +75,40 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(self.path(name))
 
+    def read_or_empty(self, name: str, schema: str) -> DataFrame:
+        """The stored table, or no rows if nothing was stored yet."""
+        return self.read(name, schema) if self.exists(name) else self.spark.createDataFrame([], schema)
+
+    def latest_version(self, name: str) -> str | None:
+        """The folder of the newest completely written version of ``name``, or None."""
+        if not self.exists(name):
+            return None
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name))
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+        versions = sorted((f.getPath().getName() for f in found), reverse=True)
+        return next((f"{name}/{v}" for v in versions if self.exists(f"{name}/{v}/_SUCCESS")), None)
+
+    def write_version(self, df: DataFrame, name: str, rid: str, partition: str | None = None) -> str:
+        """Write ``df`` to the new folder ``<name>/version=<rid>`` and return that folder's name."""
+        folder = f"{name}/version={rid}"
+        self.append(df, folder, partition)
+        return folder
+
     def overwrite_partitions(self, df: DataFrame, name: str, partition: str | list[str]) -> None:
         """Replace the partitions present in ``df`` and leave the others (dynamic partition overwrite)."""
         cols = [partition] if isinstance(partition, str) else list(partition)
         (
-            df.write.mode("overwrite")
+            df.hint("rebalance", *cols).write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*cols)
             .parquet(self.path(name))
         )
 
     def append(self, df: DataFrame, name: str, partition: str | None = None) -> None:
-        w = df.write.mode("append")
         if partition:
-            w = w.partitionBy(partition)
-        w.parquet(self.path(name))
+            df.hint("rebalance", partition).write.mode("append").partitionBy(partition).parquet(self.path(name))
+        else:
+            df.write.mode("append").parquet(self.path(name))
 
 
 def null_safe_match(left: DataFrame, right: DataFrame, columns: list[str]):

@@ -39,6 +39,7 @@ SCHEMAS: dict[str, T.StructType] = {
     "products": _s(
         ("sku", S), ("category", S), ("description", S), ("family", S), ("brand", S), ("status", S),
     ),
+    "products_fallback": _s(("sku", L), ("category", S), ("description", S), ("family", S), ("brand", S)),
     "pack_components": _s(("pack_sku", S), ("component_sku", S), ("qty", L), ("is_combo", I)),
     "promotions": _s(
         ("feed", S), ("day", D), ("country", S), ("state", S), ("sku", S), ("campaign", S),

@@ -21,12 +21,10 @@ TABLES = tuple(SCHEMAS)
 
 def _conform(df: DataFrame, name: str) -> DataFrame:
     schema = SCHEMAS[name]
-    present = set(df.columns)
-    cols = []
-    for f in schema.fields:
-        c = F.col(f.name) if f.name in present else F.lit(None)
-        cols.append(c.cast(f.dataType).alias(f.name))
-    return df.select(*cols)
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"table {name} lacks the columns {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
 def load_source(spark: SparkSession, name: str, location: str | None = None) -> DataFrame:
@@ -77,6 +75,10 @@ class Sources:
     def products(self) -> DataFrame:
         return self.table("products")
 
+    @cached_property
+    def products_fallback(self) -> DataFrame:
+        return self.table("products_fallback")
+
     @cached_property
     def pack_components(self) -> DataFrame:
         return self.table("pack_components")

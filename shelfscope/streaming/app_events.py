@@ -1,7 +1,7 @@
 """Structured Streaming jobs over app events.
 
-Both jobs read app events as a stream (new Parquet files in a folder),
-keep the rows they need, and hand each micro-batch to ``foreachBatch``:
+Both jobs read app events as a stream (a Parquet file, or the files that
+arrive in a folder), keep the rows they need, and hand each micro-batch to ``foreachBatch``:
 
 * an event is identified by a hash of all its columns, so an exact repeat is
   the same event;
@@ -31,15 +31,14 @@ from ..sources.schemas import SCHEMAS
 EVENT_COLUMNS = ["event_name", "event_date", "event_ts", "platform", "geo_country", "geo_region", "params", "items"]
 
 
-def event_stream(spark: SparkSession, folder: str, file_pattern: str | None = None,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """App events arriving as Parquet files in ``folder`` (optionally only files matching ``file_pattern``)."""
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """App events of the table at ``path``, one Parquet file or a folder in which more arrive."""
     reader = spark.readStream.schema(SCHEMAS["app_events"])
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    # A plain path has to be a folder; a pattern may match a file as well.
+    path = path.rstrip("/")
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def event_key() -> F.Column:
@@ -94,7 +93,7 @@ class ContributionSink:
             # Exact repeats share their event date, so only the stored dates
             # this batch touches are compared (partition pruning on event_date).
             days = events.select("event_date").distinct()
-            stored = self.store.read(self.name)
+            stored = self.store.read(self.name, "event_key string, event_date date, batch_id long")
             seen = (
                 stored.where(F.col("batch_id") < batch_id)
                 .join(days, "event_date", "left_semi")
@@ -121,28 +120,28 @@ def run_stream(events: DataFrame, contribute, store: TableStore, name: str, avai
 
 
 def cart_quantities(store: TableStore, name: str = "stream_cart_items") -> DataFrame:
-    rows = store.read(name)
+    rows = store.read_or_empty(name, "event_key string, sku string, quantity long, event_date date, batch_id long")
     return rows.groupBy("event_date", "sku").agg(
         F.sum("quantity").cast("bigint").alias("quantity"), F.countDistinct("event_key").alias("cart_events")
     )
 
 
 def search_sessions(store: TableStore, name: str = "stream_searches") -> DataFrame:
-    rows = store.read(name)
+    rows = store.read_or_empty(name, "event_key string, session_id string, term string, event_date date, batch_id long")
     return rows.groupBy("event_date", "term").agg(
         F.countDistinct("session_id").alias("sessions"), F.countDistinct("event_key").alias("searches")
     )
 
 
-def stream_cart_quantities(spark: SparkSession, folder: str, store: TableStore, file_pattern: str | None = None,
+def stream_cart_quantities(spark: SparkSession, path: str, store: TableStore,
                            cfg: ReportConfig = DEFAULT, name: str = "stream_cart_items") -> DataFrame:
     """Maintain cart quantities per UTC day and product from the event stream; return the current totals."""
-    run_stream(event_stream(spark, folder, file_pattern), lambda ev: cart_item_contributions(ev, cfg), store, name)
+    run_stream(event_stream(spark, path), lambda ev: cart_item_contributions(ev, cfg), store, name)
     return cart_quantities(store, name)
 
 
-def stream_search_sessions(spark: SparkSession, folder: str, store: TableStore, file_pattern: str | None = None,
+def stream_search_sessions(spark: SparkSession, path: str, store: TableStore,
                            cfg: ReportConfig = DEFAULT, name: str = "stream_searches") -> DataFrame:
     """Maintain distinct searching sessions per UTC day and term from the event stream; return the current counts."""
-    run_stream(event_stream(spark, folder, file_pattern), lambda ev: search_contributions(ev, cfg), store, name)
+    run_stream(event_stream(spark, path), lambda ev: search_contributions(ev, cfg), store, name)
     return search_sessions(store, name)

@@ -221,9 +221,9 @@ def test_event_window():
 
 
 def test_normalize_text(spark):
-    df = spark.createDataFrame([('  piña-café "x" ',), (" leche 🛒",), ("!!!",), ("ÁÉÍÓÚÜÑ",)], "t string")
+    df = spark.createDataFrame([('  piña-café "x" ',), (" leche 🛒",), ("!!!",), ("ÁÉÍÓÚÜÑ",), ("Tẽst",)], "t string")
     got = [r.n for r in df.select(normalize_text("t").alias("n")).collect()]
-    assert got == ['PINACAFE "X"', "LECHE ", "", "AEIOUUN"]
+    assert got == ['PINACAFE "X"', "LECHE ", "", "AEIOUUN", "TEST"]
 
 
 def test_drop_refined_searches(spark):

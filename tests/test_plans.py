@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from shelfscope import jobs
 from shelfscope.operators import statements
 from shelfscope.plans import ingest, publish
+from shelfscope.plans import report as rpt
 from shelfscope.plans.pipeline import PricingPipeline
 from shelfscope.plans.store import TableStore
 from shelfscope.sources import Sources
@@ -145,35 +146,93 @@ def test_streams_resume_without_double_counting(spark, sf0001, store):
     assert once == again and once > 0
 
 
-def test_publish_and_refresh(spark, sf0001, store):
-    src = Sources(spark, sf0001)
-    name = "report_under_test"
-    first = publish.publish_pricing_report(src, store, name)
-    n = first.count()
-    version = publish.current_version(spark, name)
-    refreshed = publish.refresh_pricing_report_incremental(src, store, name)
-    assert refreshed.count() == n
-    assert publish.current_version(spark, name) != version
-    assert refreshed.exceptAll(spark.table(version)).count() == 0
+def test_streams_read_a_file_or_its_parts(spark, sf0001):
+    whole = os.path.join(sf0001, "app_events.parquet")
+    parts = os.path.join(tempfile.mkdtemp(prefix="events-"), "app_events.parquet")
+    spark.read.parquet(whole).repartition(3).write.parquet(parts)
+    empty = os.path.join(tempfile.mkdtemp(prefix="events-"), "app_events.parquet")
+    spark.read.parquet(whole).limit(0).write.parquet(empty)
+    for stream in (streams.stream_cart_quantities, streams.stream_search_sessions):
+        one, many, none = (
+            stream(spark, path, TableStore(spark, tempfile.mkdtemp(prefix="store-"))) for path in (whole, parts, empty)
+        )
+        assert one.count() > 0 and none.count() == 0
+        assert one.exceptAll(many).count() == 0 and many.exceptAll(one).count() == 0
+
+
+def test_day_without_valid_scrapes_is_emptied(spark, store):
+    # Two invented scrapes; the second load of the day has no price.
+    row = "'alfa' site, 'u' url, date'2022-05-01' day, {} regular, null current, null card, timestamp_ntz'2022-05-01 08:00:00' scraped_at"
+    price = "cast({} as decimal(18,2))"
+    loads = [spark.sql("select " + row.format(price.format(p))) for p in ("5", "null")]
+    loads = [Sources(spark, None, {"competitor_scrapes": x}).competitor_scrapes for x in loads]
+    assert ingest.ingest_competitor_scrapes(loads[0], store).count() == 1
+    assert ingest.ingest_competitor_scrapes(loads[1], store).count() == 0
+
+
+def test_stored_days_have_few_files(spark, sf0001, store):
+    lines = Sources(spark, sf0001).order_lines.repartition(8)
+    stored = ingest.ingest_order_lines(lines, store)
+    assert len(stored.inputFiles()) <= stored.select("order_day").distinct().count()
 
 
-def test_refresh_with_late_lines_equals_full_build(spark, sf0001, store):
+def test_refresh_after_late_lines_and_a_changed_tier_equals_full_build(spark, sf0001, store):
     full = Sources(spark, sf0001)
-    cutoff = "2022-06-15 00:00:00"
-    early = full.replace(order_lines=full.order_lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")))
-    name = "report_refresh_check"
-    partial = publish.publish_pricing_report(early, store, name)
-    assert partial.count() > 0
-    refreshed = publish.refresh_pricing_report_incremental(full, store, name)
-    rebuilt = publish.publish_pricing_report(full, store, "report_full_check")
-    assert refreshed.exceptAll(rebuilt).count() == 0
-    assert rebuilt.exceptAll(refreshed).count() == 0
+    cutoff = "2022-10-25 00:00:00"
+    early = full.replace(
+        order_lines=full.order_lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")),
+        customer_tiers=full.customer_tiers.where("month != '2022-07-01'"),
+    )
+    assert publish.publish_pricing_report(early, store, "report").count() > 0
+    first = publish.current_version(store, "report")
+
+    # Another session knows nothing but the stored folders.
+    later = spark.newSession()
+    later.conf.set("spark.sql.session.timeZone", "UTC")
+    later.conf.set("spark.sql.shuffle.partitions", "8")
+    source, again = Sources(later, sf0001), TableStore(later, store.root)
+    refreshed = publish.refresh_pricing_report_incremental(source, again, "report")
+    second = publish.current_version(again, "report")
+    assert second != first
+    rebuilt = PricingPipeline(source).rolled_lines
+    rollup = again.read(f"report_rollup/version={second}", rebuilt.schema).select(rebuilt.columns)
+    assert rollup.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(rollup).count() == 0
+    assert refreshed.count() == jobs.pricing_comparison_report(later, sf0001).count()
+
+    # Nothing is new, so nothing is written.
+    publish.refresh_pricing_report_incremental(source, again, "report")
+    assert publish.current_version(again, "report") == second
+
+
+def test_order_lines_cross_the_network_by_all_their_columns(spark, sf001):
+    plan = _plan(PricingPipeline(Sources(spark, sf001)).rolled_lines).splitlines()
+    for line, below in zip(plan, plan[1:]):
+        if "hashpartitioning(order_day" in line:
+            assert "partial_sum" in below
+
+
+def test_preview_reads_the_stored_prices(spark, sf0001):
+    stored = jobs.competitor_daily_prices(spark, sf0001)
+    preview = jobs.preview_rows(spark, sf0001)
+    assert set(preview.inputFiles()) <= set(stored.inputFiles()) and preview.count() == min(100, stored.count())
+
+
+def test_earlier_report_describes_products_from_the_second_master(spark, sf0001):
+    src = Sources(spark, sf0001)
+    none = src.replace(products=src.products.limit(0))
+    found = rpt.pricing_comparison_basic_report(none).where("brand is not null").select("sku", "brand").distinct()
+    master = src.products_fallback.select(F.col("sku").cast("string"), "brand")
+    assert found.count() > 0 and found.exceptAll(master).count() == 0
+
+
+def test_history_of_the_best_seller_has_rows(spark, sf0001):
+    history = jobs.sku_history(spark, sf0001)
+    assert history.count() > 0 and history.select("sku").distinct().count() == 1
 
 
 def test_large_tier_table_path_gives_the_same_daily_sales(spark, sf001):
     default = PricingPipeline(Sources(spark, sf001)).daily
     settings = {
-        "spark.shelfscope.broadcastBytes": "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
     }
