@@ -23,7 +23,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import grouped
@@ -34,6 +34,9 @@ THRESHOLD = 0.8
 #: Least probability of reaching the threshold at which a pair is still compared.
 TOLERANCE = 1e-6
 TILE = 512
+#: Share of the band keys in which frequent ones are looked for, and the most that are treated as such.
+KEY_SAMPLE = 0.01
+FREQUENT_KEYS = 10_000
 
 
 @dataclass(frozen=True)
@@ -187,6 +190,26 @@ def _compare(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.Rec
         )
 
 
+def _ties(sketches: DataFrame) -> DataFrame:
+    """Links ``a, b`` that connect all nodes with a band key in common.
+
+    Nodes are tied to the smallest one that has the key, so that each key is
+    shuffled once. Keys of very many documents, found in a sample, would fill a
+    task: their nodes are tied to the key itself, without a shuffle. Which keys
+    the sample finds changes the links, not what they connect.
+    """
+    keyed = sketches.select("node", F.explode("keys").alias("key"))
+    frequent = F.broadcast(
+        keyed.sample(KEY_SAMPLE, seed=1).groupBy("key").count().filter("count > 1")
+        .orderBy(F.desc("count"), "key").limit(FREQUENT_KEYS).select("key").checkpoint()
+    )
+    alike = Window.partitionBy("key").orderBy("node")
+    rare = keyed.join(frequent, "key", "left_anti").withColumn("first", F.first("node").over(alike))
+    return rare.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).union(
+        keyed.join(frequent, "key", "left_semi").select("node", "key")
+    )
+
+
 def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
@@ -209,14 +232,7 @@ def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
         .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
     )
 
-    # Blocks: every node is tied to the smallest one in each of its bands.
-    keyed = sketches.select("node", F.explode("keys").alias("key"))
-    leaders = (
-        keyed.groupBy("key").agg(F.min("node").alias("leader"), F.max("node").alias("last"))
-        .filter("leader < last").select("key", "leader").checkpoint()
-    )
-    ties = keyed.join(leaders, "key").select(F.col("node").alias("a"), F.col("leader").alias("b"))
-    blocks = connected_components(ties).withColumnRenamed("component", "block").checkpoint()
+    blocks = connected_components(_ties(sketches)).withColumnRenamed("component", "block").checkpoint()
 
     # Tiles: large blocks are dealt out by a hash of the node.
     tiles = blocks.groupBy("block").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).checkpoint()

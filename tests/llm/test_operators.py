@@ -75,6 +75,12 @@ def test_large_blocks_are_compared_tile_by_tile(docs, monkeypatch):
     assert by_id(similarity.near_duplicates(docs), "class_id", "n_links") == whole
 
 
+def test_frequent_band_keys_connect_the_same_documents(docs, monkeypatch):
+    expected = sorted(similarity.near_duplicates(docs).collect(), key=str)
+    monkeypatch.setattr(similarity, "KEY_SAMPLE", 1.0)
+    assert sorted(similarity.near_duplicates(docs).collect(), key=str) == expected
+
+
 def test_repeated_windows_are_removed(docs, nothing):
     seen, expected = set(), {}
     for i, t in enumerate(texts()):
