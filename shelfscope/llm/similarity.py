@@ -191,23 +191,25 @@ def _compare(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.Rec
 
 
 def _ties(sketches: DataFrame) -> DataFrame:
-    """Links ``a, b`` that connect all nodes with a band key in common.
+    """Links ``a, b`` from every node to the smallest one in each of its bands.
 
-    Nodes are tied to the smallest one that has the key, so that each key is
-    shuffled once. Keys of very many documents, found in a sample, would fill a
-    task: their nodes are tied to the key itself, without a shuffle. Which keys
-    the sample finds changes the links, not what they connect.
+    Each band key is shuffled once. Keys of very many documents, found in a
+    sample, would fill a task: their smallest nodes, ``FREQUENT_KEYS`` at most,
+    are sent to the documents instead. The links are the same whichever keys
+    the sample finds.
     """
     keyed = sketches.select("node", F.explode("keys").alias("key"))
-    frequent = F.broadcast(
+    frequent = (
         keyed.sample(KEY_SAMPLE, seed=1).groupBy("key").count().filter("count > 1")
         .orderBy(F.desc("count"), "key").limit(FREQUENT_KEYS).select("key").checkpoint()
     )
-    alike = Window.partitionBy("key").orderBy("node")
-    rare = keyed.join(frequent, "key", "left_anti").withColumn("first", F.first("node").over(alike))
-    return rare.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).union(
-        keyed.join(frequent, "key", "left_semi").select("node", "key")
+    firsts = F.broadcast(
+        keyed.join(F.broadcast(frequent), "key", "left_semi").groupBy("key").agg(F.min("node").alias("first")).checkpoint()
     )
+    alike = Window.partitionBy("key").orderBy("node")
+    rare = keyed.join(firsts, "key", "left_anti").withColumn("first", F.first("node").over(alike))
+    ties = rare.unionByName(keyed.join(firsts, "key"))
+    return ties.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
 
 
 def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
