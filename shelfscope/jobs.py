@@ -495,8 +495,19 @@ def search_demand_by_category(spark: SparkSession, location: str) -> DataFrame:
     return search.search_demand_by_category(p.search["apportioned"], p.src.products)
 
 
+def unmet_search_terms(spark: SparkSession, location: str) -> DataFrame:
+    """Searches per term and facility, and how many led to no matching product in the cart."""
+    steps = _pipe(spark, location).search
+    return search.unmet_search_terms(steps["final"], steps["matched"])
+
+
 # ---------------------------------------------------------------- analytics and quality
 
+def price_elasticity_by_product(spark: SparkSession, location: str) -> DataFrame:
+    """Response of each product's daily unit sales to its unit price."""
+    return analytics.price_elasticity_by_product(_pipe(spark, location).allocated)
+
+
 def competitor_price_gap_by_category(spark: SparkSession, location: str) -> DataFrame:
     """Monthly revenue against the same units at each competitor's current price, per category."""
     return analytics.competitor_price_gap_by_category(_pipe(spark, location).compared)

@@ -6,13 +6,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
-from ..functions.money import MONEY_TYPE
+from ..functions.money import MONEY_TYPE, round_div
 
 
 def _ratio(num, den):
     return F.when(den != 0, num.cast("double") / den.cast("double"))
 
 
+def price_elasticity_by_product(allocated: DataFrame) -> DataFrame:
+    """How a product's daily units respond to its unit price: the slope of log units on log price.
+
+    Only sales outside packs count, and only products whose highest daily
+    price is at least 5% above the lowest; others say nothing about prices.
+    """
+    sales = allocated.where("is_pack = 0 AND sku IS NOT NULL AND units IS NOT NULL AND allocated_revenue IS NOT NULL")
+    daily = (
+        sales.groupBy("sku", "order_day")
+        .agg(F.sum("units").alias("units"), F.sum("allocated_revenue").alias("revenue"))
+        .where("units > 0")
+        .select("sku", "units", round_div("revenue", "units").alias("price"))
+        .where("price > 0")
+    )
+    slope = F.regr_slope(F.log(F.col("units").cast("double")), F.log(F.col("price").cast("double")))
+    return (
+        daily.groupBy("sku")
+        .agg(
+            F.count(F.lit(1)).alias("days"), F.min("price").alias("min_price"), F.max("price").alias("max_price"),
+            (F.round(slope, 6) + F.lit(0.0)).alias("elasticity"),
+        )
+        .where("max_price >= 1.05 * min_price")
+    )
+
+
 def competitor_price_gap_by_category(compared: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Per month, category and competitor: our allocated revenue against the same units at their current price.
 

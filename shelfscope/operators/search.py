@@ -367,6 +367,18 @@ def search_promo_share(tagged: DataFrame) -> DataFrame:
     )
 
 
+def unmet_search_terms(final: DataFrame, matched: DataFrame) -> DataFrame:
+    """Per term and facility: final searches, and those after which no matching product went into the cart."""
+    keys = ["session_id", "event_ts", "term"]
+    met = matched.select(*keys).distinct().withColumn("_met", F.lit(True))
+    return (
+        final.join(met, keys, "left")
+        .groupBy("term", "facility_id")
+        .agg(F.count(F.lit(1)).alias("searches"), F.count_if(F.col("_met").isNull()).alias("unmet"))
+        .withColumn("unmet_share", F.col("unmet").cast("double") / F.col("searches").cast("double"))
+    )
+
+
 def search_demand_by_category(apportioned: DataFrame, products: DataFrame) -> DataFrame:
     """Estimated searches, distinct terms and distinct SKUs per product category."""
     cats = products.select(F.col("sku").alias("_sku"), "category").dropDuplicates(["_sku"])

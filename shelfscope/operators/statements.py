@@ -610,6 +610,12 @@ SELECT p.category, CAST(sum(a.estimate) AS DECIMAL(18,2)) AS estimated, count(DI
        count(DISTINCT a.sku) AS skus
 FROM apportioned2 a LEFT JOIN products p ON p.sku = a.sku GROUP BY p.category"""
 
+UNMET_SEARCH_TERMS = _with(*SEARCH_CTES) + """
+SELECT term, facility_id, count(*) AS searches, count(*) FILTER (NOT met) AS unmet,
+       count(*) FILTER (NOT met) / count(*) AS unmet_share
+FROM (SELECT f.term, f.facility_id, EXISTS (SELECT 1 FROM matched m WHERE m.session_id = f.session_id
+             AND m.event_ts = f.event_ts AND m.term = f.term) AS met FROM final f) GROUP BY ALL"""
+
 RECENT_EVENTS = _with(RECENT) + "SELECT * FROM recent_search"
 
 NORMALIZE_TEXT = f"""
@@ -677,6 +683,17 @@ SOURCE_QUALITY_SUMMARY = "\nUNION ALL\n".join(
     )
 )
 
+PRICE_ELASTICITY_BY_PRODUCT = _with(*ECONOMICS_CTES) + f""",
+sums AS (
+  SELECT sku, order_day, sum(units) AS units, sum(allocated_revenue) AS revenue FROM allocated
+  WHERE is_pack = 0 AND sku IS NOT NULL AND units IS NOT NULL AND allocated_revenue IS NOT NULL GROUP BY ALL),
+days AS (
+  SELECT sku, units, {_m(_hu(_c("revenue"), "units"))} AS price
+  FROM sums WHERE units > 0 AND revenue > 0)
+SELECT sku, count(*) AS days, CAST(min(price) AS DECIMAL(18,2)) AS min_price, CAST(max(price) AS DECIMAL(18,2)) AS max_price,
+       round(regr_slope(ln(units), ln(price)), 6) + 0.0 AS elasticity
+FROM days WHERE price > 0 GROUP BY sku HAVING max(price) * 100 >= 105 * min(price)"""
+
 MARGIN_BY_CATEGORY_MONTH = _with(*ECONOMICS_CTES) + """
 SELECT CAST(date_trunc('month', order_day) AS DATE) AS month, category, segment,
        CAST(sum(allocated_revenue) AS DECIMAL(18,2)) AS revenue, CAST(sum(allocated_cost) AS DECIMAL(18,2)) AS cost,
@@ -766,6 +783,8 @@ ALL = {
     "flag_top_searched": FLAG_TOP_SEARCHED,
     "search_promo_share": SEARCH_PROMO_SHARE,
     "search_demand_by_category": SEARCH_DEMAND_BY_CATEGORY,
+    "unmet_search_terms": UNMET_SEARCH_TERMS,
+    "price_elasticity_by_product": PRICE_ELASTICITY_BY_PRODUCT,
     "late_order_lines_by_day": LATE_ORDER_LINES_BY_DAY,
     "orphan_sold_skus": ORPHAN_SOLD_SKUS,
     "source_quality_summary": SOURCE_QUALITY_SUMMARY,
