@@ -105,11 +105,12 @@ BROADCAST_IDS = 2_000_000
 def quality_selection(spark: SparkSession, location: str) -> DataFrame:
     """Documents drawn for their likeness to those labelled as good and not toxic.
 
-    As large a share of the corpus is drawn as of the labelled documents is good.
+    As large a share of the corpus is drawn as of the labelled documents is good and not toxic.
     """
     docs, labels = _table(spark, location, "documents"), _table(spark, location, "labels")
-    share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
-    good = labels.filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    wanted = (F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0)
+    share = labels.filter("quality is not null").agg(F.avg(wanted.cast("double"))).first()[0] or 0.0
+    good = labels.filter(wanted).select("doc_id").distinct()
     good = F.broadcast(good) if good.count() <= BROADCAST_IDS else good
     return quality.resample(docs, docs.join(good, "doc_id", "left_semi"), share)
 

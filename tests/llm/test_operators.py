@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.llm import (
-    contamination, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes,
+    contamination, jobs, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes,
 )
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -206,6 +206,21 @@ def test_quality_draw_prefers_the_target(spark, nothing):
     assert quality.resample(nothing, nothing, 0.5).count() == 0
 
 
+def test_toxic_documents_are_not_drawn(spark, tmp_path):
+    """Made-up texts: every fourth has three made-up insults among 400 words and is labelled as toxic, though well written."""
+    rows, labels = [], []
+    for i in range(400):
+        text = prose(i, 400)
+        if i % 4 == 0:
+            text[50], text[150], text[250] = "grobnik", "vlurp", "grobnik"
+        rows.append((i, " ".join(text)))
+        labels.append((i, 1, int(i % 4 == 0)))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels[:200], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    drawn = [x["doc_id"] for x in jobs.quality_selection(spark, str(tmp_path)).filter("selected").collect()]
+    assert len(drawn) == 300 and sum(i % 4 == 0 for i in drawn) <= 15
+
+
 def test_repeated_paragraphs(spark, nothing):
     passage, other = " ".join(prose(1, 55)), " ".join(prose(2, 40))
     rows = [(1, f"{other}\n{passage}"), (2, f"{passage} end\nshort line"), (3, " ".join(prose(3, 50))), (4, None), (5, "short line"), (6, passage)]
