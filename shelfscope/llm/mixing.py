@@ -88,8 +88,14 @@ def mix_sources(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     gives an empty result. The order within a source follows a hash of the id,
     so reruns agree.
     """
+    return _placed(docs, plan).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
+
+
+def _placed(docs: DataFrame, plan: Curriculum, *more: Column) -> DataFrame:
+    """The rows of ``mix_sources`` in any order, with ``more`` columns of ``docs`` carried along."""
+    carried = [f"carried_{i}" for i in range(len(more))]
     sized = docs.select(
-        "doc_id", "source",
+        "doc_id", "source", *[column.alias(name) for column, name in zip(more, carried, strict=True)],
         F.col("source").isNull().alias("absent"), F.coalesce("source", F.lit("")).alias("name"),
         token_count(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("draw"),
     ).withColumn("bucket", F.shiftright("draw", 54)).checkpoint()  # texts are read once
@@ -129,20 +135,23 @@ def mix_sources(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     positions = F.when(F.col("readings") > 0, every).otherwise(F.array().cast("array<double>"))
     return placed.select(
         "doc_id", "source", "size", "source_size", "target", F.col("taken").cast("long").alias("taken"),
-        positions.alias("positions"),
-    ).orderBy(F.try_element_at("positions", F.lit(1)).asc_nulls_last(), "doc_id")
+        positions.alias("positions"), *carried,
+    )
 
 
 def training_order(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFrame:
     """The documents as they are trained on: whole rows, repeated and sorted by position.
 
     A reading that the budget's end would cut counts if at least half of it is
-    taken. ``doc_id`` must tell the rows apart; columns are those of ``docs``.
+    taken. Null and repeated ids are allowed, and each row has readings of its
+    own; columns are those of ``docs`` and can be of any type but maps.
     """
+    # Rows find their readings by 128 bits of all their values. Equal rows pool theirs.
+    columns = [docs[c] for c in docs.columns]
+    key = F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("order"), *columns).alias("b"))
     share = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
-    readings = mix_sources(docs, plan).select(
-        F.col("doc_id").alias("read_id"), F.explode(F.slice("positions", F.lit(1), share)).alias("read_at")
+    readings = _placed(docs, plan, key).select(
+        F.col("carried_0").alias("key"), F.explode(F.slice("positions", F.lit(1), share)).alias("read_at")
     )
-    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("row"))
-    ordered = rows.join(readings, F.col("row.doc_id") == F.col("read_id")).orderBy("read_at", "read_id")
-    return ordered.select("row.*")
+    rows = docs.select(F.struct(*columns).alias("row"), key.alias("key")).dropDuplicates(["key"])
+    return rows.join(readings, "key").orderBy("read_at", "key").select("row.*")

@@ -163,6 +163,14 @@ def test_mix_meets_budgets(docs, nothing):
     assert mixing.training_order(docs).columns == docs.columns
 
 
+def test_training_order_keeps_rows_with_null_and_repeated_ids(spark):
+    rows = [(None if i % 3 == 0 else i // 6, " ".join(prose(i, 20)), "s") for i in range(60)]
+    rows += [rows[0], rows[1]]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    read = [tuple(x) for x in mixing.training_order(docs).collect()]
+    assert sorted(read, key=str) == sorted(rows, key=str)
+
+
 def test_shards_are_even_and_gapless(docs, nothing, tmp_path):
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
     moved = sharding.reshard(docs, size, F.col("doc_id") % 2, 4)
