@@ -45,9 +45,10 @@ def mixed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
 
 
 def sharded(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Training rows moved from shards by source to shards of equal bytes."""
+    """Training rows moved from shards by source to shards of equal bytes, whose slots keep the training order."""
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
-    return sharding.reshard(docs, size, jobs.source_shard(F.col("source")))
+    stored = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))  # the files of a sorted table are in its order
+    return sharding.reshard(docs, size, jobs.source_shard(F.col("source")), order=stored)
 
 
 STAGES = [

@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 #: Blocks of one old shard and size class; classes are half powers of two, some 60 at most in practice.
 SPLITS = 64
+#: Places of an ordered run that are numbered together.
+STRETCH = 2**16
 
 
 def min_cost_flow(
@@ -102,19 +104,28 @@ def deal_blocks(
         sums[low] += size
 
 
-def reshard(rows: DataFrame, size: Column, old_shard: Column, n_shards: int = 16, row_id: str = "doc_id") -> DataFrame:
+def reshard(
+    rows: DataFrame, size: Column, old_shard: Column, n_shards: int = 16, row_id: str = "doc_id",
+    order: tuple[Column, Column] | None = None,
+) -> DataFrame:
     """Each row with its ``old_shard``, new ``shard`` and ``slot`` (0, 1, ... without gaps in every shard).
 
     ``size`` is the bytes of a row, at least 1; ``old_shard`` is an integer
     from 0, bounded like the number of shards. Columns of ``rows`` that have
     the names of the new ones are replaced. Repeated rows are rows of their
     own; null ids are allowed. An empty table gives an empty result.
+
+    With ``order``, slots follow the order of ``rows``: it names the run that a
+    row is in and its place there, a whole number from 0. Runs are in the order
+    of their names, like the files of a sorted table.
     """
+    run, at = order or (F.lit(None).cast("string"), F.lit(None).cast("long"))
     size = size.cast("long")
     marked = rows.select(
         F.struct(*[rows[c] for c in rows.columns]).alias("row"), size.alias("size"),
         old_shard.cast("int").alias("old"), F.floor(F.log2(size) * 2).cast("int").alias("kind"),
         F.pmod(F.xxhash64(row_id, size), F.lit(SPLITS)).cast("int").alias("split"),
+        run.alias("run"), at.alias("at"), F.floor(at / STRETCH).alias("stretch"),
     )
     found = marked.groupBy("old", "kind", "split").agg(F.sum("size"), F.count("*")).collect()
     home = deal_blocks({tuple(x[:3]): x[3] for x in found}, n_shards)
@@ -126,12 +137,19 @@ def reshard(rows: DataFrame, size: Column, old_shard: Column, n_shards: int = 16
         start[shard] += count
     schema = "old int, kind int, split int, shard int, start long"
     blocks = F.broadcast(rows.sparkSession.createDataFrame(plan, schema))  # one small row per block
-    order = Window.partitionBy("old", "kind", "split").orderBy(f"row.{row_id}", "size")
     kept = [F.col("row")[c].alias(c) for c in rows.columns if c not in ("old_shard", "shard", "slot")]
-    return (
-        marked.withColumn("place", F.row_number().over(order) - 1)
-        .join(blocks, ["old", "kind", "split"])
-        .select(*kept, F.col("old").alias("old_shard"), "shard", (F.col("start") + F.col("place")).alias("slot"))
+    if order:
+        # The stretches of each shard are summed up first, so that no task sees a whole shard.
+        key = ["shard", "run", "stretch"]
+        before = Window.partitionBy("shard").orderBy("run", "stretch").rowsBetween(Window.unboundedPreceding, -1)
+        homed = marked.join(blocks.drop("start"), ["old", "kind", "split"])
+        starts = homed.groupBy(*key).count().select(*key, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("start"))
+        placed = homed.withColumn("place", F.row_number().over(Window.partitionBy(*key).orderBy("at")) - 1).join(starts, key)
+    else:
+        within = Window.partitionBy("old", "kind", "split").orderBy(f"row.{row_id}", "size")
+        placed = marked.withColumn("place", F.row_number().over(within) - 1).join(blocks, ["old", "kind", "split"])
+    return placed.select(
+        *kept, F.col("old").alias("old_shard"), "shard", (F.col("start") + F.col("place")).alias("slot")
     )
 
 

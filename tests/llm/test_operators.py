@@ -171,6 +171,21 @@ def test_training_order_keeps_rows_with_null_and_repeated_ids(spark):
     assert sorted(read, key=str) == sorted(rows, key=str)
 
 
+def test_slots_follow_the_training_order(spark, docs, tmp_path, monkeypatch):
+    monkeypatch.setattr(sharding, "STRETCH", 3)
+    mixing.training_order(docs).write.parquet(str(tmp_path / "mixed"))
+    files = sorted((tmp_path / "mixed").glob("part-*.parquet"))
+    order = [x["doc_id"] for f in files for x in spark.read.parquet(str(f)).collect()]
+    size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
+    stored = (F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    moved = sharding.reshard(spark.read.parquet(str(tmp_path / "mixed")), size, F.col("doc_id") % 2, 3, order=stored).collect()
+    for shard in range(3):
+        rows = sorted((x["slot"], x["doc_id"]) for x in moved if x["shard"] == shard)
+        ids = {i for _, i in rows}
+        assert [k for k, _ in rows] == list(range(len(rows))) and [i for _, i in rows] == [i for i in order if i in ids]
+    assert len(moved) == len(order)
+
+
 def test_shards_are_even_and_gapless(docs, nothing, tmp_path):
     size = F.octet_length(F.coalesce("text", F.lit(""))) + 1
     moved = sharding.reshard(docs, size, F.col("doc_id") % 2, 4)
