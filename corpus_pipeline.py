@@ -34,9 +34,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFram
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """Documents in which no benchmark passage stands."""
+    """Documents in which no benchmark passage stands, edited or not."""
     found = contamination.contaminated_documents(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
-    return _keep(docs, found.filter("n_hit = 0").select("doc_id"))
+    return _keep(docs, found.filter("n_hit = 0 and size(near_item_ids) = 0").select("doc_id"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:

@@ -59,7 +59,7 @@ def near_duplicate_documents(spark: SparkSession, location: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
-    """How much of each document is text of benchmark items, and of which."""
+    """How much of each document is text of benchmark items, of which, and of which it has a copy that may be edited."""
     found = contamination.contaminated_documents(
         _table(spark, location, "documents"), _table(spark, location, "benchmark")
     )
@@ -67,6 +67,8 @@ def benchmark_contamination(spark: SparkSession, location: str) -> DataFrame:
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ",").cast("binary"), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
+        F.size("near_item_ids").cast("long").alias("n_near_items"),
+        F.sha2(F.array_join("near_item_ids", ",").cast("binary"), 256).alias("near_items_sha256"),
     )
 
 

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shelfscope.llm import (
     contamination, jobs, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes,
 )
@@ -126,6 +127,17 @@ def test_benchmark_windows_are_found(spark, docs, nothing):
     assert contamination.proximity_matches(edited, benchmark, slop=4, share=0.6).select("item_id").distinct().collect() == [("1",)]
 
 
+def test_edited_benchmark_passages_are_dropped_and_clean_documents_stay(spark, tmp_path):
+    items = [(i, " ".join(prose(1000 + i, 40))) for i in range(5)]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    edited = [" ".join("changed" if k % 8 == 4 else w for k, w in enumerate(t.split())) for _, t in items]
+    rows = [(i, " ".join(prose(i, 300)) + (" " + edited[i] if i < 5 else "")) for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = by_id(contamination.contaminated_documents(docs, spark.createDataFrame(items, "item_id long, text string")), "n_hit", "near_item_ids")
+    assert found == {i: (0, [str(i)] if i < 5 else []) for i in range(60)}
+    assert sorted(by_id(corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)))) == list(range(5, 60))
+
+
 def test_license_names_and_notices(spark, docs, nothing):
     notice = licenses.NOTICES["mit"].split()
     rows = [(1, "x " * 90 + " ".join(notice[3:])), (2, "Under the MIT License, or CC-BY; MIT license"), (3, None), (4, " ".join(notice[:20])), (5, "license mit")]
