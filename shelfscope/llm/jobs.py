@@ -6,11 +6,15 @@ the whole result.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.store import checkpoint_root
-from . import contamination, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes
+from . import (
+    clusters, contamination, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes, tokens,
+)
 
 
 def _table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -120,3 +124,24 @@ def quality_selection(spark: SparkSession, location: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, location: str) -> DataFrame:
     """What is left of each document without the 100-byte strings that stand earlier in the corpus."""
     return suffixes.remove_repeats(_table(spark, location, "documents")).drop("kept")
+
+
+def vector_clusters(spark: SparkSession, location: str) -> DataFrame:
+    """The cluster of each vector of 64 components, and how close the clusters are."""
+    found = clusters.cluster(_table(spark, location, "embeddings"))
+    listed = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(listed, 256).alias("centroid_sha256"))
+
+
+#: The most tokens that a model reads at once.
+CONTEXT_TOKENS = 1024
+
+
+def token_counts(spark: SparkSession, location: str, vocabulary: str | None = None) -> DataFrame:
+    """The number of tokens of each document, and whether they are more than a model reads at once.
+
+    ``vocabulary`` is a tokenizer file; by default ``byte_bpe_50k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    counted = tokens.count_tokens(_table(spark, location, "documents"), path)
+    return counted.withColumn("over_limit", F.col("n_tokens") > CONTEXT_TOKENS)
