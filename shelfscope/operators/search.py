@@ -77,13 +77,17 @@ def classify_app_events(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataF
     return out.withColumn("usable", F.coalesce(search_ok | cart_ok, F.lit(False)))
 
 
+#: Single quotes and words such as NaN are not JSON, though Spark reads them unless told otherwise.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def only_value(col: str, schema: T.DataType) -> Column:
     """The text as one JSON value, or NULL.
 
     Read as the one element of an array, so that a value that is cut short or
     followed by other text is invalid; alone, its readable part would pass.
     """
-    values = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema))
+    values = F.from_json(F.concat(F.lit("["), F.col(col), F.lit("]")), T.ArrayType(schema), STRICT_JSON)
     return F.when(F.size(values) == 1, values[0])
 
 
@@ -142,13 +146,13 @@ def usable_searches(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame
 
 
 def latest_search_per_term(events: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
-    """The latest usable search per (session, platform, term), with its facility."""
+    """The latest usable search per (session, platform, term), with its facility; the smallest of several at that moment."""
     latest = usable_searches(events, cfg).groupBy("session_id", "platform", "term").agg(
-        F.max(F.struct("event_ts", "facility_id")).alias("_last")
+        F.max(F.struct(F.col("event_ts"), (-F.col("facility_id")).alias("_facility"))).alias("_last")
     )
     return latest.select(
-        "session_id", "platform", "term", F.col("_last.event_ts").alias("event_ts"),
-        F.col("_last.facility_id").alias("facility_id"),
+        "session_id", "platform", platform_group(cfg).alias("platform_group"), "term",
+        F.col("_last.event_ts").alias("event_ts"), (-F.col("_last._facility")).alias("facility_id"),
     )
 
 
@@ -202,9 +206,10 @@ def catalog_products(catalog: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFra
     )
 
 
-def join_search_to_cart(searches: DataFrame, carts: DataFrame, products: DataFrame) -> DataFrame:
+def join_search_to_cart(searches: DataFrame, carts: DataFrame, products: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
     """Each final search with every catalogue product its session added to the cart, in any order.
 
+    ``platform`` is the group of the search's platform from here on.
     Cart rows are reduced to distinct (session, sku, quantity) before the
     session join, since the output is distinct on those values.
     """
@@ -214,7 +219,7 @@ def join_search_to_cart(searches: DataFrame, carts: DataFrame, products: DataFra
     items = items.join(products, "sku")
     pairs = searches.join(items, F.col("session_id") == F.col("_session"))
     return pairs.select(
-        "session_id", "platform", "term", "event_ts", "facility_id", "sku", "product", "quantity"
+        "session_id", platform_group(cfg).alias("platform"), "term", "event_ts", "facility_id", "sku", "product", "quantity"
     ).distinct()
 
 
@@ -330,7 +335,7 @@ def search_demand(events: DataFrame, catalog: DataFrame, cfg: ReportConfig = DEF
     latest = latest_search_per_term(events, cfg)
     final = drop_refined_searches(latest)
     carts = flatten_cart_items(events, cfg)
-    pairs = join_search_to_cart(final, carts, catalog_products(catalog, cfg))
+    pairs = join_search_to_cart(final, carts, catalog_products(catalog, cfg), cfg)
     matched = match_terms_to_products(pairs)
     apportioned = apportion_searches(matched)
     totals = product_search_totals(apportioned, cfg)

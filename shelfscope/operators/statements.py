@@ -526,7 +526,7 @@ latest AS (
   FROM usable WHERE facility_id IS NOT NULL AND session_id IS NOT NULL AND term IS NOT NULL AND term <> ''
   GROUP BY ALL),
 latest_fac AS (
-  SELECT l.session_id, l.platform, l.term, l.event_ts, max(u.facility_id) AS facility_id
+  SELECT l.session_id, l.platform, l.term, l.event_ts, min(u.facility_id) AS facility_id
   FROM latest l JOIN usable u ON u.session_id = l.session_id AND u.platform = l.platform AND u.term = l.term
        AND u.event_ts = l.event_ts AND u.facility_id IS NOT NULL
   GROUP BY ALL),
@@ -546,7 +546,7 @@ CARTS = f"""carts AS (
 PAIRS = f"""catalog_products AS (
   SELECT DISTINCT sku, {_norm('description')} AS product FROM sku_catalog WHERE company = 'CASAPE'),
 pairs AS (
-  SELECT DISTINCT s.session_id, s.platform, s.term, s.event_ts, s.facility_id, c.sku, k.product, c.quantity
+  SELECT DISTINCT s.session_id, 'APP' AS platform, s.term, s.event_ts, s.facility_id, c.sku, k.product, c.quantity
   FROM final s JOIN carts c ON c.session_id = s.session_id JOIN catalog_products k ON k.sku = c.sku),
 matched AS (SELECT * FROM pairs WHERE term <> '' AND product IS NOT NULL AND contains(product, term)),
 term_counts AS (SELECT term, facility_id, count(*) AS term_count FROM matched GROUP BY ALL),
@@ -578,7 +578,7 @@ pareto AS (
 
 SEARCH_CTES = (RECENT, SEARCHES, CARTS, PAIRS)
 
-LATEST_SEARCH_PER_TERM = _with(*SEARCH_CTES) + "SELECT * FROM latest_fac"
+LATEST_SEARCH_PER_TERM = _with(*SEARCH_CTES) + "SELECT *, 'APP' AS platform_group FROM latest_fac"
 DROP_REFINED_SEARCHES = _with(*SEARCH_CTES) + "SELECT * FROM final"
 FLATTEN_CART_ITEMS = _with(*SEARCH_CTES) + "SELECT * FROM carts"
 JOIN_SEARCH_TO_CART = _with(*SEARCH_CTES) + "SELECT * FROM pairs"

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT, ReportConfig
 from ..functions.text import normalize_text
-from ..operators.search import cart_items, event_params
+from ..operators.search import WHITE_SPACE, cart_items, event_params
 from ..plans.store import TableStore
 from ..sources.schemas import SCHEMAS
 
@@ -57,9 +57,10 @@ def cart_item_contributions(events: DataFrame, cfg: ReportConfig = DEFAULT) -> D
         (F.col("event_name") == cfg.cart_event) & F.col("platform").isNotNull() & (F.col("platform") != cfg.web_platform)
     )
     items = carts.select("event_date", "event_key", F.explode(cart_items("items")).alias("it"))
-    qty = F.expr("try_cast(trim(it.quantity) AS BIGINT)")
+    space = F.lit(WHITE_SPACE)
+    qty = F.trim(F.col("it.quantity"), space).try_cast("bigint")
     return items.select(
-        "event_date", "event_key", F.trim(F.col("it.item_id")).alias("sku"), qty.alias("quantity")
+        "event_date", "event_key", F.trim(F.col("it.item_id"), space).alias("sku"), qty.alias("quantity")
     ).where(F.col("sku").isNotNull() & F.col("quantity").isNotNull())
 
 

@@ -383,7 +383,24 @@ def test_unknown_combo_cost_stays_unknown(spark):
 
 def test_broken_payloads_are_invalid(spark):
     # Deliberately broken payloads, made up for this test.
-    params = ['{"ga_session_id":"3"}', '{"ga_session_id":"3"} xx', '{"ga_session_id":"3"', "{bad}", '{"a":1},{"b":2}', None]
+    params = ["{'ga_session_id':'3'}", '{"ga_session_id":"3","x":NaN}', '{"ga_session_id":"3"}', '{"ga_session_id":"3"} xx', '{"ga_session_id":"3"', "{bad}", '{"a":1},{"b":2}', None]
     rows = spark.createDataFrame([(i, p) for i, p in enumerate(params)], "i int, params string")
     found = {r.i: r.session_id for r in search.extract_event_params(rows).collect()}
-    assert found == {0: "3", 1: None, 2: None, 3: None, 4: None, 5: None}
+    assert found == {0: None, 1: None, 2: "3", 3: None, 4: None, 5: None, 6: None, 7: None}
+    carts = spark.createDataFrame([("[{'item_id':'9'}]",), ('[{"item_id":"9","quantity":NaN}]',), ('[{"item_id":"9"}]',)], "items string")
+    assert search.cart_item_rows(carts).count() == 1
+
+
+SEARCH_SCHEMA = "event_name string, event_date date, event_ts timestamp, platform string, geo_country string, geo_region string, params string, items string"
+
+
+def test_searches_keep_the_smallest_facility_and_pairs_the_platform_group(spark):
+    # Made-up events: one search at the same moment from two regions, on two platforms.
+    day, ts = dt.date(2022, 10, 5), dt.datetime(2022, 10, 5, 10)
+    params = '{"ga_session_id":"1","search_term":"pan"}'
+    events = [("search", day, ts, p, "Peru", region, params, None) for p in ("IOS", "ANDROID") for region in ("La Libertad", "Lima")]
+    events.append(("add_to_cart", day, ts, "IOS", None, None, params, '[{"item_id":"7","quantity":"1"}]'))
+    catalog = spark.createDataFrame([("7", "Pan blanco", "CASAPE")], "sku string, description string, company string")
+    steps = search.search_demand(spark.createDataFrame(events, SEARCH_SCHEMA), catalog)
+    assert {(r.platform, r.platform_group, r.facility_id) for r in steps["latest"].collect()} == {("IOS", "APP", 2), ("ANDROID", "APP", 2)}
+    assert [r.platform for r in steps["matched"].collect()] == ["APP"]
