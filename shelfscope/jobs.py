@@ -8,13 +8,16 @@ documented on each job.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .config import DEFAULT, ReportConfig
-from .operators import analytics, competitors as comp, costs, economics, history, orders, promos, quality, search
+from .operators import (
+    analytics, baskets, competitors as comp, costs, economics, forecast, history, matching, orders, promos, quality, search,
+)
 from .functions import text
 from .plans import ingest, publish
 from .plans import report as rpt
@@ -297,6 +300,20 @@ def best_match(spark: SparkSession, location: str) -> DataFrame:
     return _cast(_pipe(spark, location).best_matches, MATCH_SPEC + ", competitor string, diff int")
 
 
+def score_match_candidates(spark: SparkSession, location: str) -> DataFrame:
+    """Our products with all competitor products of a similar description, scored anew."""
+    src = Sources(spark, location)
+    return _cast(matching.score_match_candidates(src.products, src.product_matches), MATCH_SPEC)
+
+
+def assign_competitor_pages(spark: SparkSession, location: str) -> DataFrame:
+    """Competitor pages matched one to one with our products."""
+    checkpoint_root(spark)
+    src = Sources(spark, location)
+    cands = comp.exclude_pack_components(comp.union_match_candidates(src.product_matches), src.pack_components)
+    return matching.assign_competitor_pages(comp.eligible_matches(cands, src.products))
+
+
 def link_scraped_prices(spark: SparkSession, location: str) -> DataFrame:
     """Curated links with the scraped prices of their pages."""
     src = Sources(spark, location)
@@ -503,6 +520,32 @@ def unmet_search_terms(spark: SparkSession, location: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analytics and quality
 
+def forecast_weekly_units(spark: SparkSession, location: str, start: dt.date = dt.date(2022, 10, 4)) -> DataFrame:
+    """Expected units of each product in the four weeks from ``start``, from the order lines before it."""
+    src = Sources(spark, location)
+    known = src.order_lines.where(F.col("created_at") < F.lit(start).cast("timestamp_ntz"))
+    daily = PricingPipeline(src.replace(order_lines=known)).daily
+    return forecast.forecast_weekly_units(daily, start, DEFAULT.lines_since)
+
+
+def repricing_candidates(spark: SparkSession, location: str) -> DataFrame:
+    """Products we sell dearer than a competitor, with the margin left at the competitor's price."""
+    return analytics.repricing_candidates(pricing_comparison_report(spark, location))
+
+
+def reconcile_report_revenue(spark: SparkSession, location: str) -> DataFrame:
+    """Revenue sold per day and sold SKU against the revenue in the report."""
+    sold = orders.coupon_aware_revenue(_pipe(spark, location).scoped_lines)
+    return analytics.reconcile_report_revenue(sold, pricing_comparison_report(spark, location))
+
+
+def suggest_packs(spark: SparkSession, location: str) -> DataFrame:
+    """Product sets often bought together that are not a pack yet."""
+    checkpoint_root(spark)
+    p = _pipe(spark, location)
+    return baskets.suggest_packs(orders.explode_packs(p.scoped_lines, p.src.pack_components), p.src.pack_components)
+
+
 def price_elasticity_by_product(spark: SparkSession, location: str) -> DataFrame:
     """Response of each product's daily unit sales to its unit price."""
     return analytics.price_elasticity_by_product(_pipe(spark, location).allocated)

@@ -142,3 +142,52 @@ def promo_lift_by_product(daily: DataFrame) -> DataFrame:
         .withColumn("regular_daily_units", regular_daily)
         .withColumn("lift", F.col("promo_daily_units") / F.when(F.col("regular_daily_units") != 0, F.col("regular_daily_units")) - F.lit(1.0))
     )
+
+
+def repricing_candidates(report: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Products that a competitor sells cheaper, on the latest day on which both prices are known.
+
+    Only sales outside packs count. ``margin_at_match`` is what is left of the
+    competitor's price after our cost; it is NULL where a cost is missing.
+    """
+    prices = [f"{c.column}_current" for c in cfg.competitors]
+    known = F.coalesce(*[F.col(p) for p in prices]).isNotNull()
+    days = (
+        report.where((F.col("is_pack") == 0) & known).groupBy("sku", "order_day").agg(
+            F.sum("allocated_revenue").alias("revenue"), F.sum("units").alias("units"), F.sum("allocated_cost").alias("cost"),
+            F.count_if(F.col("allocated_cost").isNull()).alias("without_cost"), *[F.min(p).alias(p) for p in prices],
+            F.max("is_top_search").alias("is_top_search"), F.max("estimated_searches").alias("estimated_searches"),
+        )
+    )
+    fields = [c for c in days.columns if c != "sku"]
+    latest = days.groupBy("sku").agg(F.max_by(F.struct(*fields), "order_day").alias("last")).select("sku", "last.*")
+    lowest = F.least(*prices) if len(prices) > 1 else F.col(prices[0])
+    competitor = F.coalesce(*[F.when(F.col(p) == F.col("their_price"), c.name) for c, p in zip(cfg.competitors, prices, strict=True)])
+    return (
+        latest.withColumn("our_price", round_div("revenue", "units")).withColumn("their_price", lowest.cast(MONEY_TYPE))
+        .where("our_price > their_price").withColumn("competitor", competitor)
+        .withColumn("gap", (F.col("our_price") - F.col("their_price")).cast(MONEY_TYPE))
+        .withColumn("unit_cost", F.when(F.col("without_cost") == 0, round_div("cost", "units")))
+        .withColumn("margin_at_match", (F.col("their_price") - F.col("unit_cost")).cast(MONEY_TYPE))
+        .select("sku", "order_day", "our_price", "competitor", "their_price", "gap", "unit_cost", "margin_at_match",
+                "is_top_search", F.col("estimated_searches").cast(MONEY_TYPE).alias("estimated_searches"))
+    )
+
+
+def reconcile_report_revenue(sold: DataFrame, report: DataFrame, cfg: ReportConfig = DEFAULT) -> DataFrame:
+    """Revenue sold per day and sold SKU beside what the report shows for it.
+
+    ``difference`` is negative where the report loses revenue and positive
+    where it counts some more than once. Missing amounts count as 0.
+    """
+    reported = report.groupBy(F.col("order_day").alias("_day"), F.col("sold_sku").alias("_sold")).agg(
+        F.sum("allocated_revenue").alias("_reported")
+    )
+    zero = F.lit(0).cast(MONEY_TYPE)
+    rows = sold.where(F.col("order_day") >= F.lit(cfg.report_from)).join(
+        reported, (F.col("order_day") == F.col("_day")) & F.col("sold_sku").eqNullSafe(F.col("_sold")), "left"
+    )
+    return rows.select(
+        "order_day", "sold_sku", F.coalesce("revenue", zero).cast(MONEY_TYPE).alias("sold_revenue"),
+        F.coalesce("_reported", zero).cast(MONEY_TYPE).alias("reported_revenue"),
+    ).withColumn("difference", (F.col("reported_revenue") - F.col("sold_revenue")).cast(MONEY_TYPE))

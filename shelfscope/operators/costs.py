@@ -29,23 +29,28 @@ def cost_validity_intervals(changes: DataFrame, cfg: ReportConfig = DEFAULT) ->
 def attach_cost(rows: DataFrame, intervals: DataFrame, quantity_col: str = "quantity") -> DataFrame:
     """Add ``unit_cost`` of the sold SKU valid on the order day, and ``line_cost`` = unit cost x quantity.
 
-    An equi-join on the SKU with a range condition on the day. The non-empty
-    intervals of one SKU never overlap (each ends the day before the next
-    registration starts), so at most one interval holds a day and the join
-    keeps one row per input row without any regrouping.
+    The non-empty intervals of one SKU never overlap (each ends the day before
+    the next registration starts), so at most one holds a day. They are listed
+    by the months they touch and met by SKU and month: a sale is compared with
+    the costs of its month only, however many the SKU has had.
     """
+    months = F.sequence(F.trunc("valid_from", "month"), F.trunc("valid_to", "month"), F.expr("INTERVAL 1 MONTH"))
     iv = (
         intervals.where(F.col("valid_from") <= F.col("valid_to")).select(
             F.col("sku").alias("_c_sku"), F.col("cost").alias("_c_cost"),
-            F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"),
+            F.col("valid_from").alias("_c_from"), F.col("valid_to").alias("_c_to"), F.explode(months).alias("_c_month"),
         )
     )
     out = rows.join(
-        iv, (F.col("sold_sku") == F.col("_c_sku")) & F.col("order_day").between(F.col("_c_from"), F.col("_c_to")), "left"
+        iv,
+        (F.col("sold_sku") == F.col("_c_sku"))
+        & (F.trunc("order_day", "month") == F.col("_c_month"))
+        & F.col("order_day").between(F.col("_c_from"), F.col("_c_to")),
+        "left",
     )
     unit = F.col("_c_cost")
     return (
         out.withColumn("unit_cost", unit.cast("decimal(18,2)"))
         .withColumn("line_cost", (unit * F.col(quantity_col).cast("decimal(20,0)")).cast("decimal(18,2)"))
-        .drop("_c_sku", "_c_cost", "_c_from", "_c_to")
+        .drop("_c_sku", "_c_cost", "_c_from", "_c_to", "_c_month")
     )

@@ -883,3 +883,16 @@ SELECT *,
 FROM per"""
 
 ALL["promo_lift_by_product"] = PROMO_LIFT_BY_PRODUCT
+
+SCORE_MATCH_CANDIDATES = f"""
+WITH ours AS (SELECT DISTINCT sku, description, list_distinct(list_filter(string_split({_norm('description')}, ' '), lambda x: x <> '')) AS w
+              FROM products),
+theirs AS (
+  SELECT DISTINCT their_sku, their_description, url,
+         list_distinct(list_filter(string_split({_norm('their_description')}, ' '), lambda x: x <> '')) AS v
+  FROM product_matches),
+pairs AS (SELECT *, len(list_intersect(w, v)) AS shared FROM ours, theirs WHERE len(w) > 0 AND len(v) > 0)
+SELECT sku, description, their_sku, their_description, url, shared / (len(w) + len(v) - shared) AS score
+FROM pairs WHERE shared / (len(w) + len(v) - shared) >= 0.5"""
+
+ALL["score_match_candidates"] = SCORE_MATCH_CANDIDATES

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfscope.config import DEFAULT
-from shelfscope.operators import competitors as comp
+from shelfscope.operators import analytics, competitors as comp
 from shelfscope.operators import costs, economics, history, orders, promos, search
 from shelfscope.functions.text import normalize_text
 from shelfscope.plans.report import finalize_report
@@ -404,3 +404,39 @@ def test_searches_keep_the_smallest_facility_and_pairs_the_platform_group(spark)
     steps = search.search_demand(spark.createDataFrame(events, SEARCH_SCHEMA), catalog)
     assert {(r.platform, r.platform_group, r.facility_id) for r in steps["latest"].collect()} == {("IOS", "APP", 2), ("ANDROID", "APP", 2)}
     assert [r.platform for r in steps["matched"].collect()] == ["APP"]
+
+
+REPORT = (
+    "sku string, order_day date, sold_sku string, is_pack int, units long, allocated_revenue decimal(18,2), allocated_cost decimal(18,2), "
+    "alfa_current decimal(18,2), beta_current decimal(18,2), is_top_search int, estimated_searches decimal(18,2)"
+)
+
+
+def test_repricing_candidates_use_the_latest_day_with_prices(spark):
+    later = DAY + dt.timedelta(days=1)
+    rows = [
+        ("A", DAY, "A", 0, 1, D("9.00"), D("1.00"), D("1.00"), None, 1, D("5.00")),
+        ("A", later, "A", 0, 1, D("5.00"), D("3.00"), D("4.00"), D("4.00"), 1, D("5.00")),
+        ("A", later, "A", 0, 2, D("9.01"), D("6.00"), None, D("4.50"), 1, D("5.00")),
+        ("A", later + dt.timedelta(days=1), "A", 0, 1, D("9.00"), D("1.00"), None, None, 1, D("5.00")),
+        ("B", DAY, "B", 0, 1, D("5.00"), None, None, D("4.99"), 0, None),
+        ("C", DAY, "C", 0, 1, D("5.00"), None, D("5.00"), None, 0, None),
+        ("D", DAY, "D", 1, 1, D("5.00"), None, D("1.00"), None, 0, None),
+        ("E", DAY, "E", 0, 0, D("5.00"), None, D("1.00"), None, 0, None),
+    ]
+    found = {r.sku: tuple(r)[1:] for r in analytics.repricing_candidates(spark.createDataFrame(rows, REPORT)).collect()}
+    assert found == {
+        "A": (later, D("4.67"), "Alfa", D("4.00"), D("0.67"), D("3.00"), D("1.00"), 1, D("5.00")),
+        "B": (DAY, D("5.00"), "Beta", D("4.99"), D("0.01"), None, None, 0, None),
+    }
+
+
+def test_report_revenue_is_reconciled_by_day_and_sold_sku(spark):
+    sold = [(DAY, "A", D("10.00")), (DAY, "K", D("7.00")), (DAY, None, D("1.00")), (DAY, "N", None), (dt.date(2021, 12, 31), "A", D("1.00"))]
+    report = [("A", DAY, "A", 0, 1, D("6.00")), ("A", DAY, "A", 0, 1, D("6.00")), ("X", DAY, "K", 1, 1, D("3.00")), ("Y", DAY, "K", 1, 1, D("4.00"))]
+    frame = spark.createDataFrame([r + (None,) * 5 for r in report], REPORT)
+    out = analytics.reconcile_report_revenue(spark.createDataFrame(sold, "order_day date, sold_sku string, revenue decimal(18,2)"), frame)
+    assert {r.sold_sku: (r.sold_revenue, r.reported_revenue, r.difference) for r in out.collect()} == {
+        "A": (D("10.00"), D("12.00"), D("2.00")), "K": (D("7.00"), D("7.00"), D("0.00")),
+        None: (D("1.00"), D("0.00"), D("-1.00")), "N": (D("0.00"), D("0.00"), D("0.00")),
+    }
