@@ -73,10 +73,9 @@ class PricingPipeline:
     def daily(self) -> DataFrame:
         return self.daily_from(self.rolled_lines)
 
-    def economics_from(self, daily: DataFrame) -> DataFrame:
+    def priced_from(self, daily: DataFrame) -> DataFrame:
         allocated = economics.allocate_combos(economics.with_month_prices(daily))
-        priced = economics.regular_price_and_discount(allocated, self.cfg)
-        return economics.simulate_regular_price(priced)
+        return economics.regular_price_and_discount(allocated, self.cfg)
 
     @cached_property
     def allocated(self) -> DataFrame:

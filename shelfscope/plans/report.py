@@ -79,7 +79,8 @@ def finalize_report(rows: DataFrame, cfg: ReportConfig = DEFAULT, columns: list[
     return out.distinct()
 
 
-def build_report(pipe: PricingPipeline, with_cost: bool = True, with_search: bool = True, band: bool = True, prices: DataFrame | None = None, economics: DataFrame | None = None) -> DataFrame:
+def build_report(pipe: PricingPipeline, with_cost: bool = True, with_search: bool = True, band: bool = True,
+                 prices: DataFrame | None = None, economics: DataFrame | None = None, top: DataFrame | None = None) -> DataFrame:
     """Economics, look-backs, competitor comparison, finishing, top-search flag.
 
     The look-back windows run right after the simulated-price window, whose
@@ -93,7 +94,7 @@ def build_report(pipe: PricingPipeline, with_cost: bool = True, with_search: boo
     cols = report_columns(cfg, with_cost=with_cost, with_search=False)
     out = finalize_report(rows, cfg, cols)
     if with_search:
-        out = search.flag_top_searched(out, pipe.search["top"])
+        out = search.flag_top_searched(out, pipe.search["top"] if top is None else top)
     return out
 
 

@@ -176,14 +176,28 @@ def test_stored_days_have_few_files(spark, sf0001, store):
     assert len(stored.inputFiles()) <= stored.select("order_day").distinct().count()
 
 
-def test_refresh_after_late_lines_and_a_changed_tier_equals_full_build(spark, sf0001, store):
+def assert_same_report(stored, sources):
+    built = rpt.pricing_comparison_report(sources).checkpoint()
+    stored = stored.select(built.columns)
+    assert stored.exceptAll(built).count() == 0 and built.exceptAll(stored).count() == 0
+
+
+def files_by_day(report) -> dict:
+    rows = report.select("order_day", F.input_file_name().alias("file")).distinct().collect()
+    return {day: {r.file for r in rows if r.order_day == day} for day in {r.order_day for r in rows}}
+
+
+def without_first(table, order: str):
+    """The table without one of its rows."""
+    first = table.orderBy(*[F.col(c).asc_nulls_last() for c in order.split()]).limit(1)
+    return table.exceptAll(first)
+
+
+def test_refresh_equals_a_full_build_after_changes_in_any_table(spark, sf0001, store):
     full = Sources(spark, sf0001)
-    cutoff = "2022-10-25 00:00:00"
-    early = full.replace(
-        order_lines=full.order_lines.where(F.col("loaded_at") < F.lit(cutoff).cast("timestamp_ntz")),
-        customer_tiers=full.customer_tiers.where("month != '2022-07-01'"),
-    )
-    assert publish.publish_pricing_report(early, store, "report").count() > 0
+    late = F.col("loaded_at") >= F.lit("2022-10-25 00:00:00").cast("timestamp_ntz")
+    early = full.replace(order_lines=full.order_lines.where(~late), customer_tiers=full.customer_tiers.where("month != '2022-07-01'"))
+    assert_same_report(publish.publish_pricing_report(early, store, "report"), early)
     first = publish.current_version(store, "report")
 
     # Another session knows nothing but the stored folders.
@@ -191,18 +205,40 @@ def test_refresh_after_late_lines_and_a_changed_tier_equals_full_build(spark, sf
     later.conf.set("spark.sql.session.timeZone", "UTC")
     later.conf.set("spark.sql.shuffle.partitions", "8")
     source, again = Sources(later, sf0001), TableStore(later, store.root)
-    refreshed = publish.refresh_pricing_report_incremental(source, again, "report")
+    assert_same_report(publish.refresh_pricing_report_incremental(source, again, "report"), source)
     second = publish.current_version(again, "report")
     assert second != first
-    rebuilt = PricingPipeline(source).rolled_lines
-    rollup = again.read(f"report_rollup/version={second}", rebuilt.schema).select(rebuilt.columns)
-    assert rollup.exceptAll(rebuilt).count() == 0 and rebuilt.exceptAll(rollup).count() == 0
-    assert refreshed.count() == jobs.pricing_comparison_report(later, sf0001).count()
 
     # Nothing is new, so nothing is written.
-    publish.refresh_pricing_report_incremental(source, again, "report")
+    report = publish.refresh_pricing_report_incremental(source, again, "report")
     assert publish.current_version(again, "report") == second
 
+    # Prices of one day change only that day's rows; all other days keep their files.
+    day = report.where("alfa_current is not null or beta_current is not null").agg(F.min("order_day")).first()[0]
+    before = files_by_day(report)
+    full = full.replace(competitor_scrapes=full.competitor_scrapes.where(F.col("day") != F.lit(day)))
+    after = files_by_day(publish.refresh_pricing_report_incremental(full, store, "report"))
+    assert before.keys() == after.keys() and {d for d in before if before[d] != after[d]} == {day}
+
+    sold = full.order_lines.groupBy("sold_sku").count().orderBy(F.desc("count"), "sold_sku").first()["sold_sku"]
+    ours = F.col("sku") == sold
+    changes = {
+        "products": full.products.withColumn("brand", F.when(ours, "NEW").otherwise(F.col("brand"))),
+        "pack_components": without_first(full.pack_components.distinct(), "pack_sku component_sku"),
+        "promotions": full.promotions.where("day != '2022-06-15'"),
+        "stock_daily": full.stock_daily.where("day != '2022-05-10'"),
+        "cost_changes": full.cost_changes.where(~ours | (F.col("registered_at") < F.lit("2022-06-01").cast("timestamp_ntz"))),
+        "curated_links": without_first(full.curated_links.distinct(), "sku url"),
+        "competitor_scrapes": full.competitor_scrapes.where("day != '2022-08-01'"),
+        "product_matches": without_first(full.product_matches.where("score is not null").distinct(), "sku url"),
+        "app_events": full.app_events.where("event_date != '2022-10-20'"),
+        "sku_catalog": without_first(full.sku_catalog.where("company = 'CASAPE'").distinct(), "sku description"),
+    }
+    for tables in (["products", "app_events", "sku_catalog"], ["pack_components", "promotions", "stock_daily"],
+                   ["cost_changes", "curated_links", "competitor_scrapes", "product_matches"]):
+        full = full.replace(**{t: changes[t] for t in tables})
+        assert_same_report(publish.refresh_pricing_report_incremental(full, store, "report"), full)
+
 
 def test_order_lines_cross_the_network_by_all_their_columns(spark, sf001):
     plan = _plan(PricingPipeline(Sources(spark, sf001)).rolled_lines).splitlines()
