@@ -112,14 +112,14 @@ def stands_near(text_words: Column, words: Column, near: Column, slop: int, shar
     return F.size(F.array_intersect(words, around)) >= F.size(F.array_distinct(words)) * share
 
 
-def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """``doc_id, n_words, n_hit, item_ids, near_item_ids`` for every document.
+def contaminated_documents(docs: DataFrame, benchmark: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """``doc_id, <carried>, n_words, n_hit, item_ids, near_item_ids`` for every document.
 
     ``n_hit`` counts the document's words inside any occurrence of a window;
     ``item_ids`` are the items found, as sorted texts. ``near_item_ids`` are
     those of which the document has a copy, edited or not. ``docs`` has ``doc_id``
-    and ``text``, ``benchmark`` has ``item_id`` and ``text``; other columns are
-    ignored. Null and empty texts have no words and match nothing; an item
+    and ``text``, ``benchmark`` has ``item_id`` and ``text``; ``carried`` columns
+    of ``docs`` are passed through and others ignored. Null and empty texts have no words and match nothing; an item
     with a null id is searched but not listed. Repeated rows of either table
     change nothing for the others. Without documents the result is empty;
     without items nothing is hit.
@@ -140,7 +140,9 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     starts = starts.withColumn("near_items", F.lit(None).cast(near.schema["near_items"].dataType)).unionByName(
         near.withColumn("items", F.lit(None).cast(starts.schema["items"].dataType))
     ).groupBy("doc").agg(F.first("items", True).alias("items"), F.first("near_items", True).alias("near_items"))
-    text = docs.select("doc_id", "text")
+    text = docs.select("doc_id", F.col("text").alias("whole_text"), *[F.col(c).alias(f"carried_{c}") for c in carried if c != "text"])
+    passed = [F.col("whole_text" if c == "text" else f"carried_{c}").alias(f"carried_{c}") for c in carried]
+    back = [F.col(f"carried_{c}").alias(c) for c in carried]
 
     def occurrences(item: Column) -> Column:
         """Positions in the document at which a window of the item begins."""
@@ -170,13 +172,13 @@ def contaminated_documents(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     none = F.array().cast("array<string>")
     return (
         text.join(starts, text["doc_id"].eqNullSafe(starts["doc"]), "left")
-        .select("doc_id", "items", "near_items", words_of(F.col("text")).alias("text_words"))
+        .select("doc_id", *passed, "items", "near_items", words_of(F.col("whole_text")).alias("text_words"))
         .select(
-            "doc_id", F.size("text_words").cast("long").alias("n_words"), F.when(F.col("items").isNotNull(), found).alias("found"),
+            "doc_id", *[f"carried_{c}" for c in carried], F.size("text_words").cast("long").alias("n_words"), F.when(F.col("items").isNotNull(), found).alias("found"),
             F.coalesce(near_ids, none).alias("near_item_ids"),
         )
         .select(
-            "doc_id", "n_words",
+            "doc_id", *back, "n_words",
             F.when(F.col("found").isNotNull(), F.size(F.array_distinct(hit))).otherwise(0).cast("long").alias("n_hit"),
             F.when(F.col("found").isNotNull(), F.array_sort(F.array_distinct(ids))).otherwise(none).alias("item_ids"),
             "near_item_ids",

@@ -112,7 +112,7 @@ def _flat(arrays: list[np.ndarray]) -> pa.Array:
 
 
 def _sketches(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
-    """From ids and texts: ids, nodes and band keys."""
+    """From ids, texts and their hashes: ids, hashes, nodes and band keys."""
     for batch in batches:
         for part in slices(batch, "text"):
             sets = shingle_sets(part.column(1))
@@ -123,7 +123,7 @@ def _sketches(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.Re
             values = np.array([min_hashes(x, bands.values) for x in sets], np.uint32)
             ends = np.concatenate([[0], np.cumsum(some) * bands.count]).astype(np.int32)
             keys = pa.ListArray.from_arrays(ends, bands.keys(values).astype(np.int64).ravel())
-            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(nodes, mask=~some), keys], ["id", "node", "keys"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(nodes, mask=~some), keys], ["id", "own", "node", "keys"])
 
 
 def _sets(batches: Iterator[pa.RecordBatch], bands: Bands) -> Iterator[pa.RecordBatch]:
@@ -227,11 +227,14 @@ def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     names no class unless all ids of a class are null. An empty table gives an
     empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    sketches = texts.mapInArrow(partial(_sketches, bands=bands), "id long, node long, keys array<long>").checkpoint()
+    # An id may be missing or stand on several texts; with a hash of the text it names one.
+    text = F.col("text").cast("string")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("own"))
+    sketches = texts.mapInArrow(partial(_sketches, bands=bands), "id long, own long, node long, keys array<long>").checkpoint()
     nodes = (
         sketches.filter("node is not null").groupBy("node")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies")).checkpoint()
+        .agg(F.min("id").alias("first_id"), F.min_by("own", F.struct(F.col("id").isNull(), "id", "own")).alias("first_own"), F.count("*").alias("copies"))
+        .checkpoint()
     )
 
     blocks = connected_components(_ties(sketches)).withColumnRenamed("component", "block").checkpoint()
@@ -240,10 +243,10 @@ def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     tiles = blocks.groupBy("block").agg(F.ceil(F.count("*") / TILE).cast("int").alias("tiles")).checkpoint()
     placed = (
         blocks.join(tiles, "block").join(nodes, "node")
-        .select("block", F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"), "tiles", "node", "copies", "first_id")
+        .select("block", F.pmod(F.xxhash64("node"), "tiles").cast("int").alias("tile"), "tiles", "node", "copies", "first_id", "first_own")
     )
     sets = (
-        placed.join(texts.withColumnRenamed("id", "first_id"), "first_id")
+        placed.join(texts, (F.col("own") == F.col("first_own")) & F.col("id").eqNullSafe(F.col("first_id")))
         .select("block", "tile", "tiles", "node", "copies", "text")
         .mapInArrow(partial(_sets, bands=bands), "block long, tile int, tiles int, node long, copies long, hashes binary, shingles binary")
         .dropDuplicates(["node"])

@@ -21,7 +21,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .batches import whole_groups
@@ -35,6 +35,8 @@ REACH = 2**23
 _PLACE = np.uint64(2**24 - 1)
 #: Symbols of 8 bytes that the quicksort looks at before the trie takes over.
 SHALLOW = 4
+#: Repeated ids are sent to all executors up to this number; more meet the texts in a shuffle.
+BROADCAST_IDS = 2_000_000
 
 
 def cut_pieces(raw: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -89,10 +91,10 @@ def _pieces(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
                     found.append((hashes, content_ids(text, first, windows, length), first + at - offsets[i], windows))
             if rows:
                 columns = [np.concatenate(x) for x in zip(*found, strict=True)]
-                ids = part.column(0).take(pa.array(np.concatenate(rows)))
+                ids, own = (part.column(k).take(pa.array(np.concatenate(rows))) for k in (0, 2))
                 yield pa.RecordBatch.from_arrays(
-                    [*map(pa.array, columns[:2]), ids, pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int32())],
-                    ["hash", "content", "doc", "at", "windows"],
+                    [*map(pa.array, columns[:2]), ids, own, pa.array(columns[2], pa.int32()), pa.array(columns[3], pa.int32())],
+                    ["hash", "content", "doc", "own", "at", "windows"],
                 )
 
 
@@ -186,10 +188,10 @@ def _repeats(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
         repeated = np.sort(order[same])
         if repeated.size:
             yield pa.RecordBatch.from_arrays(
-                [rows.column("doc").combine_chunks().take(pa.array(piece[repeated])),
+                [*(rows.column(c).combine_chunks().take(pa.array(piece[repeated])) for c in ("doc", "own")),
                  pa.array(np.asarray(rows.column("at"))[piece[repeated]] + inside[repeated], pa.int32()),
                  pa.array(np.ones(repeated.size, np.int32))],
-                ["doc", "at", "windows"],
+                ["doc", "own", "at", "windows"],
             )
 
 
@@ -198,27 +200,32 @@ def _piece_bytes(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.
     for batch in batches:
         for part in slices(batch, "text"):
             raw, offsets = text_bytes(part.column(1))
-            places = part.column(2)
+            places = part.column(3)
             hashes, at, windows = (np.asarray(x) for x in places.flatten().flatten())
             row = np.repeat(np.arange(part.num_rows), np.diff(np.asarray(places.offsets)))
             begins = offsets[row] + at
             found = [raw[a:b].tobytes() for a, b in zip(begins, begins + windows + length - 1, strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes), part.column(0).take(pa.array(row)), pa.array(at), pa.array(found, pa.binary())],
-                ["hash", "doc", "at", "bytes"],
+                [pa.array(hashes), part.column(0).take(pa.array(row)), part.column(2).take(pa.array(row)), pa.array(at), pa.array(found, pa.binary())],
+                ["hash", "doc", "own", "at", "bytes"],
             )
 
 
 def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """From texts and the ``places`` (at, windows) of repeated windows: what is removed and what stays."""
+    """From texts and the ``places`` (at, windows) of repeated windows: what is removed and what stays.
+
+    Of a row marked as ``repeat`` every window stands earlier.
+    """
     for batch in batches:
         for part in slices(batch, "text"):
             raw, offsets = text_bytes(part.column(1))
             rows = []
-            for i, places in enumerate(part.column(2)):
+            for i, (places, repeat) in enumerate(zip(part.column(2), part.column(3).to_pylist(), strict=True)):
                 text = raw[offsets[i] : offsets[i + 1]]
                 change = np.zeros(text.size + 1, np.int64)
-                if places.is_valid:
+                if repeat and text.size >= length:
+                    change[0] = 1
+                elif places.is_valid:
                     at, windows = (np.asarray(x) for x in places.values.flatten())
                     np.add.at(change, at, 1)
                     np.add.at(change, at + windows + length - 1, -1)
@@ -234,6 +241,21 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             )
 
 
+def _told_apart(texts: DataFrame) -> DataFrame:
+    """Add ``own``, which tells texts of one ``doc`` apart: a hash of the text where an id is missing or repeated, else 0.
+
+    Ids are unique as a rule, and then every piece can do without a hash.
+    """
+    repeated = texts.groupBy("doc").count().filter("count > 1").select(F.col("doc").alias("twice")).checkpoint()
+    n = repeated.count()
+    if not n:
+        return texts.withColumn("own", F.lit(0).cast("long"))
+    marked = texts.join(F.broadcast(repeated) if n <= BROADCAST_IDS else repeated, F.col("doc").eqNullSafe(F.col("twice")), "left")
+    # A missing id meets itself as null, which looks like no match, so it is marked here.
+    own = F.when(F.col("twice").isNotNull() | F.col("doc").isNull(), F.xxhash64("text")).otherwise(0)
+    return marked.select("doc", "text", own.cast("long").alias("own"))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """``doc_id, n_bytes, n_removed, n_spans, kept_sha256, kept`` for every document.
 
@@ -242,36 +264,50 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     the same one. Strings are those of the input, never of what is left, and
     don't cross documents. ``kept`` has the remaining bytes, which may end
     inside a character, and ``n_spans`` counts the removed runs. Null texts are
-    empty; texts shorter than ``length`` stay whole. ``doc_id`` is a long that
-    tells the rows apart; rows without one are searched as one document that
-    comes first. An empty table gives an empty result.
+    empty; texts shorter than ``length`` stay whole. ``doc_id`` is a
+    long. Texts without one come first; different texts of one id are documents
+    of their own in a fixed order, and of rows that repeat both id and text the
+    first counts as earlier. An empty table gives an empty result.
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text"))
+    texts = _told_apart(docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")))
     pieces = texts.mapInArrow(
-        partial(_pieces, length=length), "hash long, content long, doc long, at int, windows int"
+        partial(_pieces, length=length), "hash long, content long, doc long, own long, at int, windows int"
     )
-    same_hash = Window.partitionBy("hash").orderBy("content", "doc", "at")
+    place = F.struct("doc", "own", "at")
+    same_hash = Window.partitionBy("hash").orderBy("content", "doc", "own", "at")
     everything = same_hash.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    same_content = Window.partitionBy("hash", "content").orderBy("doc", "own", "at")
     shared = (
-        pieces.withColumn("again", F.coalesce(F.lag("content").over(same_hash) == F.col("content"), F.lit(False)))
-        .withColumn("others", F.first("content").over(everything) != F.last("content").over(everything))
-        .filter("again or others").select("hash", "doc", "at", "windows", "again").checkpoint()
+        pieces.withColumn("others", F.first("content").over(everything) != F.last("content").over(everything))
+        .withColumn("again", ~F.first(place).over(same_content).eqNullSafe(place))
+        .filter("again or others").select("hash", "doc", "own", "at", "windows", "again").checkpoint()
     )
 
     def at_texts(places: DataFrame, *columns: str) -> DataFrame:
-        return places.groupBy(F.col("doc").alias("in_doc")).agg(F.collect_list(F.struct(*columns)).alias("places"))
+        """The places of each text, once each, though a repeated row has brought them in several times."""
+        return places.groupBy(F.col("doc").alias("in_doc"), F.col("own").alias("in_own")).agg(
+            F.collect_set(F.struct(*columns)).alias("places")
+        )
+
+    def same_text(places: DataFrame) -> Column:
+        return texts["doc"].eqNullSafe(places["in_doc"]) & (texts["own"] == places["in_own"])
 
     unsure = at_texts(shared.filter("not again"), "hash", "at", "windows")
+    row = Window.partitionBy("doc", "own").orderBy("own")
     windows = (
-        texts.join(unsure, texts["doc"].eqNullSafe(unsure["in_doc"])).select("doc", "text", "places")
-        .mapInArrow(partial(_piece_bytes, length=length), "hash long, doc long, at int, bytes binary")
-        .repartition("hash").sortWithinPartitions("hash", "doc", "at")
-        .mapInArrow(partial(_repeats, length=length), "doc long, at int, windows int")
+        texts.join(unsure, same_text(unsure)).withColumn("row", F.row_number().over(row)).filter("row = 1")
+        .select("doc", "text", "own", "places")
+        .mapInArrow(partial(_piece_bytes, length=length), "hash long, doc long, own long, at int, bytes binary")
+        .repartition("hash").sortWithinPartitions("hash", "doc", "own", "at")
+        .mapInArrow(partial(_repeats, length=length), "doc long, own long, at int, windows int")
     )
-    removed = at_texts(shared.filter("again").select("doc", "at", "windows").union(windows), "at", "windows")
-    return texts.join(removed, texts["doc"].eqNullSafe(removed["in_doc"]), "left").select("doc", "text", "places").mapInArrow(
-        partial(_cut_out, length=length),
-        "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
+    removed = at_texts(shared.filter("again").select("doc", "own", "at", "windows").union(windows), "at", "windows")
+    return (
+        texts.join(removed, same_text(removed), "left").withColumn("repeat", F.row_number().over(row) > 1)
+        .select("doc", "text", "places", "repeat").mapInArrow(
+            partial(_cut_out, length=length),
+            "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
+        )
     )

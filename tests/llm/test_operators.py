@@ -264,3 +264,15 @@ def test_repeated_paragraphs(spark, nothing):
     assert found == {(1, 1, 1, 1, 2, False), (2, 0, 1, 1, 2, True), (6, 0, 1, 1, 2, True)}
     assert by_id(paragraphs.without_repeats(docs), "text")[2] == ("short line",)
     assert paragraphs.repeated_paragraphs(nothing).count() == 0
+
+
+def test_texts_with_repeated_or_missing_ids_are_told_apart(spark):
+    a, b, near = (" ".join(prose(i, 60)) for i in (1, 2, 3))
+    rows = [(1, a), (1, a), (1, b), (2, a), (None, near), (None, near), (None, f"{near} more"), (3, b[:99]), (3, b[:99])]
+    found = suffixes.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    kept = [bytes(x.kept).decode() for x in found]
+    assert len(found) == len(rows)
+    assert sorted(x for x in kept if len(x) > 99) == sorted([a, b, near]) or sorted(x for x in kept if len(x) > 99) == sorted([a, b, f"{near} more"])
+    assert kept.count(b[:99]) == 2
+    classes = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(x.n_links for x in classes if x.doc_id is None) == [2, 2, 2]
