@@ -15,10 +15,17 @@ from shelfscope.llm import contamination, jobs, language, mixing, sharding, simi
 from shelfscope.plans.store import checkpoint_root, run_id
 
 
-def _keep(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The documents whose id is in the one column of ``ids``; equal rows stay once."""
-    kept = ids.toDF("kept_id")
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi").dropDuplicates(["doc_id", "text"])
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The stored documents as ``doc_id``, ``text`` and ``row``, all other columns with the id they came with.
+
+    Rows are told apart by file and place, since ids may be missing or repeated.
+    """
+    place = F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    return docs.select(place.alias("doc_id"), "text", F.struct(*[docs[c] for c in docs.columns if c != "text"]).alias("row"))
+
+
+def _as_stored(numbered: DataFrame, columns: list[str]) -> DataFrame:
+    return numbered.select(*[F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in columns])
 
 
 def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
@@ -28,15 +35,17 @@ def known_language(spark: SparkSession, docs: DataFrame, location: str) -> DataF
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
-    """The first document of every near-duplicate class."""
-    classes = similarity.near_duplicates(docs)
-    return _keep(docs, classes.filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).select("doc_id"))
+    """One document of every near-duplicate class."""
+    rows = _numbered(docs)
+    first = similarity.near_duplicates(rows).filter("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
+    return _as_stored(rows.join(first, F.col("doc_id") == F.col("kept_id"), "left_semi"), docs.columns)
 
 
 def uncontaminated(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
     """Documents in which no benchmark passage stands, edited or not."""
-    found = contamination.contaminated_documents(docs, spark.read.parquet(f"{location}/benchmark.parquet"))
-    return _keep(docs, found.filter("n_hit = 0 and size(near_item_ids) = 0").select("doc_id"))
+    benchmark = spark.read.parquet(f"{location}/benchmark.parquet")
+    found = contamination.contaminated_documents(_numbered(docs), benchmark, ("text", "row"))
+    return _as_stored(found.filter("n_hit = 0 and size(near_item_ids) = 0"), docs.columns)
 
 
 def mixed(spark: SparkSession, docs: DataFrame, location: str) -> DataFrame:
