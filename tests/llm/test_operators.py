@@ -135,7 +135,35 @@ def test_edited_benchmark_passages_are_dropped_and_clean_documents_stay(spark, t
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = by_id(contamination.contaminated_documents(docs, spark.createDataFrame(items, "item_id long, text string")), "n_hit", "near_item_ids")
     assert found == {i: (0, [str(i)] if i < 5 else []) for i in range(60)}
-    assert sorted(by_id(corpus_pipeline.uncontaminated(spark, docs, str(tmp_path)))) == list(range(5, 60))
+    docs.write.parquet(str(tmp_path / "documents"))
+    stored = spark.read.parquet(str(tmp_path / "documents"))
+    assert sorted(by_id(corpus_pipeline.uncontaminated(spark, stored, str(tmp_path)))) == list(range(5, 60))
+
+
+def test_pipeline_stages_judge_each_row_by_its_own_text(spark, tmp_path):
+    """Clean and contaminated rows, and copies and others, that share an id or have none."""
+    item, clean, other = (" ".join(prose(k, 40)) for k in (1, 2, 3))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = [(i, t, "en") for i in (7, None) for t in (clean, f"{other} {item}")] + [(7, clean, "en"), (None, None, None), (8, "", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, row string").coalesce(1).write.parquet(str(tmp_path / "documents"))
+    docs = spark.read.parquet(str(tmp_path / "documents"))
+    kept = corpus_pipeline.uncontaminated(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.filter(~F.coalesce(F.col("text").contains(item), F.lit(False))).collect()))
+    once = [x.text for x in corpus_pipeline.one_of_each(spark, docs, str(tmp_path)).collect()]
+    assert sorted(once, key=str) == sorted([clean, f"{other} {item}", None, ""], key=str)
+
+
+def test_pipeline_runs_from_documents_to_shards(spark, tmp_path):
+    """Made-up documents in two made-up languages: one copy, one benchmark passage and one text without words go."""
+    letters, item = {"aa": ["kra", "tuk", "zim"], "bb": ["élo", "mia", "suo"]}, " ".join(["tuk" + x for x in prose(5, 30)])
+    texts = [(i, " ".join("".join(random.Random(f"{i} {k}").choices(letters[("aa", "bb")[i % 2]], k=3)) for k in range(60)), ("aa", "bb")[i % 2]) for i in range(80)]
+    rows = [(i, t, lang, "s", len(t)) for i, t, lang in texts] + [(100, texts[4][1], "aa", "s", 1), (101, f"{texts[6][1][:80]} {item}", "aa", "s", 1), (102, "123 !", "aa", "s", 1)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long").write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    out = corpus_pipeline.run(spark, str(tmp_path))
+    found = {x.text for x in out.collect()}
+    assert {t for _, t, _ in texts} == found and {"shard", "slot"} <= set(out.columns)
 
 
 def test_license_names_and_notices(spark, docs, nothing):
