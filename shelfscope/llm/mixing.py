@@ -148,7 +148,8 @@ def training_order(docs: DataFrame, plan: Curriculum = Curriculum()) -> DataFram
     """
     # Rows find their readings by 128 bits of all their values. Equal rows pool theirs.
     columns = [docs[c] for c in docs.columns]
-    key = F.struct(F.xxhash64(*columns).alias("a"), F.xxhash64(F.lit("order"), *columns).alias("b"))
+    values = [*columns, *[c.isNull() for c in columns]]  # the hash alone skips nulls, wherever they stand
+    key = F.struct(F.xxhash64(*values).alias("a"), F.xxhash64(F.lit("order"), *values).alias("b"))
     share = F.when(F.col("size") > 0, F.round(F.col("taken") / F.col("size"))).otherwise(0).cast("int")
     readings = _placed(docs, plan, key).select(
         F.col("carried_0").alias("key"), F.explode(F.slice("positions", F.lit(1), share)).alias("read_at")

@@ -304,3 +304,9 @@ def test_texts_with_repeated_or_missing_ids_are_told_apart(spark):
     assert kept.count(b[:99]) == 2
     classes = similarity.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted(x.n_links for x in classes if x.doc_id is None) == [2, 2, 2]
+
+
+def test_training_order_tells_rows_apart_by_where_their_nulls_stand(spark):
+    rows = [(1, "some words here", "s", "x", None), (1, "some words here", "s", None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, note string")
+    assert sorted(map(tuple, mixing.training_order(docs).collect()), key=str) == sorted(rows, key=str)
