@@ -278,10 +278,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     place = F.struct("doc", "own", "at")
     same_hash = Window.partitionBy("hash").orderBy("content", "doc", "own", "at")
     everything = same_hash.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    same_content = Window.partitionBy("hash", "content").orderBy("doc", "own", "at")
+    # Where a content begins, its first place is noted; the rows after it look back to that. One shuffle serves it all.
+    begins = ~F.lag("content").over(same_hash).eqNullSafe(F.col("content"))
+    first_place = F.last("begin", ignorenulls=True).over(same_hash.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     shared = (
         pieces.withColumn("others", F.first("content").over(everything) != F.last("content").over(everything))
-        .withColumn("again", ~F.first(place).over(same_content).eqNullSafe(place))
+        .withColumn("begin", F.when(begins, place)).withColumn("again", ~first_place.eqNullSafe(place))
         .filter("again or others").select("hash", "doc", "own", "at", "windows", "again").checkpoint()
     )
 
