@@ -241,19 +241,23 @@ def _cut_out(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Reco
             )
 
 
-def _told_apart(texts: DataFrame) -> DataFrame:
-    """Add ``own``, which tells texts of one ``doc`` apart: a hash of the text where an id is missing or repeated, else 0.
+def _told_apart(docs: DataFrame) -> DataFrame:
+    """``doc_id, text, doc, own``: the last two name a text, and neither is null.
 
-    Ids are unique as a rule, and then every piece can do without a hash.
+    ``doc`` is the id, or the smallest long where it is missing. ``own`` is a
+    hash of the text where several rows have one ``doc``, else 0: ids are unique
+    as a rule, and then every piece can do without a hash.
     """
+    first = F.lit(-(2**63)).cast("long")
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = texts.withColumn("doc", F.coalesce("doc_id", first))
     repeated = texts.groupBy("doc").count().filter("count > 1").select(F.col("doc").alias("twice")).checkpoint()
     n = repeated.count()
     if not n:
         return texts.withColumn("own", F.lit(0).cast("long"))
-    marked = texts.join(F.broadcast(repeated) if n <= BROADCAST_IDS else repeated, F.col("doc").eqNullSafe(F.col("twice")), "left")
-    # A missing id meets itself as null, which looks like no match, so it is marked here.
-    own = F.when(F.col("twice").isNotNull() | F.col("doc").isNull(), F.xxhash64("text")).otherwise(0)
-    return marked.select("doc", "text", own.cast("long").alias("own"))
+    marked = texts.join(F.broadcast(repeated) if n <= BROADCAST_IDS else repeated, F.col("doc") == F.col("twice"), "left")
+    own = F.when(F.col("twice").isNotNull(), F.xxhash64("text")).otherwise(0)
+    return marked.withColumn("own", own.cast("long")).drop("twice")
 
 
 def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
@@ -271,8 +275,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """
     if length < 2 * GRAM:
         raise ValueError(f"length must be at least {2 * GRAM}")
-    texts = _told_apart(docs.select(F.col("doc_id").cast("long").alias("doc"), F.col("text").cast("string").alias("text")))
-    pieces = texts.mapInArrow(
+    texts = _told_apart(docs)
+    pieces = texts.select("doc", "text", "own").mapInArrow(
         partial(_pieces, length=length), "hash long, content long, doc long, own long, at int, windows int"
     )
     place = F.struct("doc", "own", "at")
@@ -294,9 +298,10 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         )
 
     def same_text(places: DataFrame) -> Column:
-        return texts["doc"].eqNullSafe(places["in_doc"]) & (texts["own"] == places["in_own"])
+        return (texts["doc"] == places["in_doc"]) & (texts["own"] == places["in_own"])
 
     unsure = at_texts(shared.filter("not again"), "hash", "at", "windows")
+    # Dealt out like the joins before it, so the texts are not shuffled again.
     row = Window.partitionBy("doc", "own").orderBy("own")
     windows = (
         texts.join(unsure, same_text(unsure)).withColumn("row", F.row_number().over(row)).filter("row = 1")
@@ -308,7 +313,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     removed = at_texts(shared.filter("again").select("doc", "own", "at", "windows").union(windows), "at", "windows")
     return (
         texts.join(removed, same_text(removed), "left").withColumn("repeat", F.row_number().over(row) > 1)
-        .select("doc", "text", "places", "repeat").mapInArrow(
+        .select("doc_id", "text", "places", "repeat").mapInArrow(
             partial(_cut_out, length=length),
             "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary",
         )
