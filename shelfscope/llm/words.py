@@ -67,16 +67,17 @@ def slices(batch: pa.RecordBatch, column: str, most: int = SLICE_BYTES) -> Itera
 TOKEN_CODE = np.where((_BYTE == 32) | ((_BYTE >= 9) & (_BYTE <= 13)), 0, np.maximum(_BYTE, 1)).astype(np.uint8)
 
 
-def word_hashes(texts: pa.Array, codes: np.ndarray = WORD_CODE) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words in order, and the ``n + 1`` offsets of each text's words.
+def words_at(texts: pa.Array, codes: np.ndarray = WORD_CODE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Hashes of all words in order, the ``n + 1`` offsets of each text's words, and the bytes where words begin and end.
 
     ``codes`` gives each byte its code within a word, 0 for those between words.
+    Bytes are counted as in ``text_bytes``.
     """
     raw, offsets = text_bytes(texts)
     code = codes[raw]
     at = np.flatnonzero(code)
     if not at.size:
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64), at, at
     new = np.ones(at.size, bool)
     new[1:] = np.diff(at) > 1
     new[np.searchsorted(at, offsets[:-1][(offsets[:-1] <= at[-1])])] = True
@@ -85,7 +86,12 @@ def word_hashes(texts: pa.Array, codes: np.ndarray = WORD_CODE) -> tuple[np.ndar
     place = np.arange(at.size) - np.repeat(first, lengths)
     powers = np.cumprod(np.full(int(lengths.max()), _BASE))
     hashes = mix(np.add.reduceat((code[at].astype(np.uint64) + np.uint64(1)) * powers[place], first))
-    return hashes, np.searchsorted(at[first], offsets)
+    return hashes, np.searchsorted(at[first], offsets), at[first], at[first] + lengths
+
+
+def word_hashes(texts: pa.Array, codes: np.ndarray = WORD_CODE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words in order, and the ``n + 1`` offsets of each text's words."""
+    return words_at(texts, codes)[:2]
 
 
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:

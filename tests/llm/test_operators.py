@@ -5,8 +5,10 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ import corpus_pipeline
 from shelfscope.llm import (
     contamination, jobs, language, licenses, mixing, paragraphs, quality, search, sharding, similarity, suffixes,
 )
+from shelfscope.llm.words import word_hashes
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 SCHEMA = "doc_id long, text string, lang string, source string, node string, size string, shard string"
@@ -285,13 +288,48 @@ def test_toxic_documents_are_not_drawn(spark, tmp_path):
 
 
 def test_repeated_paragraphs(spark, nothing):
-    passage, other = " ".join(prose(1, 55)), " ".join(prose(2, 40))
-    rows = [(1, f"{other}\n{passage}"), (2, f"{passage} end\nshort line"), (3, " ".join(prose(3, 50))), (4, None), (5, "short line"), (6, passage)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    found = {tuple(x) for x in paragraphs.repeated_paragraphs(docs).collect()}
-    assert found == {(1, 1, 1, 1, 2, False), (2, 0, 1, 1, 2, True), (6, 0, 1, 1, 2, True)}
-    assert by_id(paragraphs.without_repeats(docs), "text")[2] == ("short line",)
-    assert paragraphs.repeated_paragraphs(nothing).count() == 0
+    """Made-up passages that stand on a line of their own, are wrapped, embedded or edited, or share an id or have none."""
+    passage, other = prose(1, 55), prose(2, 40)
+    wrapped = "\n".join(" ".join(passage[k : k + 7]) for k in range(0, 55, 7))
+    inside = " ".join(prose(4, 30) + passage + prose(5, 30))
+    rows = [(1, " ".join(other) + "\n" + " ".join(passage)), (2, wrapped.upper()), (3, " ".join(prose(3, 400))), (4, None), (5, "short line"),
+            (6, inside), (6, " ".join(prose(7, 50))), (None, " ".join(prose(8, 10) + passage)), (None, " ".join(prose(9, 60))), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    found = paragraphs.repeated_paragraphs(docs).collect()
+    assert {x.doc_id for x in found} == {1, 2, 6, None} and {x.class_doc_id for x in found} == {1}
+    assert all(x.removed == (x.doc_id != 1) and x.n_links == 3 for x in found)
+    left = Counter(w for x in paragraphs.without_repeats(docs).collect() for w in words(x.text))
+    whole = Counter(w for _, t in rows for w in words(t))
+    assert set(left) == set(whole) and sum(whole.values()) - sum(left.values()) >= 3 * 20
+    assert paragraphs.repeated_paragraphs(nothing).count() == 0 and paragraphs.without_repeats(nothing).count() == 0
+
+
+def test_repeated_paragraphs_are_those_of_all_pairs(docs):
+    """Against exact sets of all paragraphs; the links between different ones follow the same limit of similarity."""
+    place, sets = {}, {}
+    for i, t in enumerate(texts()):
+        w = words(t)
+        hashes, offsets = word_hashes(pa.array([t or ""]))
+        for k in paragraphs.paragraph_starts(hashes).tolist():
+            run = w[k : k + paragraphs.PARAGRAPH_WORDS]
+            place[i * 3, k] = tuple(run)
+            sets[tuple(run)] = {tuple(run[j : j + 5]) for j in range(len(run) - 4)}
+    copies = Counter(place.values())
+    links = {a: sum(copies[b] for b in sets if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])) - 1 for a in sets}
+    expected = {(*at, links[run]) for at, run in place.items() if links[run]}
+    found = {(x.doc_id, x.first_word, x.n_links) for x in paragraphs.repeated_paragraphs(docs).collect()}
+    assert len(found & expected) >= 0.95 * len(expected) and {x[:2] for x in found} <= {x[:2] for x in expected}
+
+
+def test_every_passage_of_fifty_words_has_a_common_paragraph():
+    for seed in range(300):
+        passage = prose(seed, 50)
+        cut = []
+        for k in (1, 2):
+            w = prose(1000 * k + seed, 17 * k) + passage + prose(3000 * k + seed, 40)
+            starts = paragraphs.paragraph_starts(word_hashes(pa.array([" ".join(w)]))[0])
+            cut.append({tuple(w[i : i + paragraphs.PARAGRAPH_WORDS]) for i in starts})
+        assert cut[0] & cut[1]
 
 
 def test_texts_with_repeated_or_missing_ids_are_told_apart(spark):
