@@ -79,6 +79,12 @@ def min_hashes(shingles: np.ndarray, count: int) -> np.ndarray:
     return least
 
 
+def min_hashes_of_runs(sets: np.ndarray, count: int) -> np.ndarray:
+    """As ``min_hashes``, for many sets of one size at once, a row each."""
+    short = (sets >> np.uint64(32)).astype(np.uint32)
+    return np.stack([(short * _FACTORS[k] + _SHIFTS[k]).min(axis=1) for k in range(count)], axis=1)
+
+
 def set_ids(sets: list[np.ndarray]) -> np.ndarray:
     """64 bits for each set, none of them empty, that equal sets share."""
     if not sets:

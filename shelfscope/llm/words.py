@@ -94,6 +94,22 @@ def word_hashes(texts: pa.Array, codes: np.ndarray = WORD_CODE) -> tuple[np.ndar
     return words_at(texts, codes)[:2]
 
 
+def _weights(width: int) -> np.ndarray:
+    """A factor for each place of a run of words."""
+    return np.resize(_PLACES, width) * (np.arange(width, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
+
+
+def shingle_runs(hashes: np.ndarray, width: int = SHINGLE_WORDS) -> np.ndarray:
+    """A hash of the ``width`` words from each word on, 0 where fewer are left."""
+    places = _weights(width)
+    runs = np.zeros(hashes.size, np.uint64)
+    if hashes.size >= width:
+        for k in range(width):
+            runs[: hashes.size - width + 1] += hashes[k : hashes.size - width + 1 + k] * places[k]
+        runs = mix(runs)
+    return runs
+
+
 def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray]:
     """For each text the sorted distinct hashes of its runs of ``width`` words.
 
@@ -101,19 +117,13 @@ def shingle_sets(texts: pa.Array, width: int = SHINGLE_WORDS) -> list[np.ndarray
     """
     hashes, offsets = word_hashes(texts)
     n = np.diff(offsets)
-    places = np.resize(_PLACES, width)
-    places = places * (np.arange(width, dtype=np.uint64) * np.uint64(2) + np.uint64(1))
-    runs = np.zeros(hashes.size, np.uint64)
-    if hashes.size >= width:
-        for k in range(width):
-            runs[: hashes.size - width + 1] += hashes[k : hashes.size - width + 1 + k] * places[k]
-        runs = mix(runs)
+    runs = shingle_runs(hashes, width)
     out = []
     for i, count in enumerate(n):
         if count >= width:
             out.append(np.unique(runs[offsets[i] : offsets[i + 1] - width + 1]))
         elif count:
-            out.append(mix((hashes[offsets[i] : offsets[i + 1]] * places[:count]).sum(keepdims=True) + np.uint64(count)))
+            out.append(mix((hashes[offsets[i] : offsets[i + 1]] * _weights(width)[:count]).sum(keepdims=True) + np.uint64(count)))
         else:
             out.append(np.empty(0, np.uint64))
     return out

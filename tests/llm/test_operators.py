@@ -297,28 +297,36 @@ def test_repeated_paragraphs(spark, nothing):
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     found = paragraphs.repeated_paragraphs(docs).collect()
     assert {x.doc_id for x in found} == {1, 2, 6, None} and {x.class_doc_id for x in found} == {1}
-    assert all(x.removed == (x.doc_id != 1) and x.n_links == 3 for x in found)
+    assert all(x.removed == (x.doc_id != 1) and x.n_places == 4 for x in found)
     left = Counter(w for x in paragraphs.without_repeats(docs).collect() for w in words(x.text))
     whole = Counter(w for _, t in rows for w in words(t))
     assert set(left) == set(whole) and sum(whole.values()) - sum(left.values()) >= 3 * 20
     assert paragraphs.repeated_paragraphs(nothing).count() == 0 and paragraphs.without_repeats(nothing).count() == 0
 
 
-def test_repeated_paragraphs_are_those_of_all_pairs(docs):
-    """Against exact sets of all paragraphs; the links between different ones follow the same limit of similarity."""
+def test_repeated_paragraphs_are_those_of_all_pairs(spark):
+    """Against exact sets of all paragraphs; thirty made-up texts also stand cut off, with another last word."""
+    base = texts() + [" ".join(prose(500 + i, 25)) for i in range(30)]
+    base += [" ".join(t.split()[:k]) + " edited" for t in base[-30:] for k in range(19, 25)]
     place, sets = {}, {}
-    for i, t in enumerate(texts()):
+    for i, t in enumerate(base):
         w = words(t)
-        hashes, offsets = word_hashes(pa.array([t or ""]))
-        for k in paragraphs.paragraph_starts(hashes).tolist():
-            run = w[k : k + paragraphs.PARAGRAPH_WORDS]
-            place[i * 3, k] = tuple(run)
-            sets[tuple(run)] = {tuple(run[j : j + 5]) for j in range(len(run) - 4)}
-    copies = Counter(place.values())
-    links = {a: sum(copies[b] for b in sets if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])) - 1 for a in sets}
-    expected = {(*at, links[run]) for at, run in place.items() if links[run]}
-    found = {(x.doc_id, x.first_word, x.n_links) for x in paragraphs.repeated_paragraphs(docs).collect()}
-    assert len(found & expected) >= 0.95 * len(expected) and {x[:2] for x in found} <= {x[:2] for x in expected}
+        for k in paragraphs.paragraph_starts(word_hashes(pa.array([t or ""]))[0]).tolist():
+            run = tuple(w[k : k + paragraphs.PARAGRAPH_WORDS])
+            place[i, k] = run
+            sets[run] = {run[j : j + 5] for j in range(len(run) - 4)}
+    classes = {run: run for run in sets}
+    for a in sets:
+        for b in sets:
+            if a < b and a[:2] == b[:2] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+                old, new = classes[a], classes[b]
+                classes = {run: new if c == old else c for run, c in classes.items()}
+    sizes = Counter(classes[run] for run in place.values())
+    first = {c: min(at for at, run in place.items() if classes[run] == c) for c in sizes}
+    expected = {(*at, *first[classes[run]], sizes[classes[run]], at != first[classes[run]]) for at, run in place.items() if sizes[classes[run]] > 1}
+    assert sum(len({run for run in sets if classes[run] == c}) > 1 for c in sizes) > 10
+    found = {tuple(x) for x in paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(base)), "doc_id long, text string")).collect()}
+    assert len(found & expected) >= 0.97 * len(expected) and {x[:2] for x in found} <= {x[:2] for x in expected}
 
 
 def test_every_passage_of_fifty_words_has_a_common_paragraph():
