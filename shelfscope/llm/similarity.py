@@ -267,15 +267,17 @@ def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     links = pairs.mapInArrow(partial(_compare, bands=bands), "node long, root long, linked long").checkpoint()
 
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).checkpoint()
-    named = classes.join(nodes, "node").groupBy("component").agg(F.min("first_id").alias("class_id"))
+    # Tables that grow with the corpus meet in sorted shuffles: just below the limit for broadcasts they would fill the driver.
+    named = classes.join(nodes.hint("merge"), "node").groupBy("component").agg(F.min("first_id").alias("class_id"))
     linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     found = (
-        nodes.join(classes, "node", "left").join(named.checkpoint(), "component", "left").join(linked, "node", "left")
+        nodes.join(classes.hint("merge"), "node", "left").join(linked.hint("merge"), "node", "left")
+        .join(named.checkpoint().hint("merge"), "component", "left")
         .select("node", F.coalesce("class_id", "first_id").alias("class_id"),
                 (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         .checkpoint()
     )
-    return sketches.select("id", "node").join(found, "node", "left").select(
+    return sketches.select("id", "node").join(found.hint("merge"), "node", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
