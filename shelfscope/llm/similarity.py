@@ -218,7 +218,7 @@ def _ties(sketches: DataFrame) -> DataFrame:
     return ties.filter("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
 
 
-def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
+def near_duplicates(docs: DataFrame, bands: Bands = Bands(), spare_driver: bool = False) -> DataFrame:
     """``doc_id, class_id, n_links`` for every document.
 
     Two documents are linked if the Jaccard similarity of their sets of
@@ -232,7 +232,13 @@ def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     Repeated rows are copies of each other and come back once each; a null id
     names no class unless all ids of a class are null. An empty table gives an
     empty result.
+
+    With ``spare_driver`` the tables of classes are never broadcast, which takes
+    memory of the driver, but always meet in sorted shuffles.
     """
+    def met(table: DataFrame) -> DataFrame:
+        return table.hint("merge") if spare_driver else table
+
     # An id may be missing or stand on several texts; with a hash of the text it names one.
     text = F.col("text").cast("string")
     texts = docs.select(F.col("doc_id").cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("own"))
@@ -267,17 +273,15 @@ def near_duplicates(docs: DataFrame, bands: Bands = Bands()) -> DataFrame:
     links = pairs.mapInArrow(partial(_compare, bands=bands), "node long, root long, linked long").checkpoint()
 
     classes = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).checkpoint()
-    # Tables that grow with the corpus meet in sorted shuffles: just below the limit for broadcasts they would fill the driver.
-    named = classes.join(nodes.hint("merge"), "node").groupBy("component").agg(F.min("first_id").alias("class_id"))
+    named = classes.join(met(nodes), "node").groupBy("component").agg(F.min("first_id").alias("class_id"))
     linked = links.groupBy("node").agg(F.sum("linked").alias("linked"))
     found = (
-        nodes.join(classes.hint("merge"), "node", "left").join(linked.hint("merge"), "node", "left")
-        .join(named.checkpoint().hint("merge"), "component", "left")
+        nodes.join(met(classes), "node", "left").join(met(named.checkpoint()), "component", "left").join(met(linked), "node", "left")
         .select("node", F.coalesce("class_id", "first_id").alias("class_id"),
                 (F.coalesce("linked", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
         .checkpoint()
     )
-    return sketches.select("id", "node").join(found.hint("merge"), "node", "left").select(
+    return sketches.select("id", "node").join(met(found), "node", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("class_id", "id").alias("class_id"),
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
     )
