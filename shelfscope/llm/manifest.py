@@ -71,8 +71,8 @@ class OpenTree:
 
     def finish(self) -> str:
         """Complete the runs that are still open, however short, and return the root."""
-        for level, run in enumerate(self.runs[:-1]):
-            if run:
+        for level in range(len(self.runs) - 1):
+            if self.runs[level]:  # a short run below may just have filled and completed this one
                 self._complete(level)
         return self.runs[-1][0][0]
 

@@ -54,6 +54,16 @@ def test_witnesses_are_those_of_a_plain_tree(spark, monkeypatch, n, levels):
     assert all(x.folded == x.root for x in found)
 
 
+def test_trees_of_every_size_have_the_plain_root_and_witnesses():
+    """A short last run may be the one that fills the run above it, as with 241 to 255 leaves."""
+    for n in [*range(1, 300), 3839, 3841, 4081, 4095]:
+        leaves = [digest(str(i)) for i in range(n)]
+        tree = manifest.OpenTree(next(h for h in range(4) if 16**h >= n))
+        for leaf in leaves:
+            tree.append(leaf)
+        assert (tree.finish(), tree.witnesses) == plain_tree(leaves), n
+
+
 def test_changed_copies_do_not_verify(spark):
     rows = [(i, f"s{i % 3}", "en", 5, f"Text {i}", "clash", "clash") for i in range(100)]
     rows += [(200, None, None, None, None, "x", "x"), (201, None, "en", 0, "", "x", "x"), (None, "s0", "en", 1, "z", "x", "x"), rows[7]]
