@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -316,17 +316,24 @@ def test_repeated_paragraphs_are_those_of_all_pairs(spark):
             place[i, k] = run
             sets[run] = {run[j : j + 5] for j in range(len(run) - 4)}
     classes = {run: run for run in sets}
+    alike = defaultdict(list)
+    for run in sets:
+        alike[run[:5]].append(run)
     for a in sets:
-        for b in sets:
-            if a < b and a[:2] == b[:2] and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+        for b in alike[a[:5]]:
+            if a < b and len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
                 old, new = classes[a], classes[b]
-                classes = {run: new if c == old else c for run, c in classes.items()}
+                if old != new:
+                    classes = {run: new if c == old else c for run, c in classes.items()}
     sizes = Counter(classes[run] for run in place.values())
-    first = {c: min(at for at, run in place.items() if classes[run] == c) for c in sizes}
+    first = {}
+    for at, run in sorted(place.items()):
+        first.setdefault(classes[run], at)
     expected = {(*at, *first[classes[run]], sizes[classes[run]], at != first[classes[run]]) for at, run in place.items() if sizes[classes[run]] > 1}
-    assert sum(len({run for run in sets if classes[run] == c}) > 1 for c in sizes) > 10
-    found = {tuple(x) for x in paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(base)), "doc_id long, text string")).collect()}
-    assert len(found & expected) >= 0.97 * len(expected) and {x[:2] for x in found} <= {x[:2] for x in expected}
+    assert len({classes[run] for run in sets if classes[run] != run}) > 10
+    found = paragraphs.repeated_paragraphs(spark.createDataFrame(list(enumerate(base)), "doc_id long, text string")).collect()
+    each = [(x.doc_id, x.first_word + k, x.class_doc_id, x.class_first_word + k, x.n_places, x.removed) for x in found for k in range(x.n_paragraphs)]
+    assert set(each) == expected and len(each) == len(expected)
 
 
 def test_every_passage_of_fifty_words_has_a_common_paragraph():
