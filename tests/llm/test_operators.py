@@ -336,6 +336,18 @@ def test_repeated_paragraphs_are_those_of_all_pairs(spark):
     assert set(each) == expected and len(each) == len(expected)
 
 
+def test_passages_of_twenty_words_are_found_at_every_position(spark):
+    """Made-up texts that share only twenty words, each at a place of its own; the words around them stay."""
+    passages = [prose(7000 + i, 20) for i in range(40)]
+    rows = [(i, " ".join(prose(7100 + i, i) + p + prose(7200 + i, 5))) for i, p in enumerate(passages)]
+    rows += [(100 + i, " ".join(prose(7300 + i, 40 - i) + p + ["after", str(i)])) for i, p in enumerate(passages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(5)
+    found = {(x.doc_id, x.first_word, x.class_doc_id, x.class_first_word) for x in paragraphs.repeated_paragraphs(docs).filter("removed").collect()}
+    assert found >= {(100 + i, 40 - i, i, i) for i in range(40)} and len(found) == 40
+    left = {x.doc_id: words(x.text) for x in paragraphs.without_repeats(docs).collect()}
+    assert all(left[100 + i][-2:] == ["after", str(i)] and len(left[100 + i]) <= 40 - i + 3 for i in range(40))
+
+
 def test_every_passage_of_fifty_words_has_a_common_paragraph():
     for seed in range(300):
         passage = prose(seed, 50)
