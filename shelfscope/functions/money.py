@@ -10,11 +10,15 @@ per row.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TYPE = "decimal(18,2)"
 WIDE_INT = "decimal(38,0)"
+#: Sums of three such numbers still fit a bigint.
+LARGE = 2**61
 
 
 def col(c: Column | str) -> Column:
@@ -37,22 +41,31 @@ def nonzero(c: Column | str) -> Column:
     return F.when(c != 0, c)
 
 
+def _bigint(whole: Column) -> Column:
+    """A whole number as a bigint, NULL if it is large."""
+    return F.when(whole.between(-LARGE, LARGE), whole).cast("bigint")
+
+
+def _half_up(n: Column, d: Column) -> Column:
+    q = F.call_function("div", F.abs(n) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2)).cast(WIDE_INT)
+    return F.when((n < 0) != (d < 0), -q).otherwise(q)
+
+
 def half_up_div(num: Column | str, den: Column | str) -> Column:
     """``num / den`` rounded half away from zero to a whole number.
 
     Both arguments are whole numbers (integers or ``decimal(p,0)``). NULL when
-    either is NULL or ``den`` is 0.
+    either is NULL or ``den`` is 0. Numbers that fit are divided as bigints,
+    which is many times faster than the division of decimals.
     """
     n = col(num).cast(WIDE_INT)
     d = nonzero(col(den).cast(WIDE_INT))
-    q = F.call_function("div", F.abs(n) * F.lit(2) + F.abs(d), F.abs(d) * F.lit(2)).cast(WIDE_INT)
-    negative = (n < 0) != (d < 0)
-    return F.when(negative, -q).otherwise(q)
+    return F.coalesce(_half_up(_bigint(n), _bigint(d)), _half_up(n, d))
 
 
 def from_scaled(whole: Column | str, places: int = 2, type_: str = MONEY_TYPE) -> Column:
     """A whole number of 10**-places units back as a decimal of the given type."""
-    return (col(whole).cast(WIDE_INT) / F.lit(10**places)).cast(type_)
+    return (col(whole).cast(WIDE_INT) * F.lit(Decimal(1).scaleb(-places))).cast(type_)
 
 
 def round_div(num: Column | str, den: Column | str, places: int = 2, type_: str = MONEY_TYPE) -> Column:

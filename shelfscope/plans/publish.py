@@ -97,6 +97,12 @@ def published_report(store: TableStore, name: str, schema: StructType | None = N
     return report
 
 
+def _written_days(store: TableStore, name: str, run: str, schema: StructType) -> DataFrame:
+    """The days for which a run wrote rows, as the column ``written_day``."""
+    rows = store.read(f"{name}/version={run}", schema)
+    return rows.select(F.col("order_day").alias("written_day")).distinct()
+
+
 def _replaced_days(store: TableStore, name: str, run: str, old: DataFrame, new: DataFrame, products: DataFrame) -> DataFrame:
     """Write the days on which the rows of ``products`` differ; ``changed, written`` says which, and whether rows are left."""
     def of_products(rows: DataFrame, how: str) -> DataFrame:
@@ -126,19 +132,21 @@ def _bring_up_to_date(sources: Sources, store: TableStore, name: str, cfg: Repor
     now = day_fingerprints(sources)
     changed_days = _changed(now, before.select(*now.columns), "order_day")
     fresh = sources.order_lines.join(changed_days, F.to_date("created_at") == F.col("changed"), "left_semi")
-    rolled = PricingPipeline(sources.replace(order_lines=fresh), cfg).rolled_lines.checkpoint()
-    if not changed_days.isEmpty():
-        store.write_version(rolled, f"{name}_rollup", run, "order_day")
+    rolled = PricingPipeline(sources.replace(order_lines=fresh), cfg).rolled_lines
     # A changed day without lines in scope has no folder.
-    fresh_days = rolled.select(F.col("order_day").alias("fresh_day")).distinct()
+    if changed_days.isEmpty():
+        fresh_days = spark.createDataFrame([], "written_day date")
+    else:
+        store.write_version(rolled, f"{name}_rollup", run, "order_day")
+        fresh_days = _written_days(store, f"{name}_rollup", run, rolled.schema)
     earlier = before.select(F.col("order_day").alias("_day"), F.col("rollup_run").alias("_rollup"), "report_run").join(
         changed_days.withColumnRenamed("changed", "again"), F.col("_day") == F.col("again"), "left"
     )
     days = now.join(earlier, F.col("order_day") == F.col("_day"), "full").join(
-        fresh_days, F.col("order_day") == F.col("fresh_day"), "left"
+        fresh_days, F.col("order_day") == F.col("written_day"), "left"
     ).select(
         F.coalesce("order_day", "_day").alias("order_day"), "lines", "tiers",
-        F.when(F.col("fresh_day").isNotNull(), F.lit(run)).when(F.col("again").isNull(), F.col("_rollup")).alias("rollup_run"),
+        F.when(F.col("written_day").isNotNull(), F.lit(run)).when(F.col("again").isNull(), F.col("_rollup")).alias("rollup_run"),
         "report_run",
     ).checkpoint()
 
@@ -150,9 +158,13 @@ def _bring_up_to_date(sources: Sources, store: TableStore, name: str, cfg: Repor
         return published_report(store, name, schema)
 
     affected = simulate_regular_price(priced.join(products, F.col("sku") == F.col("changed"), "left_semi"))
-    new = build_report(pipe, economics=affected, prices=prices, top=top).checkpoint()
-    old = stored_days(store, name, before, "report_run", schema)
-    replaced = _replaced_days(store, name, run, old, new, products)
+    new = build_report(pipe, economics=affected, prices=prices, top=top)
+    if version:
+        old = stored_days(store, name, before, "report_run", schema)
+        replaced = _replaced_days(store, name, run, old, new.checkpoint(), products)
+    else:  # no stored rows to compare with: all days are new
+        store.write_version(new, name, run, "order_day")
+        replaced = _written_days(store, name, run, schema).select(F.col("written_day").alias("changed"), F.lit(True).alias("written"))
     days = days.join(replaced, F.col("order_day") == F.col("changed"), "left").withColumn(
         "report_run", F.when(F.col("written"), F.lit(run)).when(F.col("written").isNull(), F.col("report_run"))
     )

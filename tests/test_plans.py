@@ -240,6 +240,16 @@ def test_refresh_equals_a_full_build_after_changes_in_any_table(spark, sf0001, s
         assert_same_report(publish.refresh_pricing_report_incremental(full, store, "report"), full)
 
 
+def test_first_report_is_stored_once(spark, sf0001, store, monkeypatch):
+    """Without earlier rows to compare with, no second copy of the report or of the rolled-up lines is kept."""
+    frame, kept = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda self, *a, **k: kept.append(set(self.columns)) or checkpoint(self, *a, **k))
+    report = publish.refresh_pricing_report_incremental(Sources(spark, sf0001), store, "report")
+    assert report.count() > 0
+    assert kept and not [x for x in kept if "estimated_searches" in x and "order_day" in x or "item_pack_sku" in x]
+
+
 def test_order_lines_cross_the_network_by_all_their_columns(spark, sf001):
     plan = _plan(PricingPipeline(Sources(spark, sf001)).rolled_lines).splitlines()
     for line, below in zip(plan, plan[1:]):
